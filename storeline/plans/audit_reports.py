@@ -140,3 +140,25 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return approx.heavy_products(reports.line_revenue(spark, folder))
+
+
+def insert_new_keys(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Register shop names not stored yet; report which batch rows were rejected.
+
+    The batch is every shop with its name trimmed of ASCII spaces and lower-cased,
+    in store_id order; the first row of each name is inserted, later ones are
+    rejected. Only inserted rows are appended to ``target``, and only when
+    their name is not there already.
+    """
+    from storeline.operators import sinks
+    from storeline.session import scratch_folder
+    shops = _wh(spark, folder).table("shops", ["store_id", "shop_name"])
+    batch = shops.select("store_id", F.lower(F.trim(F.col("shop_name"))).alias("name"))
+    marked = sinks.first_of_each_key(batch, F.col("name"), [F.col("store_id").asc()])
+    path = target or scratch_folder(spark, "shop-names")
+    new = marked.where("inserted").select("name", "store_id")
+    existing = sinks.read_stored(spark, path)
+    if existing is not None:
+        new = sinks.insert_if_absent(new, existing.select("name"), ["name"])
+    new.write.mode("append").parquet(path)
+    return marked.select("store_id", "name", "inserted")
