@@ -234,3 +234,38 @@ def sync_stores(spark: SparkSession, folder: str, run: int = 2,
     for r in reports[1:]:
         out = out.unionByName(r)
     return out.checkpoint(eager=True)
+
+
+def _feed_path(folder: str, table: str) -> str:
+    from storeline.sources.tables import table_path
+    return table_path(folder, table)
+
+
+def order_stream_sync(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Stream the order feed into the orders table; returns the final table."""
+    from storeline.streaming.sync import order_sync
+    store = order_sync(spark, _feed_path(folder, "order_feed"),
+                       store_root or scratch_folder(spark, "order-stream"))
+    return _public(store.read("orders"), ORDERS)
+
+
+def customer_stream_sync(spark: SparkSession, folder: str,
+                         store_root: str | None = None) -> DataFrame:
+    """Stream the customer pages into the customers table; returns the final table."""
+    from storeline.streaming.sync import customer_sync
+    store = customer_sync(spark, _feed_path(folder, "customer_pages"),
+                          store_root or scratch_folder(spark, "customer-stream"))
+    return _public(store.read("customers"), CUSTOMERS)
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    from storeline.streaming import totals
+    return totals.stream_daily_revenue(spark, _feed_path(folder, "order_feed"),
+                                       root or scratch_folder(spark, "daily-revenue"))
+
+
+def stream_kpi_totals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    from storeline.streaming import totals
+    return totals.stream_kpi_totals(spark, _feed_path(folder, "order_feed"),
+                                    _feed_path(folder, "refund_feed"),
+                                    root or scratch_folder(spark, "kpi-totals"))
