@@ -36,7 +36,11 @@ def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> Da
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    if TENANT in df.columns:
+        # Partition values are inferred as int; the tenant key is a long.
+        df = df.withColumn(TENANT, F.col(TENANT).cast("long"))
+    return df
 
 
 def write_tenants(df: DataFrame, path: str, partition: str = TENANT) -> None:

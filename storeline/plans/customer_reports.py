@@ -78,3 +78,7 @@ def customer_orders_reconcile(spark: SparkSession, folder: str) -> DataFrame:
                          & (F.col("stated_spent") == c_spent), F.lit(False))
     return joined.select(TENANT, "customer_id", "stated_orders", c_orders.alias("counted_orders"),
                          "stated_spent", c_spent.alias("counted_spent"), matches.alias("matches"))
+
+
+def page_chain_walk(spark: SparkSession, folder: str) -> DataFrame:
+    return page_ops.walk_chains(customer_pages(spark, folder))

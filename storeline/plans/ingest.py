@@ -269,3 +269,38 @@ def stream_kpi_totals(spark: SparkSession, folder: str, root: str | None = None)
     return totals.stream_kpi_totals(spark, _feed_path(folder, "order_feed"),
                                     _feed_path(folder, "refund_feed"),
                                     root or scratch_folder(spark, "kpi-totals"))
+
+
+def fetch_requests(spark: SparkSession, folder: str, resource: str = "customers") -> DataFrame:
+    """One fetch request per tenant: its shop host and its bookmark for ``resource``."""
+    wh = Warehouse(spark, folder)
+    marks = (wh.table("sync_bookmarks", list(bm.BOOKMARK_COLUMNS))
+             .where(F.col("table_name") == resource)
+             .select(TENANT, bm.effective(F.col("last_watermark")).alias("since")))
+    return (wh.table("user_shops", [TENANT, "store_id"])
+              .join(wh.table("shops", ["store_id", "shop_name"]), "store_id")
+              .join(marks, TENANT, "left")
+              .select(TENANT, F.trim(F.col("shop_name")).alias("host"),
+                      F.lit(resource).alias("resource"), "since"))
+
+
+def read_api(spark: SparkSession, folder: str, resource: str = "customers",
+             recorded_run: int | None = 1) -> DataFrame:
+    """Fetch ``resource`` for every tenant, following next links from its bookmark.
+
+    With ``recorded_run`` the pages are replayed from the folder's recorded
+    customer pages of that run instead of the network.
+    """
+    from storeline.sources import api
+    from storeline.sources.tables import table_path
+    configure(spark)
+    reqs = fetch_requests(spark, folder, resource)
+    if recorded_run is None:
+        factory = api.HttpTransport
+    else:
+        path = table_path(folder, "customer_pages")
+        run = recorded_run
+
+        def factory():
+            return api.RecordedTransport(path, run)
+    return api.fetch_pages(reqs, factory)

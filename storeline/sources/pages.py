@@ -98,3 +98,63 @@ def next_url(link: Column | str = "link") -> Column:
     link = F.col(link) if isinstance(link, str) else link
     url = F.regexp_extract(link, r'<([^>]*)>\s*;\s*rel="?next"?', 1)
     return F.when(url != "", url)
+
+
+def walk_chains(pages: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Follow next links from each first page to order the pages of every fetch.
+
+    Only status-200 pages count, and per tenant, run and url only the one with
+    the smallest page_id. A chain starts at a page whose url has no
+    ``page_info`` parameter. The walk uses pointer doubling: after round ``i``
+    every start knows all pages within ``2**i`` steps, so a chain of ``n``
+    pages takes about ``log2(n)`` rounds, each a join of the reached pages
+    with the jump table. Both tables are checkpointed every round to cut
+    lineage. A page reached from several starts keeps its smallest step.
+
+    Returns page_id, users_stores_id, run_id, chain_start, step (1-based) and
+    broken: true on the last page of a chain when it names a next url that
+    no counted page has.
+    """
+    ok = pages.where(F.col("status") == 200).select(
+        "page_id", TENANT, "run_id", "url", next_url("link").alias("next_url"))
+    first = Window.partitionBy(TENANT, "run_id", "url").orderBy("page_id")
+    nodes = (ok.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
+               .checkpoint(eager=True))
+    targets = nodes.select(TENANT, "run_id", F.col("url").alias("next_url"),
+                           F.col("page_id").alias("target"))
+    jump = (nodes.join(targets, [TENANT, "run_id", "next_url"])
+                 .select("page_id", "target").checkpoint(eager=True))
+    starts = nodes.where(~F.col("url").rlike(r"[?&]page_info=")).select(
+        F.col("page_id").alias("chain_start"), F.col("page_id").alias("node"),
+        F.lit(1).cast("long").alias("step"))
+    reached = starts.checkpoint(eager=True)
+    size = 1
+    for _ in range(max_rounds):
+        moved = (reached.join(jump, reached["node"] == jump["page_id"])
+                 .select("chain_start", F.col("target").alias("node"),
+                         (F.col("step") + size).alias("step")))
+        fresh = moved.join(reached.select("chain_start", "node"), ["chain_start", "node"],
+                           "left_anti")
+        if fresh.isEmpty():
+            break
+        both = reached.unionByName(moved)
+        reached = (both.groupBy("chain_start", "node").agg(F.min("step").alias("step"))
+                       .checkpoint(eager=True))
+        jump = (jump.alias("a").join(jump.alias("b"), F.col("a.target") == F.col("b.page_id"))
+                    .select(F.col("a.page_id").alias("page_id"), F.col("b.target").alias("target"))
+                    .checkpoint(eager=True))
+        size *= 2
+    best = Window.partitionBy("node").orderBy("step", "chain_start")
+    placed = (reached.withColumn("_r", F.row_number().over(best)).where("_r = 1")
+                     .select(F.col("node").alias("page_id"), "chain_start", "step"))
+    last = Window.partitionBy("chain_start").orderBy(F.col("step").desc())
+    info = nodes.select("page_id", TENANT, "run_id", "next_url")
+    known = nodes.select(TENANT, "run_id", F.col("url").alias("next_url"),
+                         F.lit(True).alias("_known"))
+    out = (placed.join(info, "page_id")
+                 .join(known, [TENANT, "run_id", "next_url"], "left")
+                 .withColumn("_is_last", F.row_number().over(last) == 1))
+    broken = (F.col("_is_last") & F.col("next_url").isNotNull()
+              & F.col("_known").isNull())
+    return out.select("page_id", TENANT, "run_id", "chain_start",
+                      F.col("step").cast("int").alias("step"), broken.alias("broken"))
