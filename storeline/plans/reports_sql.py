@@ -177,3 +177,55 @@ SELECT users_stores_id, local_date, count(*) AS orders,
        CAST(sum(total_price) AS DECIMAL(38,2)) AS total_sales
 FROM dated WHERE local_date BETWEEN DATE '2024-06-25' AND DATE '2025-06-24'
 GROUP BY ALL"""
+
+
+def _presets(d: str) -> str:
+    """The sixteen presets for the date expression ``d`` as rows (preset, start, end)."""
+    w, m, q, y = (f"CAST(date_trunc('{u}', {d}) AS DATE)" for u in ("week", "month", "quarter",
+                                                                   "year"))
+    rows = [
+        ("Today", d, d), ("Yesterday", f"{d} - 1", f"{d} - 1"),
+        ("Last 7 days", f"{d} - 6", d), ("Last 30 days", f"{d} - 29", d),
+        ("Last 60 days", f"{d} - 59", d), ("Last 90 days", f"{d} - 89", d),
+        ("Last 365 days", f"{d} - 364", d),
+        ("Last week", f"{w} - 7", f"{w} - 1"),
+        ("Last month", f"CAST({m} - INTERVAL 1 MONTH AS DATE)", f"{m} - 1"),
+        ("Last quarter", f"CAST({q} - INTERVAL 3 MONTH AS DATE)", f"{q} - 1"),
+        ("Week to date", w, d),
+        ("Last year", f"CAST({y} - INTERVAL 1 YEAR AS DATE)", f"{y} - 1"),
+        ("Month to date", m, d), ("Quarter to date", q, d), ("Year to date", y, d),
+        ("Custom Dates", f"{d} - 7", d),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{p}' AS preset, CAST({s} AS DATE) AS start_date, CAST({e} AS DATE) AS end_date"
+        for p, s, e in rows)
+
+
+DATE_WINDOWS_SQL = """
+WITH ref AS (SELECT CAST(timezone('UTC', max(fetched_at)) AS DATE) AS d FROM order_feed),
+w AS (""" + _presets("(SELECT d FROM ref)") + """)
+SELECT preset, start_date, end_date, CAST(end_date - start_date + 1 AS INTEGER) AS days FROM w"""
+
+KPI_ALL_PRESETS_SQL = "WITH" + CURRENT_ORDERS + """,
+w AS (""" + _presets("DATE '2025-06-24'") + """),
+refunded AS (SELECT DISTINCT users_stores_id, order_id FROM refund_feed),
+flagged AS (
+  SELECT o.users_stores_id, o.id, o.total_price, o.email,
+         CAST(timezone('UTC', o.processed_at) AS DATE) AS d,
+         r.order_id IS NOT NULL AS refunded
+  FROM current_orders o LEFT JOIN refunded r
+    ON r.users_stores_id = o.users_stores_id AND r.order_id = o.id
+  WHERE o.processed_at IS NOT NULL),
+agg AS (
+  SELECT f.users_stores_id, w.preset, sum(total_price) AS s, count(*) AS n,
+         count(DISTINCT email) AS c, sum(CAST(refunded AS BIGINT)) AS r
+  FROM flagged f JOIN w ON f.d BETWEEN w.start_date AND w.end_date GROUP BY ALL)
+SELECT t.users_stores_id, w.preset, w.start_date, w.end_date,
+       CAST(coalesce(a.s, 0) AS DECIMAL(38,2)) AS total_sales,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS total_orders,
+       CASE WHEN coalesce(a.n, 0) = 0 THEN 0.0 ELSE CAST(coalesce(a.s, 0) AS DOUBLE) / a.n END
+         AS avg_order_val,
+       CAST(coalesce(a.c, 0) AS BIGINT) AS total_customers,
+       CASE WHEN coalesce(a.n, 0) = 0 THEN 0.0 ELSE CAST(a.r AS DOUBLE) / a.n END AS refund_rate
+FROM user_shops t CROSS JOIN w
+LEFT JOIN agg a ON a.users_stores_id = t.users_stores_id AND a.preset = w.preset"""

@@ -21,9 +21,49 @@ CASES = [
     ("trailing_revenue", reports_sql.TRAILING_REVENUE_SQL),
     ("customer_ltv", reports_sql.CUSTOMER_LTV_SQL),
     ("daily_revenue_local_time", reports_sql.DAILY_REVENUE_LOCAL_TIME_SQL),
+    ("date_windows", reports_sql.DATE_WINDOWS_SQL),
+    ("kpi_all_presets", reports_sql.KPI_ALL_PRESETS_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, small, name, sql):
     assert_same(getattr(reports, name)(spark, small), small, sql)
+
+
+def test_presets_for_a_wednesday_across_a_leap_day(spark, small):
+    got = {r.preset: (str(r.start_date), str(r.end_date), r.days)
+           for r in reports.date_windows(spark, small, as_of="2024-03-06").collect()}
+    assert got["Last 7 days"] == ("2024-02-29", "2024-03-06", 7)
+    assert got["Last month"] == ("2024-02-01", "2024-02-29", 29)
+    assert got["Last quarter"] == ("2023-10-01", "2023-12-31", 92)
+    assert got["Last week"] == ("2024-02-26", "2024-03-03", 7)
+    assert got["Last 365 days"] == ("2023-03-08", "2024-03-06", 365)
+    assert got["Week to date"] == ("2024-03-04", "2024-03-06", 3)
+    assert got["Last year"] == ("2023-01-01", "2023-12-31", 365)
+    assert len(got) == 16
+
+
+def test_sales_over_time_adds_up_to_kpi_total(spark, small):
+    from pyspark.sql import functions as F
+    daily = reports.sales_over_time(spark, small).groupBy("users_stores_id").agg(
+        F.sum("total_sales").alias("s"))
+    kpi = reports.kpi_summary(spark, small).where("total_orders > 0")
+    diff = kpi.join(daily, "users_stores_id").where(F.col("s") != F.col("total_sales"))
+    assert diff.count() == 0
+
+
+def test_revenue_shares_add_up_to_one(spark, small):
+    from pyspark.sql import functions as F
+    sums = reports.revenue_share(spark, small).groupBy("users_stores_id").agg(
+        F.sum("share").alias("s"), F.sum("revenue").alias("r"))
+    bad = sums.where((F.col("r") != 0) & (F.abs(F.col("s") - 1) > 1e-9))
+    assert bad.count() == 0
+
+
+def test_window_edge_in_another_zone(spark):
+    from storeline.operators import sales
+    df = spark.createDataFrame([(1, 1, "2025-08-31 18:40:00")], "users_stores_id long, id long, t string")
+    df = df.selectExpr("users_stores_id", "id", "cast(t as timestamp) as processed_at")
+    assert sales.window_orders(df, "2025-09-01", "2025-09-01", "Asia/Kolkata").count() == 1
+    assert sales.window_orders(df, "2025-09-01", "2025-09-01", "UTC").count() == 0
