@@ -57,6 +57,13 @@ PARSED_COLUMNS = ("page_id", "position", TENANT, "run_id", "customer_id",
                   "email", "phone", "currency")
 
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# Every field read as text in one pass over the record (numbers keep their
+# exact digits, objects and arrays become compact JSON text).
+TEXT_STRUCT = "struct<" + ",".join(
+    f"{name}:string" for name in ("id", *(n for n, _ in CUSTOMER_FIELDS))) + ">"
+# Fields whose JSON type is checked: booleans must be JSON booleans, and
+# addresses may be a string holding an array.
+TYPE_CHECKED = ("verified_email", "tax_exempt", "addresses")
 
 
 def _field(rec: str, name: str) -> Column:
@@ -82,10 +89,26 @@ def _raw(rec: str, name: str) -> Column:
     return F.when(v.isNotNull(), F.to_json(v))
 
 
-def _typed(rec: str, name: str, kind: str) -> tuple[Column, Column]:
-    """(value, failed) for one field."""
-    v = _field(rec, name)
-    text = _text(rec, name)
+def record_id(rec: str = "rec") -> tuple[Column, Column, Column]:
+    """(id, reason, raw) for a record's id: reason is NULL, 'missing' or 'not_numeric'."""
+    v = _field(rec, "id")
+    text = _text(rec, "id")
+    exact = text.try_cast("decimal(38,0)").try_cast("long")
+    reason = (F.when(~_present(v), F.lit("missing"))
+               .when(exact.isNull(), F.lit("not_numeric")))
+    return exact, reason, _raw(rec, "id")
+
+
+def clean_ids(records: DataFrame, rec: str = "rec") -> DataFrame:
+    """Records with a usable id: page_id, position, tenant and the exact integer id."""
+    cid, reason, _ = record_id(rec)
+    return (records.withColumn("id", cid).where(reason.isNull())
+                   .select("page_id", "position", TENANT, "id"))
+
+
+def _typed(name: str, kind: str) -> tuple[Column, Column]:
+    """(value, failed) for one field, from the text column ``_t.<name>``."""
+    text = F.col(f"_t.{name}")
     no = F.lit(False)
     if kind == "text":
         return text, no
@@ -102,62 +125,54 @@ def _typed(rec: str, name: str, kind: str) -> tuple[Column, Column]:
         val = text.try_cast("decimal(18,2)")
         return val, text.isNotNull() & val.isNull()
     if kind == "boolean":
-        is_bool = F.schema_of_variant(v) == F.lit("BOOLEAN")
-        val = F.when(_present(v) & is_bool, F.expr(f"variant_get({rec}, '$.{name}', 'boolean')"))
-        return val, _present(v) & ~is_bool
+        kind_col = F.col(f"_type_{name}")
+        is_bool = kind_col == F.lit("BOOLEAN")
+        val = F.when(is_bool, text.try_cast("boolean"))
+        return val, text.isNotNull() & ~is_bool
     if kind == "json":
-        return F.when(_present(v), F.to_json(v)), no
+        return text, no
     if kind == "json_array":
-        inner = F.try_parse_json(F.expr(f"try_variant_get({rec}, '$.{name}', 'string')"))
-        is_text = F.schema_of_variant(v) == F.lit("STRING")
-        unwrapped = F.when(is_text & inner.isNotNull()
-                           & F.schema_of_variant(inner).startswith("ARRAY"), F.to_json(inner))
-        return F.when(_present(v), F.coalesce(unwrapped, F.to_json(v))), no
+        # A string holding an array is unwrapped to the array; any other
+        # string keeps its JSON form (quoted).
+        is_text = F.col(f"_type_{name}") == F.lit("STRING")
+        inner = F.try_parse_json(text)
+        as_array = F.when(F.schema_of_variant(inner).startswith("ARRAY"), F.to_json(inner))
+        quoted = F.to_json(F.expr(f"variant_get(rec, '$.{name}')"))
+        return F.when(is_text, F.coalesce(as_array, quoted)).otherwise(text), no
     raise ValueError(kind)
 
 
-def record_id(rec: str = "rec") -> tuple[Column, Column, Column]:
-    """(id, reason, raw) for a record's id: reason is NULL, 'missing' or 'not_numeric'."""
-    v = _field(rec, "id")
-    text = _text(rec, "id")
-    exact = text.try_cast("decimal(38,0)").try_cast("long")
-    reason = (F.when(~_present(v), F.lit("missing"))
-               .when(exact.isNull(), F.lit("not_numeric")))
-    return exact, reason, _raw(rec, "id")
-
-
-def clean_ids(records: DataFrame, rec: str = "rec") -> DataFrame:
-    """Records with a usable id: page_id, position, tenant and the exact integer id."""
-    cid, reason, _ = record_id(rec)
-    return (records.withColumn("id", cid).where(reason.isNull())
-                   .select("page_id", "position", TENANT, "id"))
-
-
 def parse_records(records: DataFrame, rec: str = "rec") -> DataFrame:
     """Type every record; adds ``customer_id``, the typed fields and the failure.
 
     ``fail_field``, ``fail_reason`` and ``fail_value`` are NULL for records
-    that load, and name the first failing field otherwise.
+    that load, and name the first failing field otherwise. The record is read
+    once into a struct of texts, and the casts work on plain columns, which
+    keeps the projections small enough for whole-stage code generation.
     """
     cid, id_reason, id_raw = record_id(rec)
-    cols = {"customer_id": cid}
-    fails = []
+    texts = records.select(
+        "*", F.expr(f"try_variant_get({rec}, '$', '{TEXT_STRUCT}')").alias("_t"),
+        cid.alias("customer_id"), id_reason.alias("_id_reason"), id_raw.alias("_id_raw"),
+        *[F.schema_of_variant(_field(rec, n)).alias(f"_type_{n}") for n in TYPE_CHECKED])
+    typed_cols, fails = [], []
     for name, kind in CUSTOMER_FIELDS:
-        value, failed = _typed(rec, name, kind)
-        cols[name] = value
+        value, failed = _typed(name, kind)
+        typed_cols.append(value.alias(name))
         if name in CHECKED_FIELDS:
-            fails.append((name, failed))
-    field = F.when(id_reason.isNotNull(), F.lit("id"))
-    reason = F.when(id_reason.isNotNull(), id_reason)
-    raw = F.when(id_reason.isNotNull(), id_raw)
-    for name, failed in fails:
-        field = field.when(failed, F.lit(name))
-        reason = reason.when(failed, F.lit("bad_cast"))
-        raw = raw.when(failed, _raw(rec, name))
-    typed = records.select("*", *[c.alias(n) for n, c in cols.items()],
-                           field.alias("fail_field"), reason.alias("fail_reason"),
-                           raw.alias("fail_value"))
-    return typed
+            fails.append((name, failed.alias(f"_fail_{name}")))
+    typed = texts.select(*records.columns, "customer_id", "_id_reason", "_id_raw", *typed_cols,
+                         *[f for _, f in fails])
+    field = F.when(F.col("_id_reason").isNotNull(), F.lit("id"))
+    for name, _ in fails:
+        field = field.when(F.col(f"_fail_{name}"), F.lit(name))
+    reason = F.when(F.col("_id_reason").isNotNull(), F.col("_id_reason")).when(
+        field.isNotNull(), F.lit("bad_cast"))
+    raw = F.when(F.col("_id_reason").isNotNull(), F.col("_id_raw")).when(
+        field.isNotNull(), F.to_json(F.expr(f"variant_get({rec}, concat('$.', fail_field))")))
+    out = typed.withColumn("fail_field", field).withColumn("fail_reason", reason)
+    out = out.withColumn("fail_value", raw)
+    return out.drop("_id_reason", "_id_raw", *[f"_fail_{n}" for n, _ in fails])
 
 
 def parse_customers(records: DataFrame) -> DataFrame:

@@ -44,9 +44,14 @@ def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> Da
 
 
 def write_tenants(df: DataFrame, path: str, partition: str = TENANT) -> None:
-    """Replace the tenant partitions present in ``df``; leave the others alone."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition).parquet(path))
+    """Replace the tenant partitions present in ``df``; leave the others alone.
+
+    The ``rebalance`` hint lets AQE gather each tenant's rows into few tasks
+    (few files per tenant partition), split a very large tenant over several
+    tasks, and merge small ones.
+    """
+    (df.hint("rebalance", partition).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
@@ -108,7 +113,7 @@ def json_lines(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def write_json_lines(lines: DataFrame, path: str, partition: str = TENANT) -> None:
     """One text file set per tenant, one JSON record per line."""
-    (lines.select(partition, "line").write.mode("overwrite")
+    (lines.select(partition, "line").hint("rebalance", partition).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy(partition).text(path))
 
 

@@ -10,7 +10,7 @@ from storeline.operators import customers, versions
 from storeline.operators.sales import MONEY_SUM
 from storeline.session import configure
 from storeline.sources import pages as page_ops
-from storeline.sources.tables import Warehouse
+from storeline.sources.tables import Warehouse, spread
 
 PAGE_COLUMNS = ("page_id", TENANT, "resource", "url", "page_no", "status", "link", "body",
                 "run_id", "fetched_at")
@@ -18,7 +18,7 @@ PAGE_COLUMNS = ("page_id", TENANT, "resource", "url", "page_no", "status", "link
 
 def customer_pages(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return Warehouse(spark, folder).table("customer_pages", PAGE_COLUMNS)
+    return spread(Warehouse(spark, folder).table("customer_pages", PAGE_COLUMNS))
 
 
 def records(spark: SparkSession, folder: str, keep=("fetched_at",)) -> DataFrame:

@@ -46,9 +46,13 @@ def customer_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     """(typed records, failed batches, load times) of every run of customer pages.
 
     Load time of a tenant's run: the greatest fetched_at of its pages in that run.
+    The parsed records are persisted; call ``release_customer_rows`` after use.
     """
     recs = customer_reports.records(spark, folder, ("fetched_at",))
-    typed = cust.parse_records(recs)
+    # Parsed once and kept for the several branches of the load that read it;
+    # a lost block is recomputed from the pages.
+    typed = cust.parse_records(recs).drop("rec").persist()
+    _PERSISTED.append(typed)
     ok = typed.where(F.col("fail_field").isNull())
     failed = (typed.where(F.col("fail_reason") == "bad_cast")
                    .select(TENANT, "run_id").distinct())
@@ -76,10 +80,22 @@ def load_entity(spark: SparkSession, folder: str, table: str, first_run: int = 1
     if last_run is not None:
         cond = cond & (F.col("run_id") <= last_run)
     full = [first_run] if (full_first and spec.uses_bookmark) else []
-    store.load(spec, rows.where(cond), full_runs=full, **kw)
+    try:
+        store.load(spec, rows.where(cond), full_runs=full, **kw)
+    finally:
+        if spec is CUSTOMERS:
+            release_customer_rows()
     return _public(store.read(table), spec)
 
 
+_PERSISTED: list[DataFrame] = []
+
+
+def release_customer_rows() -> None:
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist()
+
+
 def orders_full_load(spark, folder, run: int = 1, store_root=None) -> DataFrame:
     return load_entity(spark, folder, "orders", run, run, True, store_root)
 
@@ -187,53 +203,62 @@ def sync_stores(spark: SparkSession, folder: str, run: int = 2,
                 modes: Mapping[str, str] | None = None, store_root: str | None = None) -> DataFrame:
     """Sync every tenant's six tables from run ``run`` and report rows and status.
 
-    The store starts from the folder's bookmark table. Each table is loaded
-    in its mode, its bookmarks advance after its data write, and customer
-    records that fail a cast are quarantined; a tenant whose customer batch
-    has such a record reports ``error`` for customers and loads the rest.
+    The store starts from the folder's bookmark table. Each table's batch is
+    the run's records, filtered by the tenant's bookmark in Incremental mode
+    (refunds never are). Each table is written in its mode, touching only the
+    tenants in its batch; the bookmarks of all tables that were written are
+    then advanced in one commit. Customer records that fail a cast are
+    quarantined, and a tenant whose customer batch holds one reports
+    ``error`` for customers while its other tables load.
     """
     modes = {**DEFAULT_MODES, **(modes or {})}
     store = _store(spark, store_root, "sync")
-    wh = Warehouse(spark, folder)
-    tenants = wh.table("user_shops", [TENANT])
+    tenants = Warehouse(spark, folder).table("user_shops", [TENANT])
     store.write_bookmarks(_bookmark_table(spark, folder))
 
-    reports = []
-    for table in ("orders", "customers", "products", "variants", "inventory_items", "refunds"):
-        spec = SPECS[table]
-        full = modes[table] == "Full"
-        kw = {}
-        if spec is CUSTOMERS:
-            rows, failed, times = customer_rows(spark, folder)
-            rows = rows.where(F.col("run_id") == run)
-            failed = failed.where(F.col("run_id") == run)
-            kw = {"failed_batches": failed, "load_times": times}
-            recs = customer_reports.records(spark, folder, ())
-            store_q = store.root + "/_quarantine/customers"
-            (cust.quarantine(recs.where(F.col("run_id") == run))
-                 .write.mode("append").parquet(store_q))
-        else:
-            rows = feed_rows(spark, folder, spec).where(F.col("run_id") == run)
-            failed = None
-        rows = rows.where(F.col(spec.key).isNotNull())
-        result = store.load(spec, rows, full_runs=[run] if (full and spec.uses_bookmark) else [],
-                            **kw)
-        counted = result.tagged.where(F.col("_accepted")).groupBy(TENANT).agg(
-            F.count(F.lit(1)).alias("rows"))
-        status = F.lit("ok")
-        rep = tenants.join(counted, TENANT, "left")
-        if failed is not None:
-            rep = rep.join(failed.select(TENANT).distinct().withColumn("_err", F.lit(True)),
-                           TENANT, "left")
-            status = F.when(F.col("_err"), F.lit("error")).otherwise(F.lit("ok"))
-        reports.append(rep.select(
-            TENANT, F.lit(table).alias("table_name"), F.lit(modes[table]).alias("mode"),
-            F.when(status == "error", F.lit(0)).otherwise(F.coalesce("rows", F.lit(0)))
-             .cast("long").alias("rows"), status.alias("status")))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out.checkpoint(eager=True)
+    rows_of, failed_of, kw_of = {}, {}, {}
+    typed, failed, times = customer_rows(spark, folder)
+    rows_of["customers"] = typed.where(F.col("run_id") == run)
+    failed_of["customers"] = failed.where(F.col("run_id") == run)
+    kw_of["customers"] = {"failed_batches": failed_of["customers"], "load_times": times}
+    for table in ("orders", "products", "variants", "inventory_items", "refunds"):
+        rows_of[table] = feed_rows(spark, folder, SPECS[table]).where(F.col("run_id") == run)
+    recs = customer_reports.records(spark, folder, ())
+    cust.quarantine(recs.where(F.col("run_id") == run)).write.mode("append").parquet(
+        store.root + "/_quarantine/customers")
+
+    results, reports = {}, []
+    try:
+        for table in ("orders", "customers", "products", "variants", "inventory_items",
+                      "refunds"):
+            spec = SPECS[table]
+            full = modes[table] == "Full" and spec.uses_bookmark
+            batch = rows_of[table].where(F.col(spec.key).isNotNull())
+            result = store.load(spec, batch, commit=False, full_runs=[run] if full else [],
+                                **kw_of.get(table, {}))
+            results[table] = result
+            counted = (result.tagged.where(F.col("_accepted")).groupBy(TENANT)
+                       .agg(F.count(F.lit(1)).alias("rows")))
+            rep = tenants.join(counted, TENANT, "left")
+            status = F.lit("ok")
+            if table in failed_of:
+                rep = rep.join(failed_of[table].select(TENANT).distinct()
+                               .withColumn("_err", F.lit(True)), TENANT, "left")
+                status = F.when(F.col("_err"), F.lit("error")).otherwise(F.lit("ok"))
+            reports.append(rep.select(
+                TENANT, F.lit(table).alias("table_name"), F.lit(modes[table]).alias("mode"),
+                F.when(status == "error", F.lit(0)).otherwise(F.coalesce("rows", F.lit(0)))
+                 .cast("long").alias("rows"), status.alias("status")))
+        out = reports[0]
+        for r in reports[1:]:
+            out = out.unionByName(r)
+        # The report reads the bookmarks in force before this sync: materialise
+        # it before the bookmark table is rewritten.
+        out = out.checkpoint(eager=True)
+        store.commit_many(results)
+        return out
+    finally:
+        release_customer_rows()
 
 
 def _feed_path(folder: str, table: str) -> str:

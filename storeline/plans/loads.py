@@ -288,21 +288,42 @@ class TableStore:
         mine = current.where(F.col("table_name") == table)
         self.write_bookmarks(others.unionByName(_merge_marks(mine, result.bookmarks, table)))
 
-    def load(self, spec: EntitySpec, rows: DataFrame, **kw) -> RunResult:
-        """Apply runs to the stored table, write it, then advance the bookmarks."""
+    def commit_many(self, results: dict[str, RunResult]) -> None:
+        """Advance the bookmarks of several tables in one rewrite.
+
+        Call only after every listed table's data write has committed.
+        """
+        current = self.bookmarks()
+        if current is None:
+            current = self.spark.createDataFrame([], bm.BOOKMARK_SCHEMA)
+        out = current.where(~F.col("table_name").isin(list(results)))
+        for table, result in results.items():
+            mine = current.where(F.col("table_name") == table)
+            out = out.unionByName(_merge_marks(mine, result.bookmarks, table))
+        self.write_bookmarks(out)
+
+    def load(self, spec: EntitySpec, rows: DataFrame, commit: bool = True, **kw) -> RunResult:
+        """Apply runs to the stored table, write it, then advance the bookmarks.
+
+        With ``commit=False`` the bookmarks are left to the caller
+        (``commit_many`` after several tables).
+        """
         state = self.read(spec.table)
         marks = self.bookmarks()
         state_marks = None
         if marks is not None and spec.uses_bookmark:
-            # Snapshot the (small) bookmarks: the table is rewritten below
-            # while results of this load may still be read.
             state_marks = marks.where(F.col("table_name") == spec.table).select(
-                TENANT, "last_watermark").checkpoint(eager=True)
+                TENANT, "last_watermark")
+            if commit:
+                # Snapshot the (small) bookmarks: the table is rewritten below
+                # while results of this load may still be read.
+                state_marks = state_marks.checkpoint(eager=True)
         result = apply_runs(spec, rows, state=state, state_bookmarks=state_marks, **kw)
         # Dynamic overwrite reads the old partitions in the tasks and swaps
         # them only at job commit, so the table can be its own input.
         self.write(spec.table, result.table)
-        self.commit_bookmarks(spec.table, result)
+        if commit:
+            self.commit_bookmarks(spec.table, result)
         return result
 
 

@@ -18,6 +18,9 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.python.filterPushdown.enabled": "true",
+    # Tables are partitioned by tenant; list up to this many partition folders
+    # on the driver instead of starting a listing job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 

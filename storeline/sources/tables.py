@@ -26,6 +26,20 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    A large table is read in many splits and is left alone; a table stored
+    as one row group would otherwise run its CPU-heavy first stage (JSON
+    parsing, explodes) in a single task. The round-robin shuffle is only
+    added in that case.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Warehouse:
     """The tables of one folder, read lazily by name: ``wh.order_feed``."""
 
