@@ -76,7 +76,7 @@ class HttpTransport:
         token = os.environ.get(key)
         return {"X-Shopify-Access-Token": token} if token else {}
 
-    def get(self, url: str) -> tuple[int, str | None, str]:
+    def get(self, url: str, tenant: int | None = None) -> tuple[int, str | None, str]:
         host = urllib.parse.urlparse(url).hostname or ""
         for attempt in range(self.retries + 1):
             req = urllib.request.Request(url, headers=self._headers(host))
@@ -96,9 +96,10 @@ class HttpTransport:
 class RecordedTransport:
     """Serves pages recorded in a pages table instead of calling the API.
 
-    A first page (no ``page_info``) is matched by host and resource, later
-    pages by their ``page_info``; repeated requests of the same page return
-    the recorded attempts in order (a throttled answer, then its retry).
+    Pages are matched within the requesting tenant: a first page (no
+    ``page_info``) by host and resource, later pages by their ``page_info``;
+    repeated requests of the same page return the recorded attempts in order
+    (a throttled answer, then its retry).
     """
 
     def __init__(self, path: str, run_id: int):
@@ -106,19 +107,20 @@ class RecordedTransport:
         self.run_id = run_id
         self._by_key: dict | None = None
 
-    def _load(self, host: str) -> None:
+    def _load(self) -> None:
         import pyarrow.parquet as pq
-        table = pq.read_table(self.path, columns=["page_id", "url", "status", "link", "body",
-                                                  "run_id"],
+        table = pq.read_table(self.path, columns=["page_id", TENANT, "url", "status", "link",
+                                                  "body", "run_id"],
                               filters=[("run_id", "=", self.run_id)])
         self._by_key = {}
         for row in sorted(table.to_pylist(), key=lambda r: r["page_id"]):
-            self._by_key.setdefault(_page_key(row["url"]), []).append(row)
+            key = (row[TENANT], *_page_key(row["url"]))
+            self._by_key.setdefault(key, []).append(row)
 
-    def get(self, url: str) -> tuple[int, str | None, str]:
+    def get(self, url: str, tenant: int | None = None) -> tuple[int, str | None, str]:
         if self._by_key is None:
-            self._load(urllib.parse.urlparse(url).hostname or "")
-        queue = self._by_key.get(_page_key(url), [])
+            self._load()
+        queue = self._by_key.get((tenant, *_page_key(url)), [])
         if not queue:
             return 404, None, '{"errors":"Not Found"}'
         row = queue.pop(0) if len(queue) > 1 else queue[0]
@@ -137,7 +139,7 @@ def walk(transport, tenant: int, resource: str, url: str, max_pages: int = 100_0
     page_no = 0
     retries = 0
     while url and page_no < max_pages:
-        status, link, body = transport.get(url)
+        status, link, body = transport.get(url, tenant)
         page_no += 1
         yield (tenant, resource, url, page_no, status, link, body,
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
