@@ -109,3 +109,17 @@ def freshness(tenants: DataFrame, bookmarks: DataFrame, now,
         F.when(mark.isNull(), F.lit("N/A"))
          .otherwise(F.date_format(mark, "yyyy-MM-dd hh:mm:ss a")).alias("last_sync"),
         F.when(mark.isNull(), F.lit("Never")).otherwise(age_in_words(secs)).alias("age"))
+
+
+def changed_since(feed: DataFrame, bookmarks: DataFrame, table: str,
+                  column: str = "updated_at") -> DataFrame:
+    """Feed rows changed at or after their tenant's ``table`` bookmark.
+
+    A tenant without a bookmark, or with a start value, keeps every row. The
+    bookmark table is one row per tenant and table; the join is left to AQE,
+    which broadcasts it when it is small.
+    """
+    marks = (bookmarks.where(F.col("table_name") == table)
+             .select(TENANT, effective(F.col("last_watermark")).alias("_since")))
+    joined = feed.join(marks, TENANT, "left")
+    return joined.where(F.col("_since").isNull() | (F.col(column) >= F.col("_since"))).drop("_since")

@@ -172,3 +172,30 @@ def test_heavy_products_cover_the_threshold(spark, small):
             assert key in got and abs(got[key] - float(r.revenue)) <= 0.001 * t
         if key in got:
             assert float(r.revenue) >= 0.005 * t
+
+
+def test_changed_since_keeps_rows_at_or_after_the_bookmark(spark):
+    feed = spark.createDataFrame(
+        [(1, 1, dt.datetime(2024, 1, 1)), (1, 2, dt.datetime(2024, 2, 1)),
+         (2, 3, dt.datetime(2020, 1, 1)), (3, 4, dt.datetime(2020, 1, 1))],
+        "users_stores_id long, id long, updated_at timestamp")
+    marks = spark.createDataFrame(
+        [(1, "orders", None, dt.datetime(2024, 2, 1)),
+         (2, "orders", None, dt.datetime(1900, 1, 1))],
+        "users_stores_id long, table_name string, load_type string, last_watermark timestamp")
+    got = sorted(r.id for r in bookmarks.changed_since(feed, marks, "orders").collect())
+    assert got == [2, 3, 4]
+
+
+def test_explode_json_field_from_array_text_or_twice_encoded_text(spark):
+    import json
+    from storeline.operators.json_fields import explode_json_field
+    items = [{"product_id": 7, "quantity": 2, "price": "9.50"}, {"quantity": 1}]
+    df = spark.createDataFrame([(1, json.dumps(items)), (2, json.dumps(json.dumps(items))),
+                                (3, "[]"), (4, None)], "id long, line_items string")
+    out = explode_json_field(df, "line_items", {"product_id": "bigint", "quantity": "int",
+                                                "price": "decimal(18,2)"}, keep=("id",))
+    rows = sorted((r.id, r.element_index, r.product_id, r.quantity, str(r.price))
+                  for r in out.collect())
+    assert rows == [(1, 0, 7, 2, "9.50"), (1, 1, None, 1, "None"),
+                    (2, 0, 7, 2, "9.50"), (2, 1, None, 1, "None")]
