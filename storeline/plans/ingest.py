@@ -212,9 +212,10 @@ def sync_stores(spark: SparkSession, folder: str, run: int = 2,
     ``error`` for customers while its other tables load.
     """
     modes = {**DEFAULT_MODES, **(modes or {})}
-    store = _store(spark, store_root, "sync")
+    configure(spark)
+    store = TableStore(spark, store_root or scratch_folder(spark, "sync"),
+                       initial_bookmarks=_bookmark_table(spark, folder))
     tenants = Warehouse(spark, folder).table("user_shops", [TENANT])
-    store.write_bookmarks(_bookmark_table(spark, folder))
 
     rows_of, failed_of, kw_of = {}, {}, {}
     typed, failed, times = customer_rows(spark, folder)

@@ -100,3 +100,50 @@ SELECT users_stores_id, shop_name, table_name,
             ELSE CAST(CAST(floor(s / 86400) AS BIGINT) AS VARCHAR) || ' day'
                  || CASE WHEN floor(s / 86400) > 1 THEN 's' ELSE '' END || ' ago' END AS age
 FROM a"""
+
+
+def _sync_stores_sql() -> str:
+    from storeline.plans.customer_reports_sql import PARSED_CTE
+    feeds = "\n  UNION ALL ".join(
+        f"SELECT users_stores_id, '{t}' AS table_name, {u} AS updated_at FROM {f} "
+        f"WHERE run_id = 2 AND id IS NOT NULL"
+        for t, f, u in (("orders", "order_feed", "updated_at"),
+                        ("products", "product_feed", "updated_at"),
+                        ("variants", "variant_feed", "updated_at"),
+                        ("inventory_items", "inventory_item_feed", "updated_at"),
+                        ("refunds", "refund_feed", "CAST(NULL AS TIMESTAMPTZ)")))
+    return "WITH" + PARSED_CTE + f""",
+marks AS (
+  SELECT users_stores_id, table_name,
+         CASE WHEN last_watermark IN (TIMESTAMPTZ '1900-01-01 00:00:00+00',
+                                      TIMESTAMPTZ '2000-01-01 00:00:00+00')
+              THEN NULL ELSE last_watermark END AS b
+  FROM sync_bookmarks),
+feeds AS (
+  {feeds}
+  UNION ALL SELECT users_stores_id, 'customers', updated_at FROM checked
+  WHERE run_id = 2 AND fail_field IS NULL),
+errs AS (
+  SELECT DISTINCT users_stores_id FROM checked
+  WHERE run_id = 2 AND fail_field IS NOT NULL AND fail_field <> 'id'),
+counts AS (
+  SELECT f.users_stores_id, f.table_name, count(*) AS n
+  FROM feeds f LEFT JOIN marks m USING (users_stores_id, table_name)
+  WHERE f.table_name = 'refunds' OR m.b IS NULL OR f.updated_at >= m.b
+  GROUP BY ALL),
+grid AS (
+  SELECT t.users_stores_id, n.table_name
+  FROM user_shops t,
+       (VALUES ('customers'), ('orders'), ('products'), ('inventory_items'), ('refunds'),
+               ('variants')) n(table_name))
+SELECT g.users_stores_id, g.table_name, 'Incremental' AS mode,
+       CAST(CASE WHEN g.table_name = 'customers' AND e.users_stores_id IS NOT NULL THEN 0
+                 ELSE coalesce(c.n, 0) END AS BIGINT) AS rows,
+       CASE WHEN g.table_name = 'customers' AND e.users_stores_id IS NOT NULL THEN 'error'
+            ELSE 'ok' END AS status
+FROM grid g
+LEFT JOIN counts c USING (users_stores_id, table_name)
+LEFT JOIN errs e ON e.users_stores_id = g.users_stores_id AND g.table_name = 'customers'"""
+
+
+SYNC_STORES_SQL = _sync_stores_sql()

@@ -253,9 +253,12 @@ def runs_to_replay(rows: DataFrame, first_run: int = 1, last_run: int | None = N
 class TableStore:
     """Entity tables and the bookmark table under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 initial_bookmarks: DataFrame | None = None):
+        """``initial_bookmarks`` stands in for the bookmark table until one is written."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.initial_bookmarks = initial_bookmarks
         sinks.ensure_folder(self.root)
 
     def path(self, table: str) -> str:
@@ -265,7 +268,8 @@ class TableStore:
         return sinks.read_stored(self.spark, self.path(table))
 
     def bookmarks(self) -> DataFrame | None:
-        return sinks.read_stored(self.spark, self.path("_bookmarks"))
+        stored = sinks.read_stored(self.spark, self.path("_bookmarks"))
+        return stored if stored is not None else self.initial_bookmarks
 
     def write(self, table: str, rows: DataFrame) -> None:
         sinks.write_tenants(rows, self.path(table))

@@ -30,6 +30,7 @@ CASES = [
     (ingest.advance_bookmarks, ingest_sql.ADVANCE_BOOKMARKS_SQL),
     (ingest.reset_bookmarks, ingest_sql.RESET_BOOKMARKS_SQL),
     (ingest.sync_freshness, ingest_sql.SYNC_FRESHNESS_SQL),
+    (ingest.sync_stores, ingest_sql.SYNC_STORES_SQL),
 ]
 
 
