@@ -147,3 +147,42 @@ LEFT JOIN errs e ON e.users_stores_id = g.users_stores_id AND g.table_name = 'cu
 
 
 SYNC_STORES_SQL = _sync_stores_sql()
+
+
+def _catalogue_replay(feed: str, columns: str) -> str:
+    """Run 1 keeps the first fetch; later runs keep versions at or after the bookmark."""
+    return f"""
+WITH per_run AS (
+  SELECT users_stores_id, run_id, max(updated_at) AS run_max FROM {feed}
+  WHERE run_id <= 18 GROUP BY ALL),
+marks AS (
+  SELECT *, max(run_max) OVER (PARTITION BY users_stores_id ORDER BY run_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS bookmark
+  FROM per_run),
+accepted AS (
+  SELECT f.* FROM {feed} f JOIN marks m USING (users_stores_id, run_id)
+  WHERE f.run_id = 1 OR m.bookmark IS NULL OR f.updated_at >= m.bookmark)
+SELECT {columns} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY users_stores_id, id
+    ORDER BY run_id DESC,
+             CASE WHEN run_id = 1 THEN -epoch_us(fetched_at) ELSE epoch_us(updated_at) END DESC,
+             CASE WHEN run_id = 1 THEN -epoch_us(updated_at) ELSE epoch_us(fetched_at) END DESC
+  ) AS rn FROM accepted) WHERE rn = 1"""
+
+
+PRODUCTS_LOAD_SQL = _catalogue_replay(
+    "product_feed", "users_stores_id, id, title, product_type, status, created_at, updated_at, "
+                    "variants")
+VARIANTS_LOAD_SQL = _catalogue_replay(
+    "variant_feed", "users_stores_id, id, product_id, inventory_item_id, title, sku, price, "
+                    "updated_at")
+INVENTORY_ITEMS_LOAD_SQL = _catalogue_replay(
+    "inventory_item_feed", "users_stores_id, id, sku, cost, tracked, country_code_of_origin, "
+                           "updated_at")
+
+REFUNDS_LOAD_SQL = """
+SELECT users_stores_id, id, order_id, created_at, amount, note FROM (
+  SELECT *, row_number() OVER (PARTITION BY users_stores_id, id
+                               ORDER BY run_id DESC, fetched_at DESC) AS rn
+  FROM refund_feed) WHERE rn = 1"""

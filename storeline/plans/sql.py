@@ -21,7 +21,7 @@ from storeline.sources.tables import Warehouse
 
 # Sales per store in a time range, the dashboard's most common question.
 SALES_BY_STORE = """
-SELECT users_stores_id, count(*) AS orders, sum(total_price) AS total_sales
+SELECT users_stores_id, count(*) AS orders, CAST(sum(total_price) AS DECIMAL(38,2)) AS total_sales
 FROM orders
 WHERE processed_at >= :start AND processed_at < :end
 GROUP BY users_stores_id
@@ -58,3 +58,17 @@ def run_sql(spark: SparkSession, folder: str, query: str = SALES_BY_STORE,
         params = {"start": dt.datetime(2024, 6, 25, tzinfo=dt.timezone.utc),
                   "end": dt.datetime(2025, 6, 25, tzinfo=dt.timezone.utc)}
     return spark.sql(query, args=dict(params or {}))
+
+
+# The default query of ``run_sql`` stated over the raw order feed (DuckDB).
+SALES_BY_STORE_CHECK_SQL = """
+WITH current_orders AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY users_stores_id, id
+      ORDER BY updated_at DESC, run_id DESC, page_no DESC, position DESC) AS rn
+    FROM order_feed) WHERE rn = 1)
+SELECT users_stores_id, count(*) AS orders, CAST(sum(total_price) AS DECIMAL(38,2)) AS total_sales
+FROM current_orders
+WHERE processed_at >= TIMESTAMPTZ '2024-06-25 00:00:00+00'
+  AND processed_at < TIMESTAMPTZ '2025-06-25 00:00:00+00'
+GROUP BY users_stores_id"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from storeline.plans import audit_reports, audit_reports_sql, ingest, ingest_sql, reports
+from storeline.plans import audit_reports, audit_reports_sql, ingest, ingest_sql, reports, sql
 from tests.compare import assert_same
 
 CASES = [
@@ -31,6 +31,11 @@ CASES = [
     (ingest.reset_bookmarks, ingest_sql.RESET_BOOKMARKS_SQL),
     (ingest.sync_freshness, ingest_sql.SYNC_FRESHNESS_SQL),
     (ingest.sync_stores, ingest_sql.SYNC_STORES_SQL),
+    (ingest.products_load, ingest_sql.PRODUCTS_LOAD_SQL),
+    (ingest.variants_load, ingest_sql.VARIANTS_LOAD_SQL),
+    (ingest.inventory_items_load, ingest_sql.INVENTORY_ITEMS_LOAD_SQL),
+    (ingest.refunds_load, ingest_sql.REFUNDS_LOAD_SQL),
+    (sql.run_sql, sql.SALES_BY_STORE_CHECK_SQL),
 ]
 
 
