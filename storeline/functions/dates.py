@@ -68,7 +68,7 @@ ROLLING_DAYS = {"Last 7 days": 7, "Last 30 days": 30, "Last 60 days": 60,
 
 
 def preset_bounds(d: Column) -> dict[str, tuple[Column, Column]]:
-    """Start and end date of every preset for the reference date column ``d``.
+    """Start and end date of every preset for the report date column ``d``.
 
     Weeks start on Monday. "Custom Dates" defaults to the week before ``d``.
     """
@@ -106,7 +106,7 @@ def preset_windows(d: Column) -> Column:
 
 
 def python_preset_bounds(as_of) -> dict[str, tuple[dt.date, dt.date]]:
-    """The same presets computed in Python, for a reference date known up front.
+    """The same presets computed in Python, for a report date known up front.
 
     Used to turn a preset into literal filter bounds that reach the scan.
     """
