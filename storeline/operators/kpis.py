@@ -166,3 +166,19 @@ def daily_revenue_local_time(orders: DataFrame, zones: DataFrame, from_date, to_
     return (inside.groupBy(TENANT, "local_date")
                   .agg(F.count(F.lit(1)).alias("orders"),
                        F.sum("total_price").cast(MONEY_SUM).alias("total_sales")))
+
+
+def financial_status_mix(window_orders: DataFrame) -> DataFrame:
+    """Orders, sales and share of orders per tenant and payment status over the window.
+
+    Shows how much of a store's window revenue is paid, pending, refunded or
+    voided. The per-tenant order total is a small aggregate joined back, not
+    a window over the tenant's rows.
+    """
+    per = window_orders.groupBy(TENANT, "financial_status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("total_price"), F.lit(0)).cast(MONEY_SUM).alias("total_sales"))
+    totals = per.groupBy(TENANT).agg(F.sum("orders").alias("_all"))
+    return (per.join(totals, TENANT)
+               .select(TENANT, "financial_status", "orders", "total_sales",
+                       (F.col("orders") / F.col("_all")).cast("double").alias("order_share")))

@@ -39,14 +39,14 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     if slices is None:
         slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(group)
-    # The input feeds two branches (numbering and slice sizes); a reliable
-    # checkpoint in the shared folder computes it once and cuts its lineage.
-    df = df.checkpoint(eager=True)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    # An explicit partition count keeps AQE from coalescing these slices, so
-    # the slice id below is stable for the whole query.
+    # An explicit partition count keeps AQE from coalescing the slices. The
+    # sliced rows feed two branches (numbering and slice sizes); a reliable
+    # checkpoint in the shared folder computes them once, so both branches
+    # see the same slice ids, and cuts the lineage.
     sliced = (df.repartitionByRange(slices, *keys)
-                .withColumn("_slice", F.spark_partition_id()))
+                .withColumn("_slice", F.spark_partition_id())
+                .checkpoint(eager=True))
     local = Window.partitionBy("_slice", *group).orderBy(*order)
     numbered = sliced.withColumn("_local", F.row_number().over(local))
     sizes = sliced.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))

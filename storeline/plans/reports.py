@@ -175,3 +175,12 @@ def daily_revenue_local_time(spark: SparkSession, folder: str, from_date=FROM_DA
     orders = versions.current_orders(_wh(spark, folder).order_feed,
                                      (TENANT, "id", "processed_at", "total_price"))
     return kpis.daily_revenue_local_time(orders, tenant_zones(spark, folder), from_date, to_date)
+
+
+def financial_status_mix(spark: SparkSession, folder: str, from_date=FROM_DATE,
+                         to_date=TO_DATE, zone: str = ZONE) -> DataFrame:
+    """Orders and sales per store and payment status over the window."""
+    orders = orders_in_window(spark, folder, from_date, to_date, zone,
+                              columns=(TENANT, "id", "processed_at", "total_price",
+                                       "financial_status"))
+    return kpis.financial_status_mix(orders)

@@ -229,3 +229,12 @@ SELECT t.users_stores_id, w.preset, w.start_date, w.end_date,
        CASE WHEN coalesce(a.n, 0) = 0 THEN 0.0 ELSE CAST(a.r AS DOUBLE) / a.n END AS refund_rate
 FROM user_shops t CROSS JOIN w
 LEFT JOIN agg a ON a.users_stores_id = t.users_stores_id AND a.preset = w.preset"""
+
+FINANCIAL_STATUS_MIX_SQL = "WITH" + WINDOW_ORDERS_CTE + """,
+per AS (
+  SELECT users_stores_id, financial_status, count(*) AS orders,
+         CAST(coalesce(sum(total_price), 0) AS DECIMAL(38,2)) AS total_sales
+  FROM window_orders GROUP BY ALL)
+SELECT users_stores_id, financial_status, orders, total_sales,
+       CAST(orders AS DOUBLE) / sum(orders) OVER (PARTITION BY users_stores_id) AS order_share
+FROM per"""

@@ -23,6 +23,7 @@ CASES = [
     ("daily_revenue_local_time", reports_sql.DAILY_REVENUE_LOCAL_TIME_SQL),
     ("date_windows", reports_sql.DATE_WINDOWS_SQL),
     ("kpi_all_presets", reports_sql.KPI_ALL_PRESETS_SQL),
+    ("financial_status_mix", reports_sql.FINANCIAL_STATUS_MIX_SQL),
 ]
 
 
