@@ -103,3 +103,47 @@ def variant_links(variants: DataFrame, products: DataFrame, items: DataFrame) ->
                     listed.alias("listed"),
                     F.coalesce("item_known", F.lit(False)).alias("item_known"),
                     agrees.alias("price_agrees"))
+
+
+def price_changes(variant_feed: DataFrame) -> DataFrame:
+    """Every fetched variant version whose price differs from the version before it.
+
+    Versions are ordered per (tenant, variant) by updated_at, then fetch time;
+    exact re-fetches of a version count once. The first version of a variant
+    is reported with a NULL previous price. The window is keyed by variant,
+    so a large store spreads over all tasks.
+    """
+    versions = variant_feed.select(TENANT, F.col("id").alias("variant_id"), "product_id",
+                                   "updated_at", "fetched_at", "run_id", "price")
+    first_fetch = (versions.groupBy(TENANT, "variant_id", "updated_at", "price")
+                   .agg(F.min("fetched_at").alias("fetched_at"), F.min("run_id").alias("run_id"),
+                        F.min("product_id").alias("product_id")))
+    w = Window.partitionBy(TENANT, "variant_id").orderBy("updated_at", "fetched_at", "price")
+    prev = F.lag("price").over(w)
+    marked = first_fetch.withColumn("previous_price", prev).withColumn(
+        "_is_first", F.row_number().over(w) == 1)
+    changed = marked.where(F.col("_is_first") | ~F.col("price").eqNullSafe(
+        F.col("previous_price")))
+    return changed.select(TENANT, "variant_id", "product_id", "updated_at", "run_id",
+                          "previous_price", "price")
+
+
+def cost_margin(lines: DataFrame, variants: DataFrame, items: DataFrame) -> DataFrame:
+    """Line revenue against inventory cost per tenant and product.
+
+    Each line finds its variant (current version) and the variant's inventory
+    item (current version); cost = quantity x item cost. Lines without a
+    known cost count in revenue but not in cost, and are counted apart.
+    """
+    v = variants.select(TENANT, F.col("id").alias("variant_id"), "inventory_item_id")
+    i = items.select(TENANT, F.col("id").alias("inventory_item_id"), "cost")
+    j = lines.join(v, [TENANT, "variant_id"], "left").join(i, [TENANT, "inventory_item_id"],
+                                                           "left")
+    line_cost = (F.col("quantity").cast("decimal(10,0)") * F.col("cost"))
+    agg = j.where(F.col("product_id").isNotNull()).groupBy(TENANT, "product_id").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+        F.coalesce(F.sum(line_cost), F.lit(0)).cast(MONEY_SUM).alias("cost"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("cost").isNull().cast("long")).alias("lines_without_cost"))
+    return agg.select(TENANT, "product_id", "lines", "lines_without_cost", "revenue", "cost",
+                      (F.col("revenue") - F.col("cost")).cast(MONEY_SUM).alias("margin"))

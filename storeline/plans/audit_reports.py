@@ -162,3 +162,23 @@ def insert_new_keys(spark: SparkSession, folder: str, target: str | None = None)
         new = sinks.insert_if_absent(new, existing.select("name"), ["name"])
     new.write.mode("append").parquet(path)
     return marked.select("store_id", "name", "inserted")
+
+
+def variant_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Price changes of every variant across its fetched versions."""
+    return audits.price_changes(_wh(spark, folder).variant_feed)
+
+
+def inventory_cost_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Window line revenue against inventory item cost per store and product."""
+    wh = _wh(spark, folder)
+    orders = reports.orders_in_window(spark, folder,
+                                      columns=(TENANT, "id", "processed_at", "line_items"))
+    lines = orders.select(TENANT, F.explode("line_items").alias("l")).select(
+        TENANT, F.col("l.product_id").alias("product_id"),
+        F.col("l.variant_id").alias("variant_id"), F.col("l.quantity").alias("quantity"),
+        (F.col("l.quantity").cast("decimal(10,0)") * F.col("l.price")).alias("revenue"))
+    return audits.cost_margin(
+        lines,
+        versions.current_catalogue(wh.variant_feed, (TENANT, "id", "inventory_item_id")),
+        versions.current_catalogue(wh.inventory_item_feed, (TENANT, "id", "cost")))

@@ -1,6 +1,6 @@
 """Store directory, audit and child-fetch jobs stated as SQL over the raw tables (DuckDB)."""
 
-from storeline.plans.reports_sql import CURRENT_ORDERS, CURRENT_PRODUCTS, KPI_CTE
+from storeline.plans.reports_sql import CURRENT_ORDERS, CURRENT_PRODUCTS, KPI_CTE, WINDOW_ORDERS_CTE
 
 
 def _current(table: str) -> str:
@@ -191,3 +191,35 @@ SELECT 'refunds', users_stores_id, id, CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS D
 INSERT_NEW_KEYS_SQL = """
 SELECT store_id, name, row_number() OVER (PARTITION BY name ORDER BY store_id) = 1 AS inserted
 FROM (SELECT store_id, lower(trim(shop_name, ' ')) AS name FROM shops)"""
+
+VARIANT_PRICE_HISTORY_SQL = """
+WITH v AS (
+  SELECT users_stores_id, id AS variant_id, updated_at, price, min(fetched_at) AS fetched_at,
+         min(run_id) AS run_id, min(product_id) AS product_id
+  FROM variant_feed GROUP BY users_stores_id, id, updated_at, price),
+m AS (
+  SELECT *, lag(price) OVER w AS previous_price, row_number() OVER w AS rn
+  FROM v WINDOW w AS (PARTITION BY users_stores_id, variant_id
+                      ORDER BY updated_at, fetched_at, price))
+SELECT users_stores_id, variant_id, product_id, updated_at, run_id, previous_price, price
+FROM m WHERE rn = 1 OR price IS DISTINCT FROM previous_price"""
+
+INVENTORY_COST_MARGIN_SQL = ("WITH" + WINDOW_ORDERS_CTE + ","
+                             + _current("variant_feed") + "," + _current("inventory_item_feed")
+                             + """,
+lines AS (
+  SELECT users_stores_id, li.product_id, li.variant_id, li.quantity,
+         li.quantity * li.price AS revenue
+  FROM window_orders, unnest(line_items) AS t(li)),
+j AS (
+  SELECT l.*, i.cost FROM lines l
+  LEFT JOIN current_variant_feed v ON v.users_stores_id = l.users_stores_id AND v.id = l.variant_id
+  LEFT JOIN current_inventory_item_feed i
+    ON i.users_stores_id = l.users_stores_id AND i.id = v.inventory_item_id),
+agg AS (
+  SELECT users_stores_id, product_id, count(*) AS lines,
+         count(*) FILTER (WHERE cost IS NULL) AS lines_without_cost,
+         CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS revenue,
+         CAST(coalesce(sum(quantity * cost), 0) AS DECIMAL(38,2)) AS cost
+  FROM j WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(revenue - cost AS DECIMAL(38,2)) AS margin FROM agg""")

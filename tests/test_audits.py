@@ -36,6 +36,8 @@ CASES = [
     (ingest.inventory_items_load, ingest_sql.INVENTORY_ITEMS_LOAD_SQL),
     (ingest.refunds_load, ingest_sql.REFUNDS_LOAD_SQL),
     (sql.run_sql, sql.SALES_BY_STORE_CHECK_SQL),
+    (audit_reports.variant_price_history, audit_reports_sql.VARIANT_PRICE_HISTORY_SQL),
+    (audit_reports.inventory_cost_margin, audit_reports_sql.INVENTORY_COST_MARGIN_SQL),
 ]
 
 
