@@ -280,8 +280,10 @@ class TableStore:
         The new content is materialised in the shared checkpoint folder first,
         so the write never reads the files it replaces.
         """
-        staged = rows.select(*bm.BOOKMARK_COLUMNS).checkpoint(eager=True)
-        staged.coalesce(1).write.mode("overwrite").parquet(self.path("_bookmarks"))
+        rows = rows.select(*bm.BOOKMARK_COLUMNS)
+        if sinks.table_exists(self.spark, self.path("_bookmarks")):
+            rows = rows.checkpoint(eager=True)
+        rows.coalesce(1).write.mode("overwrite").parquet(self.path("_bookmarks"))
 
     def commit_bookmarks(self, table: str, result: RunResult) -> None:
         """Advance ``table`` bookmarks after its data write has committed."""
