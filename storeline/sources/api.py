@@ -224,3 +224,72 @@ def register(spark: SparkSession) -> None:
     ship_package(spark)
     if StoreApiDataSource is not None:
         spark.dataSource.register(StoreApiDataSource)
+
+
+CHILD_SCHEMA = PAGE_SCHEMA + ", parent_id long"
+
+
+def child_url(host: str, parent_resource: str, parent_id: int, child: str,
+              page_size: int = PAGE_SIZE) -> str:
+    """First page of a child collection, e.g. ``orders/{id}/refunds.json``."""
+    return (f"https://{host}/admin/api/{API_VERSION}/{parent_resource}/{parent_id}/{child}.json"
+            f"?limit={page_size}")
+
+
+def fetch_children(parents: DataFrame, parent_resource: str, child: str, transport_factory,
+                   tasks: int | None = None) -> DataFrame:
+    """Raw pages of ``child`` for every parent ``(users_stores_id, host, id)``.
+
+    Each page is stamped with its ``parent_id``; a parent without children
+    yields its (empty) first page, which unwrapping turns into no rows.
+    Parents are spread over tasks by (tenant, id), so one large store's
+    parents are fetched in parallel.
+    """
+    from storeline.session import ship_package
+    ship_package(parents.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        transport = transport_factory()
+        for pdf in batches:
+            rows = []
+            for r in pdf.itertuples(index=False):
+                url = child_url(r.host, parent_resource, int(r.id), child)
+                rows.extend(page + (int(r.id),)
+                            for page in walk(transport, int(getattr(r, TENANT)), child, url))
+            yield pd.DataFrame(rows, columns=[TENANT, "resource", "url", "page_no", "status",
+                                              "link", "body", "fetched_at", "parent_id"])
+
+    n = tasks or int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (parents.select(TENANT, "host", "id").distinct()
+                   .repartition(n, TENANT, "id").mapInPandas(run, CHILD_SCHEMA))
+
+
+def fetch_by_ids(keys: DataFrame, resource: str, transport_factory, chunk: int = PAGE_SIZE,
+                 tasks: int | None = None) -> DataFrame:
+    """Raw pages of ``resource`` for the ids in ``keys`` ``(users_stores_id, host, id)``.
+
+    Ids are de-duplicated and numbered within each tenant (a large tenant is
+    numbered across tasks), then grouped into requests of at most ``chunk``
+    ids (``?ids=1,2,3``). No ids means no request.
+    """
+    from storeline.operators.ranking import rank_within
+    from storeline.session import ship_package
+    ship_package(keys.sparkSession)
+    ids = keys.select(TENANT, "host", "id").where(F.col("id").isNotNull()).distinct()
+    numbered = rank_within(ids, [TENANT], [F.col("id").asc()], rank_col="_n")
+    requests = (numbered.groupBy(TENANT, "host", F.floor((F.col("_n") - 1) / chunk).alias("_c"))
+                .agg(F.array_join(F.sort_array(F.collect_list(F.col("id").cast("string"))), ",")
+                     .alias("ids")))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        transport = transport_factory()
+        for pdf in batches:
+            rows = []
+            for r in pdf.itertuples(index=False):
+                url = first_url(r.host, resource, None, extra={"ids": r.ids})
+                rows.extend(walk(transport, int(getattr(r, TENANT)), resource, url))
+            yield pd.DataFrame(rows, columns=[TENANT, "resource", "url", "page_no", "status",
+                                              "link", "body", "fetched_at"])
+
+    n = tasks or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.repartition(n, TENANT, "_c").mapInPandas(run, PAGE_SCHEMA)

@@ -199,3 +199,37 @@ def test_explode_json_field_from_array_text_or_twice_encoded_text(spark):
                   for r in out.collect())
     assert rows == [(1, 0, 7, 2, "9.50"), (1, 1, None, 1, "None"),
                     (2, 0, 7, 2, "9.50"), (2, 1, None, 1, "None")]
+
+
+def test_child_and_id_fetches_with_a_fake_transport(spark):
+    import json as _json
+    import urllib.parse as up
+
+    class FakeApi:
+        """Answers made up for the test: two refunds for order 5, none for order 6,
+        and one inventory item per requested id."""
+
+        def get(self, url, tenant=None):
+            parts = up.urlparse(url)
+            if parts.path.endswith("/orders/5/refunds.json"):
+                return 200, None, _json.dumps({"refunds": [{"id": 50}, {"id": 51}]})
+            if parts.path.endswith("/refunds.json"):
+                return 200, None, _json.dumps({"refunds": []})
+            ids = up.parse_qs(parts.query)["ids"][0].split(",")
+            return 200, None, _json.dumps({"inventory_items": [{"id": int(i)} for i in ids]})
+
+    parents = spark.createDataFrame([(1, "a.example", 5), (1, "a.example", 6)],
+                                    "users_stores_id long, host string, id long")
+    pages = api.fetch_children(parents, "orders", "refunds", FakeApi)
+    recs = page_ops.page_elements(pages.withColumn("page_id", F.monotonically_increasing_id())
+                                  .withColumn("run_id", F.lit(1).cast("long")), ("parent_id",))
+    got = sorted((r.parent_id, r.position) for r in recs.collect())
+    assert got == [(5, 0), (5, 1)]
+
+    keys = spark.createDataFrame([(1, "a.example", i) for i in range(1, 8)] + [(1, "a.example", 3)],
+                                 "users_stores_id long, host string, id long")
+    pages = api.fetch_by_ids(keys, "inventory_items", FakeApi, chunk=3)
+    assert pages.count() == 3
+    bodies = [_json.loads(r.body)["inventory_items"] for r in pages.collect()]
+    assert sorted(x["id"] for b in bodies for x in b) == list(range(1, 8))
+    assert max(len(b) for b in bodies) <= 3
