@@ -77,3 +77,40 @@ def test_full_load_keeps_first_arrival_and_other_tenants(spark, scratch):
 def _folder():
     import os
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+def test_customer_full_load_rules(spark, scratch):
+    import datetime as dt
+    import json as _json
+
+    from storeline.operators import customers as cust
+    from storeline.sources import pages as page_ops
+
+    url = "https://s.example/admin/api/2024-01/customers.json?limit=5"
+
+    def page(pid, tenant, recs, minute):
+        # Made-up customer pages for the test.
+        return (pid, tenant, "customers", url, 1, 200, None, _json.dumps({"customers": recs}), 1,
+                dt.datetime(2024, 1, 31, 2, minute))
+
+    pages = spark.createDataFrame([
+        page(1, 1, [{"id": 10, "first_name": "First", "updated_at": "2024-01-02T00:00:00Z",
+                     "phone": ""},
+                    {"id": 11, "first_name": "Only", "updated_at": "2024-01-05T00:00:00Z"}], 0),
+        page(2, 1, [{"id": 10, "first_name": "Second", "updated_at": "2024-01-09T00:00:00Z"}], 1),
+        page(3, 2, [{"id": 20, "total_spent": "n/a"}, {"id": 21}], 2),
+    ], "page_id long, users_stores_id long, resource string, url string, page_no int, "
+       "status int, link string, body string, run_id long, fetched_at timestamp")
+    recs = page_ops.page_elements(pages, ("fetched_at",))
+    typed = cust.parse_records(recs)
+    ok = typed.where(F.col("fail_field").isNull())
+    failed = typed.where(F.col("fail_reason") == "bad_cast").select("users_stores_id", "run_id")
+    times = pages.groupBy("users_stores_id", "run_id").agg(F.max("fetched_at").alias("load_time"))
+    store = TableStore(spark, scratch)
+    store.load(SPECS["customers"], ok, full_runs=[1], failed_batches=failed, load_times=times)
+    got = {(r.users_stores_id, r.customer_id): (r.first_name, r.phone)
+           for r in store.read("customers").collect()}
+    assert got == {(1, 10): ("First", None), (1, 11): ("Only", None)}
+    marks = {(r.users_stores_id, r.table_name): (r.load_type, r.last_watermark)
+             for r in store.bookmarks().collect()}
+    assert marks == {(1, "customers"): ("Full", dt.datetime(2024, 1, 9))}
