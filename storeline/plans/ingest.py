@@ -18,8 +18,7 @@ from storeline.operators import bookmarks as bm
 from storeline.operators import customers as cust
 from storeline.operators import sinks, versions
 from storeline.plans import customer_reports
-from storeline.plans.loads import (CUSTOMERS, INVENTORY_ITEMS, ORDERS, PRODUCTS, REFUNDS, RUN,
-                                   SPECS, VARIANTS, EntitySpec, TableStore, apply_runs)
+from storeline.plans.loads import CUSTOMERS, ORDERS, SPECS, EntitySpec, TableStore, apply_runs
 from storeline.session import configure, scratch_folder
 from storeline.sources.tables import Warehouse
 

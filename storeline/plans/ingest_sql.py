@@ -1,7 +1,5 @@
 """Loads and bookmark jobs stated as SQL over the raw tables (DuckDB dialect)."""
 
-from storeline.plans.reports_sql import CURRENT_ORDERS
-
 ORDER_COLUMNS = """users_stores_id, id, order_name, email, created_at, processed_at, updated_at,
        cancelled_at, financial_status, currency, total_price, customer_id, customer_name,
        customer_email, line_items"""
