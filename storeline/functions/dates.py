@@ -21,15 +21,6 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def as_instant(value) -> dt.datetime:
-    """A UTC instant from a datetime or an ISO text; naive values are UTC."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return value.astimezone(dt.timezone.utc)
-
-
 def local_date(ts: Column | str, zone: Column | str = "UTC") -> Column:
     """The calendar date of instant ``ts`` on a wall clock in ``zone``."""
     ts = F.col(ts) if isinstance(ts, str) else ts
@@ -103,38 +94,3 @@ def preset_windows(d: Column) -> Column:
                  (F.datediff(bounds[name][1], bounds[name][0]) + 1).alias("days"))
         for name in PRESETS
     ])
-
-
-def python_preset_bounds(as_of) -> dict[str, tuple[dt.date, dt.date]]:
-    """The same presets computed in Python, for a report date known up front.
-
-    Used to turn a preset into literal filter bounds that reach the scan.
-    """
-    d = as_date(as_of)
-    week = d - dt.timedelta(days=d.weekday())
-    month = d.replace(day=1)
-    q_month = 3 * ((d.month - 1) // 3) + 1
-    quarter = d.replace(month=q_month, day=1)
-    year = d.replace(month=1, day=1)
-
-    def months_back(first: dt.date, n: int) -> dt.date:
-        m = first.month - 1 - n
-        return first.replace(year=first.year + m // 12, month=m % 12 + 1)
-
-    one = dt.timedelta(days=1)
-    out = {
-        "Today": (d, d),
-        "Yesterday": (d - one, d - one),
-        "Last week": (week - 7 * one, week - one),
-        "Last month": (months_back(month, 1), month - one),
-        "Last quarter": (months_back(quarter, 3), quarter - one),
-        "Last year": (months_back(year, 12), year - one),
-        "Week to date": (week, d),
-        "Month to date": (month, d),
-        "Quarter to date": (quarter, d),
-        "Year to date": (year, d),
-        "Custom Dates": (d - 7 * one, d),
-    }
-    for name, n in ROLLING_DAYS.items():
-        out[name] = (d - (n - 1) * one, d)
-    return out

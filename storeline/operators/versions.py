@@ -46,20 +46,11 @@ def order_newest() -> list[Column]:
     return _desc("updated_at", "run_id", "page_no", "position")
 
 
-def order_first_arrival() -> list[Column]:
-    """First arrival of an order within one run."""
-    return _asc("page_no", "position", "fetched_at")
-
-
 def catalogue_newest() -> list[Column]:
     """Newest version of products, variants and inventory items."""
     return _desc("updated_at", "fetched_at")
 
 
-def catalogue_first_arrival() -> list[Column]:
-    return _asc("fetched_at", "updated_at")
-
-
 def refund_newest() -> list[Column]:
     """Refunds carry no update time: the latest run wins, then the latest fetch."""
     return _desc("run_id", "fetched_at")

@@ -23,7 +23,6 @@ or a restart changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -243,13 +242,6 @@ def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = N
     return RunResult(table.select(*spec.columns, RUN), marks, tagged)
 
 
-def runs_to_replay(rows: DataFrame, first_run: int = 1, last_run: int | None = None) -> DataFrame:
-    cond = F.col("run_id") >= first_run
-    if last_run is not None:
-        cond = cond & (F.col("run_id") <= last_run)
-    return rows.where(cond)
-
-
 class TableStore:
     """Entity tables and the bookmark table under one root folder."""
 
@@ -341,7 +333,3 @@ def _merge_marks(mine: DataFrame, new: DataFrame, table: str) -> DataFrame:
                     F.when(touched, F.col("_lt")).otherwise(F.col("load_type")).alias("load_type"),
                     F.when(touched, F.coalesce(F.col("max_updated_at"), F.col("last_watermark")))
                      .otherwise(F.col("last_watermark")).alias("last_watermark"))
-
-
-def now_utc() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)
