@@ -68,19 +68,37 @@ def kpi_by_preset(orders: DataFrame, refunds: DataFrame, tenants: DataFrame,
                   as_of, zone: str = "UTC") -> DataFrame:
     """The KPIs of every tenant for all sixteen presets of ``as_of`` in one pass.
 
-    Each order is tagged with the presets whose window holds its processed
-    date (a filter over a 16-element array, no join), then aggregated once by
-    ``(tenant, preset)``. Tenant x preset rows without orders get zeros.
+    Sums, counts and refunded orders are first totalled per (tenant, day),
+    and only those day rows are tagged with the presets that contain them.
+    Distinct emails need the customer, not the day: each (tenant, email) row
+    carries the set of days it ordered on (bounded by the calendar), and
+    counts once in every preset that holds one of those days. So no order row
+    is copied per preset. Tenant x preset rows without orders get zeros.
     """
     windows = preset_windows(F.lit(as_of).cast("date"))
-    day = local_date("processed_at", zone)
+
+    def presets_holding(day: Column) -> Column:
+        return F.filter(windows, lambda w: (day >= w["start_date"]) & (day <= w["end_date"]))
+
     flagged = flag_refunded(
         orders.where(F.col("processed_at").isNotNull())
-              .select(TENANT, "id", "total_price", "email", day.alias("_day")), refunds)
-    tagged = flagged.select(
-        "*", F.explode(F.filter(windows, lambda w: (F.col("_day") >= w["start_date"])
-                                & (F.col("_day") <= w["end_date"]))).alias("w"))
-    agg = tagged.groupBy(TENANT, F.col("w.preset").alias("preset")).agg(*_kpi_aggregates())
+              .select(TENANT, "id", "total_price", "email",
+                      local_date("processed_at", zone).alias("_day")), refunds)
+    per_day = flagged.groupBy(TENANT, "_day").agg(
+        F.sum("total_price").alias("_s"), F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("refunded").cast("long")).alias("_r"))
+    sums = (per_day.select("*", F.explode(presets_holding(F.col("_day"))).alias("w"))
+            .groupBy(TENANT, F.col("w.preset").alias("preset"))
+            .agg(F.sum("_s").alias("_sales"), F.sum("_n").alias("_orders"),
+                 F.sum("_r").alias("_refunded")))
+    per_customer = (flagged.where(F.col("email").isNotNull())
+                    .groupBy(TENANT, "email").agg(F.collect_set("_day").alias("_days")))
+    holding = F.filter(windows, lambda w: F.exists(
+        F.col("_days"), lambda d: (d >= w["start_date"]) & (d <= w["end_date"])))
+    customers = (per_customer.select(TENANT, F.explode(holding).alias("w"))
+                 .groupBy(TENANT, F.col("w.preset").alias("preset"))
+                 .agg(F.count(F.lit(1)).alias("_customers")))
+    agg = sums.join(customers, [TENANT, "preset"], "left")
     grid = tenants.select(TENANT, F.explode(windows).alias("w")).select(
         TENANT, "w.preset", "w.start_date", "w.end_date")
     return (grid.join(agg, [TENANT, "preset"], "left")
