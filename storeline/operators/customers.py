@@ -182,7 +182,12 @@ def parse_customers(records: DataFrame) -> DataFrame:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Records that cannot be loaded, with the first failing field and its raw text."""
-    return (parse_records(records).where(F.col("fail_field").isNotNull())
+    return rejected(parse_records(records))
+
+
+def rejected(typed: DataFrame) -> DataFrame:
+    """The quarantine rows of records already typed by ``parse_records``."""
+    return (typed.where(F.col("fail_field").isNotNull())
             .select("page_id", "position", TENANT, "run_id",
                     F.col("fail_field").alias("field"), F.col("fail_reason").alias("reason"),
                     F.col("fail_value").alias("value")))

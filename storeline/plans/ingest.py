@@ -41,17 +41,32 @@ def feed_rows(spark: SparkSession, folder: str, spec: EntitySpec) -> DataFrame:
     return Warehouse(spark, folder).table(FEED_OF[spec.table])
 
 
-def customer_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(typed records, failed batches, load times) of every run of customer pages.
+_PERSISTED: list[DataFrame] = []
+
+
+def typed_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer record of every good page, typed, with its page's fetched_at.
 
-    Load time of a tenant's run: the greatest fetched_at of its pages in that run.
-    The parsed records are persisted; call ``release_customer_rows`` after use.
+    Parsed once and persisted for the several branches of a load that read
+    it; a lost block is recomputed from the pages. Call
+    ``release_customer_rows`` after use.
     """
     recs = customer_reports.records(spark, folder, ("fetched_at",))
-    # Parsed once and kept for the several branches of the load that read it;
-    # a lost block is recomputed from the pages.
     typed = cust.parse_records(recs).drop("rec").persist()
     _PERSISTED.append(typed)
+    return typed
+
+
+def customer_rows(spark: SparkSession, folder: str, typed: DataFrame | None = None
+                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(loadable records, failed batches, load times) of every run of customer pages.
+
+    A batch (tenant, run) fails when one of its records fails a cast. The
+    load time of a tenant's run is the greatest fetched_at of its pages in
+    that run.
+    """
+    if typed is None:
+        typed = typed_customer_records(spark, folder)
     ok = typed.where(F.col("fail_field").isNull())
     failed = (typed.where(F.col("fail_reason") == "bad_cast")
                    .select(TENANT, "run_id").distinct())
@@ -87,9 +102,6 @@ def load_entity(spark: SparkSession, folder: str, table: str, first_run: int = 1
     return _public(store.read(table), spec)
 
 
-_PERSISTED: list[DataFrame] = []
-
-
 def release_customer_rows() -> None:
     while _PERSISTED:
         _PERSISTED.pop().unpersist()
@@ -217,14 +229,14 @@ def sync_stores(spark: SparkSession, folder: str, run: int = 2,
     tenants = Warehouse(spark, folder).table("user_shops", [TENANT])
 
     rows_of, failed_of, kw_of = {}, {}, {}
-    typed, failed, times = customer_rows(spark, folder)
-    rows_of["customers"] = typed.where(F.col("run_id") == run)
+    typed = typed_customer_records(spark, folder)
+    loadable, failed, times = customer_rows(spark, folder, typed)
+    rows_of["customers"] = loadable.where(F.col("run_id") == run)
     failed_of["customers"] = failed.where(F.col("run_id") == run)
     kw_of["customers"] = {"failed_batches": failed_of["customers"], "load_times": times}
     for table in ("orders", "products", "variants", "inventory_items", "refunds"):
         rows_of[table] = feed_rows(spark, folder, SPECS[table]).where(F.col("run_id") == run)
-    recs = customer_reports.records(spark, folder, ())
-    cust.quarantine(recs.where(F.col("run_id") == run)).write.mode("append").parquet(
+    cust.rejected(typed.where(F.col("run_id") == run)).write.mode("append").parquet(
         store.root + "/_quarantine/customers")
 
     results, reports = {}, []
