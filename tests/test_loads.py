@@ -114,3 +114,20 @@ def test_customer_full_load_rules(spark, scratch):
     marks = {(r.users_stores_id, r.table_name): (r.load_type, r.last_watermark)
              for r in store.bookmarks().collect()}
     assert marks == {(1, "customers"): ("Full", dt.datetime(2024, 1, 9))}
+
+
+def test_failed_data_write_leaves_bookmarks_unchanged(spark, small, scratch):
+    spec = SPECS["orders"]
+    store = TableStore(spark, scratch)
+    rows = ingest.feed_rows(spark, small, spec)
+    store.load(spec, rows.where(F.col("run_id") == 1), full_runs=[1])
+    before_marks = sorted(spark_rows(store.bookmarks())[1], key=str)
+    before_table = sorted(spark_rows(store.read("orders"))[1], key=str)
+    # Order names such as '#1001' fail this cast row by row while the write
+    # job runs (ANSI mode).
+    broken = rows.where(F.col("run_id") == 2).withColumn(
+        "order_name", F.col("order_name").cast("int").cast("string"))
+    with pytest.raises(Exception):
+        store.load(spec, broken)
+    assert sorted(spark_rows(store.bookmarks())[1], key=str) == before_marks
+    assert sorted(spark_rows(store.read("orders"))[1], key=str) == before_table
