@@ -47,9 +47,26 @@ def current_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_in_window(spark: SparkSession, folder: str, from_date=FROM_DATE, to_date=TO_DATE,
                      zone: str = ZONE, tenants: Iterable[int] | None = None,
-                     columns=WINDOW_COLUMNS) -> DataFrame:
-    feed = _wh(spark, folder).order_feed
-    current = versions.current_orders(feed, columns)
+                     columns=WINDOW_COLUMNS, stored_orders: str | None = None) -> DataFrame:
+    """Current orders of the window.
+
+    By default the newest version of every order is resolved from the feed,
+    and only then filtered, because a later version may move an order in or
+    out of the window. With ``stored_orders`` (the orders table a load wrote,
+    partitioned by tenant) the versions are already resolved: the tenant
+    filter prunes partitions and the date range reaches the parquet scan. The
+    results then describe what the sync stored, which follows its bookmark
+    rules (a version that arrived late may have been skipped).
+    """
+    if stored_orders is not None:
+        configure(spark)
+        current = spark.read.parquet(stored_orders).select(*columns)
+        current = current.withColumn(TENANT, F.col(TENANT).cast("long"))
+        if tenants is not None:
+            current = current.where(F.col(TENANT).isin(list(tenants)))
+            tenants = None
+    else:
+        current = versions.current_orders(_wh(spark, folder).order_feed, columns)
     return sales.window_orders(current, from_date, to_date, zone, tenants)
 
 
@@ -123,8 +140,9 @@ def _refunds(spark, folder) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, folder: str, from_date=FROM_DATE, to_date=TO_DATE,
-                zone: str = ZONE) -> DataFrame:
-    orders = orders_in_window(spark, folder, from_date, to_date, zone)
+                zone: str = ZONE, stored_orders: str | None = None) -> DataFrame:
+    orders = orders_in_window(spark, folder, from_date, to_date, zone,
+                              stored_orders=stored_orders)
     return kpis.kpi_summary(orders, _refunds(spark, folder), _tenants(spark, folder))
 
 

@@ -68,3 +68,20 @@ def test_window_edge_in_another_zone(spark):
     df = df.selectExpr("users_stores_id", "id", "cast(t as timestamp) as processed_at")
     assert sales.window_orders(df, "2025-09-01", "2025-09-01", "Asia/Kolkata").count() == 1
     assert sales.window_orders(df, "2025-09-01", "2025-09-01", "UTC").count() == 0
+
+
+def test_stored_orders_prune_partitions_and_push_the_date_range(spark, small, scratch):
+    from storeline.plans import ingest
+    ingest.orders_incremental_load(spark, small, store_root=scratch)
+    path = scratch + "/orders"
+    window = reports.orders_in_window(spark, small, tenants=[1007], stored_orders=path)
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(users_stores_id" in plan and "1007" in plan
+    assert "PushedFilters: [IsNotNull(processed_at), GreaterThanOrEqual(processed_at" in plan
+    # The stored table follows the sync's bookmark rules (late versions can be
+    # skipped), so compare with the stored rows themselves.
+    import datetime as dt
+    stored = spark.read.parquet(path).where("users_stores_id = 1007").collect()
+    want = sorted(r.id for r in stored if r.processed_at is not None
+                  and dt.date(2024, 6, 25) <= r.processed_at.date() <= dt.date(2025, 6, 24))
+    assert sorted(r.id for r in window.collect()) == want
