@@ -51,7 +51,8 @@ def first_url(host: str, resource: str, since: str | None, page_size: int = PAGE
     if resource == "orders":
         params["status"] = "any"
     params.update(extra or {})
-    return f"https://{host}/admin/api/{API_VERSION}/{resource}.json?{urllib.parse.urlencode(params, safe=':')}"
+    query = urllib.parse.urlencode(params, safe=":,")
+    return f"https://{host}/admin/api/{API_VERSION}/{resource}.json?{query}"
 
 
 def next_link(link: str | None) -> str | None:
