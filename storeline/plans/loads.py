@@ -168,13 +168,13 @@ def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = N
     touched = accepted.select(TENANT).distinct()
     replaced = per_run.where(F.col("_has_full") == 1).select(TENANT).distinct()
     if state is not None:
-        # Incremental versions from runs already applied to a key are ignored,
-        # so re-applying a run changes nothing. A Full run replaces the
-        # tenant's table, which is idempotent by itself.
+        # Versions from runs at or before the run that last wrote a key are
+        # ignored, Full runs included: re-applying a run (a retried job, a
+        # replayed micro-batch holding several runs) changes nothing, and
+        # never reverts a later run. A reload from scratch uses a new store.
         done = state.select(*keys, F.col(RUN).alias("_done"))
         accepted = (accepted.join(done, keys, "left")
-                    .where(F.col("_full") | F.col("_done").isNull()
-                           | (F.col("run_id") > F.col("_done")))
+                    .where(F.col("_done").isNull() | (F.col("run_id") > F.col("_done")))
                     .drop("_done"))
 
     order = _version_order(spec, accepted, F.col("_full"))

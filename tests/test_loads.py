@@ -51,13 +51,11 @@ def test_replaying_a_run_changes_nothing(spark, small, scratch):
     store.load(spec, rows.where(F.col("run_id") == 2))
     after = sorted(spark_rows(store.read("orders"))[1], key=str)
     assert before == after
-    # A Full reload of run 1 after run 2 brings the tenants of run 1 back to run 1.
-    store.load(spec, rows.where(F.col("run_id") == 1), full_runs=[1])
-    reloaded = store.read("orders").select(*spec.columns)
-    run1 = ingest.orders_full_load(spark, small, store_root=scratch + "/full")
-    tenants = [r.users_stores_id for r in run1.select("users_stores_id").distinct().collect()]
-    a = sorted(spark_rows(reloaded.where(F.col("users_stores_id").isin(tenants)))[1], key=str)
-    assert a == sorted(spark_rows(run1)[1], key=str)
+    # Replaying the Full run 1 together with run 2 (as a replayed micro-batch
+    # would) changes nothing either, and does not revert run 2.
+    store.load(spec, rows.where(F.col("run_id") <= 2), full_runs=[1])
+    again = sorted(spark_rows(store.read("orders"))[1], key=str)
+    assert again == before
 
 
 def test_full_load_keeps_first_arrival_and_other_tenants(spark, scratch):
