@@ -233,3 +233,22 @@ def test_child_and_id_fetches_with_a_fake_transport(spark):
     bodies = [_json.loads(r.body)["inventory_items"] for r in pages.collect()]
     assert sorted(x["id"] for b in bodies for x in b) == list(range(1, 8))
     assert max(len(b) for b in bodies) <= 3
+
+
+def test_store_api_data_source_reads_recorded_pages(spark, small):
+    import json as _json
+    import os
+
+    api.register(spark)
+    reqs = ingest.fetch_requests(spark, small).select(
+        "users_stores_id", "host", "resource",
+        F.date_format("since", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("since"))
+    requests = [r.asDict() for r in reqs.collect()]
+    pages = (spark.read.format("store_api")
+             .option("requests", _json.dumps(requests))
+             .option("recordedPages", os.path.join(small, "customer_pages.parquet"))
+             .option("recordedRun", "1").load())
+    via_source = {(r.users_stores_id, r.page_no, r.status, r.body) for r in pages.collect()}
+    via_tasks = {(r.users_stores_id, r.page_no, r.status, r.body)
+                 for r in ingest.read_api(spark, small, recorded_run=1).collect()}
+    assert via_source == via_tasks and len(via_source) > 0
