@@ -71,3 +71,15 @@ def test_daily_revenue_in_pieces_with_late_versions(spark, small, scratch):
     sql = totals_sql.STREAM_DAILY_REVENUE_SQL.replace(
         "FROM order_feed", "FROM order_feed WHERE run_id <= 7")
     assert_same(got, small, sql)
+
+
+def test_order_stream_resumes_after_a_final_flush(spark, small, scratch):
+    landing = scratch + "/landing"
+    store_root = scratch + "/store"
+    _land(spark, small, "order_feed", landing + "/a", [([1], None), ([2], None)])
+    sync.order_sync(spark, landing, store_root, files_per_batch=1)
+    _land(spark, small, "order_feed", landing + "/b", [([3], None), ([4], None)])
+    store = sync.order_sync(spark, landing, store_root, files_per_batch=1)
+    got = store.read("orders").select(*ingest.ORDERS.columns)
+    want = ingest.orders_incremental_load(spark, small, last_run=4, store_root=scratch + "/r")
+    assert _rows(got) == _rows(want)
