@@ -28,12 +28,14 @@ def top_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], k:
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                rank_col: str = "rank", slices: int | None = None) -> DataFrame:
+                rank_col: str = "rank", slices: int | None = None,
+                kind: str = "int") -> DataFrame:
     """Number the rows of every group 1..n by ``order`` (ties broken by ``order`` only).
 
     ``order`` must make rows of a group distinct for the numbering to be
     deterministic. ``slices`` is the number of range partitions; by default
-    the session's shuffle partition count.
+    the session's shuffle partition count. ``kind`` is the type of the rank;
+    groups of over two billion rows need ``long``.
     """
     spark = df.sparkSession
     if slices is None:
@@ -56,5 +58,5 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     # One row per (slice, group) touched: bounded by slices + groups.
     joined = numbered.join(F.broadcast(offsets.drop("_n")), ["_slice", *group]
                            if group else ["_slice"], "inner")
-    return (joined.withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int"))
+    return (joined.withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast(kind))
                   .drop("_slice", "_local", "_offset"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import shutil
 import tempfile
 import uuid
 
@@ -16,11 +18,7 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.python.filterPushdown.enabled": "true",
-    # Tables are partitioned by tenant; list up to this many partition folders
-    # on the driver instead of starting a listing job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
@@ -35,54 +33,50 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the folder is set by the deployment and shared by all
-    executors. Only when it is unset (a local session, as in tests) is a fresh
-    local folder created and registered.
+    On a cluster the deployment sets the folder, and all executors share it; a
+    session on a cluster without it is refused. Only a local session, as in
+    tests, gets a fresh local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="storeline-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    make_folder(spark, path)
     return path
 
 
-_SHIPPED: set[int] = set()
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` in the file system that it belongs to."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(where)
+
+
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers (once per context).
+    """Make this package importable in executor Python workers (once per application).
 
     Jobs that run Python on executors (``mapInPandas``, data sources) need
-    it; the zip is built on the driver under the shared checkpoint folder and
-    distributed by Spark.
+    it. The archive is built on the driver, and Spark distributes it.
     """
-    import zipfile
-
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_folder(spark, "pyfiles").replace("file:", "", 1)
-    archive = os.path.join(target, "storeline.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="storeline-py-")), "storeline"),
+        "zip", os.path.dirname(package), os.path.basename(package))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
