@@ -10,11 +10,20 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.session import checkpoint_root, scratch_folder
+from storeline.session import checkpoint_root, scratch_folder, ship_package
 
 BROADCAST_ROWS = 2_000_000
 
 
+def prepare(spark: SparkSession) -> None:
+    """Settings for Python on executors: this package, and batches of at most 1,000 rows, as
+    a row holds a whole text."""
+    ship_package(spark)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(size)) <= 1000:
+        spark.conf.set(size, "1000")
+
+
 def cut(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)

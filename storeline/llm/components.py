@@ -9,8 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.common import cut
-from storeline.session import ship_package
+from storeline.llm.common import cut, prepare
 
 
 class UnionFind:
@@ -56,7 +55,7 @@ def components(links: DataFrame) -> DataFrame:
     order of the logarithm of the longest path. No node's links are gathered
     in one task.
     """
-    ship_package(links.sparkSession)
+    prepare(links.sparkSession)
     a, b = links.columns
     edges = cut(links.where(F.col(a) != F.col(b))
                 .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))

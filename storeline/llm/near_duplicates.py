@@ -11,14 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.common import cut, if_small, in_groups
+from storeline.llm.common import cut, if_small, in_groups, prepare
 from storeline.llm.components import components
 from storeline.llm.hashing import U64, distinct_shingles, mix, word_hashes
 from storeline.llm.superminhash import band_keys, signatures
-from storeline.session import ship_package
 
 SLOTS, BANDS, WIDTH = 163, 32, 5
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 1_000_000
 
 
 def _sets(texts: list[str | None], words: int) -> list[np.ndarray]:
@@ -129,7 +128,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     group then visit the other parts, so that no link between groups is missed.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                        F.xxhash64("text").alias("text_id"))
     signed = cut(docs.mapInArrow(partial(_sign, words=words), "doc_id long, text_id long, "

@@ -22,8 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeline.llm.common import cut
-from storeline.session import ship_package
+from storeline.llm.common import cut, prepare
 
 PLACES = "length long, first long, last long, sequence long, offset long"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -142,7 +141,7 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, size: int = 1024, e
     sequence, without gaps. Rows that repeat an id, or have none, are packed like others.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         tokenizer = spark.sparkContext.broadcast(file.read())

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from storeline.llm.common import cut
+from storeline.llm.common import cut, prepare
 from storeline.llm.hashing import SPACE, word_hashes
 from storeline.llm.near_duplicates import byte_ranges
-from storeline.session import ship_package
 
 PASSAGE = 1000  # bytes
 FEATURES = 256 + 5
@@ -145,7 +144,7 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = 6_000) -> Attenti
     are taken, with their whole texts. Labels that are null or have no document are passed over. Without both labels the model scores every text 0.5.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     known = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label")
     chosen = cut(known.orderBy(F.xxhash64("doc_id"), "label").limit(documents))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
@@ -165,7 +164,7 @@ def score(docs: DataFrame, model: Attention) -> DataFrame:
 
     Null and empty texts are one empty passage. A column of that name is replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.drop("score")
     schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
     return docs.mapInArrow(partial(_score, model=docs.sparkSession.sparkContext.broadcast(model)), schema)

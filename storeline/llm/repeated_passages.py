@@ -20,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.common import cut, if_small, kept_tables
+from storeline.llm.common import cut, if_small, kept_tables, prepare
 from storeline.llm.hashing import INVERSE, U64, mix, powers, prefix_sums, window_hashes
 from storeline.llm.near_duplicates import byte_ranges
-from storeline.session import ship_package
 
 GRAM = 0.64  # of the length
 PLACE = U64(1023)
@@ -125,7 +124,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     character may be cut at the end of a stretch). Rows may repeat or lack an id.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_id"))
     span = F.struct("start", F.expr("start + size").alias("end"))
     with kept_tables(spark) as keep:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.session import ship_package
+from storeline.llm.common import prepare
 
 KEPT_WORDS = 1_000_000
 
@@ -105,7 +105,7 @@ def token_counts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     row is shuffled.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
         model = spark.sparkContext.broadcast(file.read())

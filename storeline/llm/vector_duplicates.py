@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.common import cut
+from storeline.llm.common import cut, prepare
 from storeline.llm.components import components
-from storeline.session import ship_package
 
 AXES = 8
 LEAF = 128
@@ -141,7 +140,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, block_rows:
     skipped, not what is found: turning keeps distances, and leading coordinates never exceed them.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare(spark)
     reach = float(np.sqrt(2 - 2 * cosine))
     vector = F.col("embedding").cast("array<double>")
     square = F.aggregate(vector, F.lit(0.0), lambda total, v: total + v * v)
