@@ -86,7 +86,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, shingle:
               .join(passages.select("id", "window", "items"), "id")
               .groupBy(F.col("doc_id").alias("of"))
               .agg(F.collect_set(F.struct("start", "window", "items")).alias("starts")))
-    starts = if_small(cut(starts), 100_000)
+    starts = if_small(cut(starts), 10_000)
     return _judge(docs.join(starts, F.expr("doc_id <=> of"), "left")
                   .select("doc_id", words(F.col("text")).alias("words"), "starts"), percent)
 

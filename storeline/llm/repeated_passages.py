@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.llm.common import cut, if_small, kept_tables, prepare
@@ -85,26 +85,25 @@ def _starts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                 ["value", "text_id", "start"])
 
 
-def spans_of(ranges: list[dict] | None, length: int) -> list[tuple[int, int]]:
-    """The bytes that strings at the given starts cover, as separate (begin, end) in order."""
-    merged: list[tuple[int, int]] = []
-    for begin, end in sorted((r["start"], r["end"] - 1 + length) for r in ranges or ()):
-        if merged and begin <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(end, merged[-1][1])
-        else:
-            merged.append((begin, end))
-    return merged
+def _spans(starts: DataFrame, length: int) -> DataFrame:
+    """Per text, the bytes that strings from ``start`` up to before ``end`` cover, as separate stretches."""
+    starts = starts.groupBy("text_id", "start").agg((F.max("end") - 1 + length).alias("end"))
+    of = Window.partitionBy("text_id").orderBy("start")
+    before = F.max("end").over(of.rowsBetween(Window.unboundedPreceding, -1))
+    return (starts.withColumn("new", (F.coalesce(before, F.lit(-1)) < F.col("start")).cast("int"))
+            .withColumn("nth", F.sum("new").over(of))
+            .groupBy("text_id", "nth").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
 
-def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
-            data, left, at = (text or "").encode(), [], 0
-            spans = spans_of(ranges, length)
-            for begin, end in spans:
-                left.append(data[at:begin])
-                at = end
+        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+            data, left, at, spans = (text or "").encode(), [], 0, spans or []
+            for span in spans:
+                left.append(data[at:span["start"]])
+                at = span["end"]
             left = b"".join([*left, data[at:]])
             out.append((len(data), len(data) - len(left), len(spans), hashlib.sha256(left).hexdigest(), left))
         columns = list(zip(*out)) or [()] * 5
@@ -139,21 +138,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
             F.count("*").alias("n"), F.min(F.struct("text_id", F.col("doc_id").isNull().alias("no_id"),
                                                     "doc_id", "start", "size")).alias("one")))
         alike = mixed.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"])
-        whole = shared.where("not mixed").unionByName(alike).select("text_id", span.alias("range"))
+        whole = shared.where("not mixed").unionByName(alike).select(
+            "text_id", "start", F.expr("start + size").alias("end"))
 
         edges = cut(kinds.select("one.*").groupBy(F.col("text_id").alias("of"), F.col("doc_id").alias("id"))
                     .agg(F.collect_list(span).alias("spans")))
         starts = keep(docs.join(if_small(edges, 500_000), F.expr("text_id = of and doc_id <=> id"))
                       .select("text_id", "text", "spans").mapInArrow(
                           partial(_starts, length=length), "value long, text_id long, start int"))
-        place = F.xxhash64("text_id", "start")
-        twice = starts.groupBy("value").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
-        single = starts.join(twice.select("value"), "value").select(
-            "text_id", F.struct("start", F.expr("start + 1").alias("end")).alias("range"))
-
-        ranges = cut(whole.union(single).groupBy(F.col("text_id").alias("of")).agg(
-            F.collect_set("range").alias("ranges")))
-    return docs.join(if_small(ranges, 500_000), F.expr("text_id = of"), "left").select(
-        "doc_id", "text", "ranges").mapInArrow(
-            partial(_remove, length=length), "doc_id long, n_bytes long, n_removed long, n_spans long, "
+        twice = starts.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
+        single = starts.join(twice, "value").select("text_id", "start", F.expr("start + 1").alias("end"))
+        spans = cut(_spans(whole.union(single), length).withColumnRenamed("text_id", "of"))
+    return docs.join(if_small(spans, 500_000), F.expr("text_id = of"), "left").select(
+        "doc_id", "text", "spans").mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, "
             "kept_sha256 string, kept binary")
