@@ -130,8 +130,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         all_runs = keep(docs.where(F.octet_length("text") >= length).mapInArrow(
             partial(_runs, length=length),
             "doc_id long, text_id long, start int, size int, gram long, around long"))
-        grams = all_runs.groupBy("gram").agg(
-            F.count("*").alias("n"), (F.min("around") < F.max("around")).alias("mixed")).where("n > 1")
+        # Both sides of a join are plain tables where a key may be frequent: Spark can then split it.
+        grams = keep(all_runs.groupBy("gram").agg(
+            F.count("*").alias("n"), (F.min("around") < F.max("around")).alias("mixed")).where("n > 1"))
         shared = keep(all_runs.join(grams.drop("n"), "gram"))
         mixed = shared.where("mixed")
         kinds = keep(mixed.groupBy("gram", "around").agg(
@@ -146,7 +147,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         starts = keep(docs.join(if_small(edges, 500_000), F.expr("text_id = of and doc_id <=> id"))
                       .select("text_id", "text", "spans").mapInArrow(
                           partial(_starts, length=length), "value long, text_id long, start int"))
-        twice = starts.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
+        twice = keep(starts.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value"))
         single = starts.join(twice, "value").select("text_id", "start", F.expr("start + 1").alias("end"))
         spans = cut(_spans(whole.union(single), length).withColumnRenamed("text_id", "of"))
     return docs.join(if_small(spans, 500_000), F.expr("text_id = of"), "left").select(
