@@ -163,7 +163,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     joined = (signed.select("doc_id", "n_shingles", "node")
               .join(groups, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
-    lowest = joined.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    lowest = cut(joined.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id")))
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return joined.join(lowest, "root", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("doc_id")).alias("kept"))
