@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm import decontamination, line_spread, near_duplicates, packing, quality
+from storeline.llm.common import cut
 from storeline.session import scratch_folder
 from storeline.sources.tables import read_table
 
@@ -38,8 +39,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark passages."""
-    found = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated").select(
-        F.col("doc_id").alias("of")).distinct()
+    # Computed once: a filter on top would split every text again for each use of its words.
+    judged = cut(decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark")).select(
+        F.col("doc_id").alias("of"), "contaminated"))
+    found = judged.where("contaminated").select("of").distinct()
     return docs.join(found, F.expr("doc_id <=> of"), "left_anti")
 
 

@@ -27,7 +27,7 @@ from storeline.llm.common import cut, prepare
 PLACES = "length long, first long, last long, sequence long, offset long"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACES = re.compile(r" (?=\s|$)")
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 200_000
 
 
 def byte_encoding(tokenizer: str) -> tiktoken.Encoding:

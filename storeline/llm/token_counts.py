@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storeline.llm.common import prepare
 
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 200_000
 
 
 def scores(model: bytes) -> dict[str, float]:
