@@ -337,6 +337,8 @@ def read_api(spark: SparkSession, folder: str, resource: str = "customers",
     else:
         path = table_path(folder, "customer_pages")
         run = recorded_run
+        fetched = spark.read.parquet(path).where(F.col("run_id") == run)
+        reqs = reqs.join(fetched.select(TENANT).distinct(), TENANT, "left_semi")
 
         def factory():
             return api.RecordedTransport(path, run)

@@ -169,10 +169,9 @@ def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = N
     replaced = per_run.where(F.col("_has_full") == 1).select(TENANT).distinct()
     if state is not None:
         # Versions from runs at or before the run that last wrote a key are
-        # ignored, Full runs included: re-applying a run (a retried job, a
-        # replayed micro-batch holding several runs) changes nothing, and
-        # never reverts a later run. A reload from scratch uses a new store.
-        done = state.select(*keys, F.col(RUN).alias("_done"))
+        # ignored: a retried job or a replayed micro-batch changes nothing. A
+        # tenant that a Full run replaces starts from nothing instead.
+        done = state.join(replaced, TENANT, "left_anti").select(*keys, F.col(RUN).alias("_done"))
         accepted = (accepted.join(done, keys, "left")
                     .where(F.col("_done").isNull() | (F.col("run_id") > F.col("_done")))
                     .drop("_done"))
@@ -334,5 +333,6 @@ def _merge_marks(mine: DataFrame, new: DataFrame, table: str) -> DataFrame:
     touched = F.col("_lt").isNotNull()
     return j.select(TENANT, F.lit(table).alias("table_name"),
                     F.when(touched, F.col("_lt")).otherwise(F.col("load_type")).alias("load_type"),
-                    F.when(touched, F.coalesce(F.col("max_updated_at"), F.col("last_watermark")))
+                    F.when(F.col("_lt") == "Full", F.coalesce("max_updated_at", "last_watermark"))
+                     .when(touched, F.greatest("max_updated_at", "last_watermark"))
                      .otherwise(F.col("last_watermark")).alias("last_watermark"))

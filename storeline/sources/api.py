@@ -20,6 +20,7 @@ and never enter rows, options or logs.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import os
 import re
@@ -134,23 +135,41 @@ def _page_key(url: str) -> tuple[str, str, str]:
     return parts.hostname or "", parts.path, info
 
 
-def walk(transport, tenant: int, resource: str, url: str, max_pages: int = 100_000
-         ) -> Iterator[tuple]:
-    """Yield every page of one request, retrying throttled pages, following next links."""
-    page_no = 0
-    retries = 0
-    while url and page_no < max_pages:
+RETRIES = 10
+
+
+def _whole(body: str, resource: str) -> bool:
+    """Whether the body is complete and has the records asked for."""
+    try:
+        return resource in json.loads(body)
+    except (TypeError, ValueError):
+        return False
+
+
+def walk(transport, tenant: int, resource: str, url: str) -> Iterator[tuple]:
+    """Yield every page of one request, following next links to the last page.
+
+    Throttled pages, and bodies that were cut off or lack the resource, are asked
+    for again, up to ten times in a row. Any other answer, and a link back to a page already read, raises: an
+    incomplete chain never looks like a complete one.
+    """
+    page_no, retries, seen = 0, 0, set()
+    while url:
         status, link, body = transport.get(url, tenant)
         page_no += 1
         yield (tenant, resource, url, page_no, status, link, body,
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        if status == 429 and retries < 10:
+        if status == 429 or status == 200 and not _whole(body, resource):
             retries += 1
+            if retries > RETRIES:
+                raise OSError(f"no whole answer after {RETRIES} retries: {url}")
             continue
         if status != 200:
-            break
-        retries = 0
-        url = next_link(link)
+            raise OSError(f"status {status}: {url}")
+        seen.add(url)
+        retries, url = 0, next_link(link)
+        if url in seen:
+            raise OSError(f"next links repeat a page: {url}")
 
 
 def fetch_pages(requests: DataFrame, transport_factory, tasks: int | None = None) -> DataFrame:
@@ -161,13 +180,13 @@ def fetch_pages(requests: DataFrame, transport_factory, tasks: int | None = None
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         for pdf in batches:
-            rows = []
             for r in pdf.itertuples(index=False):
                 since = None if pd.isna(r.since) else str(r.since)
                 url = first_url(r.host, r.resource, since)
-                rows.extend(walk(transport, int(getattr(r, TENANT)), r.resource, url))
-            yield pd.DataFrame(rows, columns=[TENANT, "resource", "url", "page_no", "status",
-                                              "link", "body", "fetched_at"])
+                pages = walk(transport, int(getattr(r, TENANT)), r.resource, url)
+                while rows := list(itertools.islice(pages, 20)):
+                    yield pd.DataFrame(rows, columns=[TENANT, "resource", "url", "page_no", "status",
+                                                      "link", "body", "fetched_at"])
 
     from storeline.session import ship_package
     ship_package(requests.sparkSession)

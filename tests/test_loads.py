@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from storeline import TENANT
 from storeline.plans import ingest
 from storeline.plans.loads import SPECS, TableStore
 from tests.compare import spark_rows
@@ -136,3 +137,17 @@ def test_failed_data_write_leaves_bookmarks_unchanged(spark, small, scratch):
         store.load(spec, broken)
     assert sorted(spark_rows(store.bookmarks())[1], key=str) == before_marks
     assert sorted(spark_rows(store.read("orders"))[1], key=str) == before_table
+
+
+def test_a_full_reload_replaces_its_tenants(spark, small, scratch):
+    spec = SPECS["orders"]
+    store = TableStore(spark, scratch + "/a")
+    rows = ingest.feed_rows(spark, small, spec)
+    store.load(spec, rows.where("run_id <= 5"), full_runs=[1])
+    reload = rows.where("run_id = 3").persist()
+    others = store.read("orders").join(reload.select(TENANT), TENANT, "left_anti")
+    fresh = TableStore(spark, scratch + "/b")
+    fresh.load(spec, reload, full_runs=[3])
+    want = sorted(spark_rows(others.unionByName(fresh.read("orders")).select(*spec.columns))[1], key=str)
+    store.load(spec, reload, full_runs=[3])
+    assert sorted(spark_rows(store.read("orders").select(*spec.columns))[1], key=str) == want

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from storeline.operators import bookmarks, sinks
@@ -125,7 +126,18 @@ def test_recorded_fetch_returns_the_recorded_pages(spark, small):
                 .where("run_id = 1 and status = 200"))
     got = {(r.users_stores_id, r.body) for r in fetched.collect()}
     want = {(r.users_stores_id, r.body) for r in recorded.collect()}
-    assert got and got <= want
+    assert got and got == want
+
+
+@pytest.mark.parametrize("answers", [[(500, None, "{}")], [(200, None, '{"orders": [')] * 12,
+                                     [(200, '<u>; rel="next"', '{"orders": []}')] * 2])
+def test_an_incomplete_chain_raises(answers):
+    class Api:
+        def get(self, url, tenant=None):
+            return answers.pop(0)
+
+    with pytest.raises(OSError):
+        list(api.walk(Api(), 1, "orders", "u"))
 
 
 def test_next_link_helper():
@@ -240,7 +252,9 @@ def test_store_api_data_source_reads_recorded_pages(spark, small):
     import os
 
     api.register(spark)
-    reqs = ingest.fetch_requests(spark, small).select(
+    recorded = customer_reports.customer_pages(spark, small).where("run_id = 1")
+    reqs = ingest.fetch_requests(spark, small).join(
+        recorded.select("users_stores_id").distinct(), "users_stores_id", "left_semi").select(
         "users_stores_id", "host", "resource",
         F.date_format("since", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("since"))
     requests = [r.asDict() for r in reqs.collect()]
