@@ -59,9 +59,11 @@ class _Members:
     def __init__(self, rows: pd.DataFrame, words: int, percent: int):
         self.rows = rows = rows.drop_duplicates("node").reset_index(drop=True)
         self.nodes = rows["node"].to_numpy()
-        self.sets = _sets(rows["text"].tolist(), words)
+        texts = rows["text"].tolist()
+        parts = [_sets(texts[a:b], words) for a, b in byte_ranges(texts)]
+        self.sets = [s for part in parts for s in part]
         self.sizes = np.array([len(s) for s in self.sets])
-        self.signs = signatures(self.sets, SLOTS)
+        self.signs = np.concatenate([signatures(part, SLOTS) for part in parts])
         self.group = np.arange(len(rows))
         self.percent = percent
         # Six standard deviations below the threshold: no similar pair is passed over.
