@@ -127,7 +127,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     million cases) form a block. Every block is dealt to parts of about
     ``part_rows`` documents; each part links its documents by exact comparison
     of full sets. In blocks of several parts, those outside the block's largest
-    group then visit the other parts, so that no link between groups is missed.
+    group then visit the other parts, about ``part_rows`` of them at a time, so
+    that no link between groups is missed and no task holds a whole block.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -150,17 +151,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     texts = docs.join(if_small(placed), F.expr("doc_id <=> id and text_id = of")).select(
         "node", "block", "parts", "part", "text")
 
-    def grouped(df: DataFrame, work) -> DataFrame:
-        df = df.withColumn("cell", F.xxhash64("block", "part"))
+    def grouped(df: DataFrame, work, *cell: str) -> DataFrame:
+        df = df.withColumn("cell", F.xxhash64(*cell))
         run = in_groups(partial(work, words=words, percent=percent), "cell")
         return df.repartition("cell").sortWithinPartitions("cell").mapInPandas(run, "a long, b long")
 
-    inner = cut(grouped(texts, _link_within))
+    inner = cut(grouped(texts, _link_within, "block", "part"))
     wide = placed.where("parts > 1")
     if wide.isEmpty():
         links = inner
     else:
-        links = inner.union(grouped(_visits(texts, wide, inner), _link_across))
+        links = inner.union(grouped(_visits(texts, wide, inner, part_rows), _link_across, "block", "part", "slice"))
     groups = components(links)
     joined = (signed.select("doc_id", "n_shingles", "node")
               .join(groups, "node", "left")
@@ -171,17 +172,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
         "doc_id", "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def _visits(texts: DataFrame, wide: DataFrame, links: DataFrame) -> DataFrame:
+def _visits(texts: DataFrame, wide: DataFrame, links: DataFrame, part_rows: int) -> DataFrame:
     """Documents of blocks of several parts, at home and as visitors of the other parts.
 
     Visitors are those outside the largest group that the first pass found in their block.
+    They come in slices of about ``part_rows``, each of which meets the part's own documents
+    by itself. Blocks that are one group have no visitors and are left out.
     """
     found = wide.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = found.groupBy("block", "root").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("block").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
-    found = cut(found.join(largest, "block").select("node", "root", (F.col("root") != F.col("largest")).alias("loose")))
+    largest = sizes.groupBy("block").agg(
+        F.max_by("root", F.struct("n", "root")).alias("largest"),
+        F.ceil((F.sum("n") - F.max("n")) / part_rows).alias("slices")).where("slices > 0")
+    found = cut(found.join(largest, "block").select(
+        "node", "root", (F.col("root") != F.col("largest")).alias("loose"), "slices"))
     rows = texts.where("parts > 1").join(if_small(found), "node")
-    home = rows.withColumn("visits", F.lit(False))
-    away = (rows.where("loose").withColumn("to", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .where("to != part").withColumn("part", F.col("to")).drop("to").withColumn("visits", F.lit(True)))
+    home = rows.withColumn("visits", F.lit(False)).withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    away = (rows.where("loose").withColumn("visits", F.lit(True))
+            .withColumn("slice", F.pmod(F.xxhash64("node", F.lit("slice")), "slices"))
+            .withColumn("to", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .where("to != part").withColumn("part", F.col("to")).drop("to"))
     return home.unionByName(away)
