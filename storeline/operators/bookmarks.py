@@ -103,7 +103,7 @@ def freshness(tenants: DataFrame, bookmarks: DataFrame, now,
                   [TENANT, "table_name"], "left")
     mark = F.when(F.col("last_watermark") != F.lit(NEVER[0]), F.col("last_watermark"))
     now_ts = F.lit(now).cast("timestamp")
-    secs = F.unix_micros(now_ts) / 1_000_000 - F.unix_micros(mark) / 1_000_000
+    secs = (F.unix_micros(now_ts) - F.unix_micros(mark)) / 1_000_000
     return j.select(
         TENANT, "shop_name", "table_name",
         F.when(mark.isNull(), F.lit("N/A"))

@@ -106,6 +106,14 @@ def clean_ids(records: DataFrame, rec: str = "rec") -> DataFrame:
                    .select("page_id", "position", TENANT, "id"))
 
 
+def rejected_ids(records: DataFrame, rec: str = "rec") -> DataFrame:
+    """Records whose id is given but is no number, with its raw text."""
+    _, reason, raw = record_id(rec)
+    return records.where(reason == "not_numeric").select(
+        "page_id", "position", TENANT, "run_id", F.lit("id").alias("field"),
+        reason.alias("reason"), raw.alias("value"))
+
+
 def _typed(name: str, kind: str) -> tuple[Column, Column]:
     """(value, failed) for one field, from the text column ``_t.<name>``."""
     text = F.col(f"_t.{name}")
@@ -207,8 +215,9 @@ def newest_customers(parsed: DataFrame) -> DataFrame:
 def recent_customers(current: DataFrame) -> DataFrame:
     """Customers of each tenant by last update, newest first, NULL update first."""
     order = [F.col("updated_at").desc_nulls_first(), F.col("customer_id").asc()]
-    return rank_within(current, [TENANT], order).select(
-        TENANT, "rank", "customer_id", "updated_at", "first_name", "last_name", "email")
+    shown = ("customer_id", "updated_at", "first_name", "last_name", "email")
+    return rank_within(current.select(TENANT, *shown), [TENANT], order).select(
+        TENANT, "rank", *shown)
 
 
 ADDRESS_SCHEMA = "array<struct<city:string,country_code:string,zip:string,default:boolean>>"

@@ -153,10 +153,11 @@ def customer_ltv(window_orders: DataFrame) -> DataFrame:
 def store_sales_ranking(kpis: DataFrame) -> DataFrame:
     """Rank tenants by sales with their share of all tenants' sales.
 
-    The grand total is a scalar subquery, not a join or a single-partition window.
+    The grand total is a scalar subquery over the ranked rows, which are already
+    computed, not a join or a single-partition window.
     """
-    total = kpis.select(F.sum("total_sales").cast("double")).scalar()
     ranked = rank_within(kpis, [], [F.col("total_sales").desc(), F.col(TENANT).asc()])
+    total = ranked.select(F.sum("total_sales").cast("double")).scalar()
     share = F.when(total == 0, F.lit(0.0)).otherwise(F.col("total_sales").cast("double") / total)
     return ranked.select("rank", TENANT, "total_sales", "total_orders",
                          F.coalesce(share, F.lit(0.0)).alias("share"))

@@ -56,7 +56,7 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
         Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     # One row per (slice, group) touched: bounded by slices + groups.
-    joined = numbered.join(F.broadcast(offsets.drop("_n")), ["_slice", *group]
+    joined = numbered.join(offsets.drop("_n"), ["_slice", *group]
                            if group else ["_slice"], "inner")
     return (joined.withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast(kind))
                   .drop("_slice", "_local", "_offset"))

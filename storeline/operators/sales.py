@@ -34,14 +34,17 @@ def window_orders(orders: DataFrame, from_date, to_date, zone: str = "UTC",
     return orders.where(cond)
 
 
-def explode_line_items(orders: DataFrame) -> DataFrame:
-    """One row per line item, with its 0-based position; empty arrays give no rows."""
-    lines = orders.select(TENANT, F.col("id").alias("order_id"),
+def explode_line_items(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per line item, with its 0-based position; empty arrays give no rows.
+
+    ``keep`` names order columns to carry along.
+    """
+    lines = orders.select(TENANT, F.col("id").alias("order_id"), *keep,
                           F.posexplode("line_items").alias("line_index", "line"))
     return lines.select(
         TENANT, "order_id", F.col("line_index").cast("int").alias("line_index"),
         F.col("line.id").alias("line_id"), F.col("line.product_id").alias("product_id"),
-        F.col("line.quantity").alias("quantity"), F.col("line.price").alias("price"))
+        F.col("line.quantity").alias("quantity"), F.col("line.price").alias("price"), *keep)
 
 
 def with_line_revenue(lines: DataFrame) -> DataFrame:
@@ -96,19 +99,30 @@ def revenue_share(top: DataFrame) -> DataFrame:
     return by_title.select(TENANT, "products", "revenue", share.alias("share"))
 
 
-def best_worst_line(lines: DataFrame) -> DataFrame:
-    """Per tenant, the line with the highest and the lowest revenue.
+def line_range(lines: DataFrame, *keys: str) -> DataFrame:
+    """The highest and the lowest line revenue per ``keys``."""
+    return (lines.where(F.col("revenue").isNotNull()).groupBy(*keys)
+                 .agg(F.max("revenue").alias("high"), F.min("revenue").alias("low")))
 
-    Ties go to the lowest product id, NULL ids last. A hash aggregate with
-    map-side partial results, so a large store is reduced in every task first.
-    """
-    rev = lines.where(F.col("revenue").isNotNull())
+
+def extremes(ranges: DataFrame, *keys: str) -> DataFrame:
+    """The structs ``best`` and ``worst`` per ``keys``: revenue at ``k.revenue``, product at ``p``."""
     pid = F.col("product_id")
-    best_key = F.struct(F.col("revenue"), pid.isNotNull(), F.bitwise_not(pid))
-    worst_key = F.struct(F.col("revenue"), pid.isNull(), pid)
-    agg = rev.groupBy(TENANT).agg(
+    best_key = F.struct(F.col("high").alias("revenue"), pid.isNotNull(), F.bitwise_not(pid))
+    worst_key = F.struct(F.col("low").alias("revenue"), pid.isNull(), pid)
+    return ranges.groupBy(*keys).agg(
         F.max(F.struct(best_key.alias("k"), pid.alias("p"))).alias("best"),
         F.min(F.struct(worst_key.alias("k"), pid.alias("p"))).alias("worst"))
+
+
+def best_worst_line(lines: DataFrame) -> DataFrame:
+    """Per tenant, the line with the highest and the lowest revenue.
+
+    Ties go to the lowest product id, NULL ids last. Lines are first reduced to
+    each product's extremes by a hash aggregate; only those few rows are compared
+    together with their product.
+    """
+    agg = extremes(line_range(lines, TENANT, "product_id"), TENANT)
     return agg.select(
         TENANT,
         F.col("best.p").alias("best_product_id"),

@@ -9,7 +9,6 @@ a task lost mid-write is simply retried.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +42,34 @@ def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> Da
     return df
 
 
+def finished(spark: SparkSession, path: str, prefix: str, mark: str = "_SUCCESS") -> list[int]:
+    """The numbers ``n`` of the folders ``<path>/<prefix><n>`` that hold ``mark``, ascending.
+
+    Spark writes the default mark when a table is complete.
+    """
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = fs_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(fs_path(path)):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(fs_path(path))]
+    return sorted(int(name[len(prefix):]) for name in names if name.startswith(prefix)
+                  and fs.exists(fs_path(f"{path}/{name}/{mark}")))
+
+
+def write_quarantine(rejects: DataFrame, path: str) -> None:
+    """Store rejected rows by run; writing the rejects of a run again replaces them."""
+    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id").parquet(path))
+
+
+def read_quarantine(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The stored rejects, with the columns and types of ``like``; empty if there are none."""
+    if not table_exists(spark, path):
+        return like.limit(0)
+    stored = spark.read.parquet(path)
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in like.schema])
+
+
 def write_tenants(df: DataFrame, path: str, partition: str = TENANT) -> None:
     """Replace the tenant partitions present in ``df``; leave the others alone.
 
@@ -115,12 +142,3 @@ def write_json_lines(lines: DataFrame, path: str, partition: str = TENANT) -> No
     """One text file set per tenant, one JSON record per line."""
     (lines.select(partition, "line").hint("rebalance", partition).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy(partition).text(path))
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_folder(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

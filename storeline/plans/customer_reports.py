@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline import TENANT
-from storeline.operators import customers, versions
+from storeline.operators import customers, sinks, versions
 from storeline.operators.sales import MONEY_SUM
-from storeline.session import configure
+from storeline.session import configure, scratch_folder
 from storeline.sources import pages as page_ops
 from storeline.sources.tables import Warehouse, spread
 
@@ -16,34 +16,58 @@ PAGE_COLUMNS = ("page_id", TENANT, "resource", "url", "page_no", "status", "link
                 "run_id", "fetched_at")
 
 
-def customer_pages(spark: SparkSession, folder: str) -> DataFrame:
+def customer_pages(spark: SparkSession, folder: str, first_run: int | None = None,
+                   last_run: int | None = None) -> DataFrame:
+    """The recorded pages, of the given runs only if runs are given."""
     configure(spark)
-    return spread(Warehouse(spark, folder).table("customer_pages", PAGE_COLUMNS))
+    pages = Warehouse(spark, folder).table("customer_pages", PAGE_COLUMNS)
+    if first_run is not None:
+        pages = pages.where(F.col("run_id") >= first_run)
+    if last_run is not None:
+        pages = pages.where(F.col("run_id") <= last_run)
+    return spread(pages)
 
 
-def records(spark: SparkSession, folder: str, keep=("fetched_at",)) -> DataFrame:
+def records(spark: SparkSession, folder: str, keep=("fetched_at",), first_run: int | None = None,
+            last_run: int | None = None) -> DataFrame:
     """Every record of every good customer page, as variants."""
-    return page_ops.page_elements(customer_pages(spark, folder), keep)
+    return page_ops.page_elements(customer_pages(spark, folder, first_run, last_run), keep)
 
 
 def unwrap_pages(spark: SparkSession, folder: str) -> DataFrame:
     return page_ops.unwrap_pages(customer_pages(spark, folder))
 
 
-def clean_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.clean_ids(records(spark, folder, ()))
+def clean_ids(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Records with a usable id; those with a text that is no number go to ``quarantine``."""
+    found = records(spark, folder, ())
+    sinks.write_quarantine(customers.rejected_ids(found),
+                           quarantine or scratch_folder(spark, "rejected-ids"))
+    return customers.clean_ids(found)
 
 
-def parse_customers(spark: SparkSession, folder: str) -> DataFrame:
+def parse_customers(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Records that load, typed; the others go to the table ``quarantine``."""
+    customer_record_quarantine(spark, folder, quarantine)
     return customers.parse_customers(records(spark, folder, ()))
 
 
-def customer_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.quarantine(records(spark, folder, ()))
+def customer_record_quarantine(spark: SparkSession, folder: str,
+                               quarantine: str | None = None) -> DataFrame:
+    """Write the records that cannot be loaded to ``quarantine`` and return that table."""
+    rejects = customers.quarantine(records(spark, folder, ()))
+    path = quarantine or scratch_folder(spark, "rejected-records")
+    sinks.write_quarantine(rejects, path)
+    return sinks.read_quarantine(spark, path, rejects)
 
 
-def page_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return page_ops.page_quality(customer_pages(spark, folder))
+def page_quality_report(spark: SparkSession, folder: str,
+                        quarantine: str | None = None) -> DataFrame:
+    """Page counts by kind; pages that are not good go to ``quarantine`` with their reason."""
+    pages = customer_pages(spark, folder)
+    sinks.write_quarantine(page_ops.rejected_pages(pages),
+                           quarantine or scratch_folder(spark, "rejected-pages"))
+    return page_ops.page_quality(pages)
 
 
 def newest_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,8 +54,7 @@ def snapshot(orders: DataFrame, products: DataFrame, refunds: DataFrame, tenants
         F.col("created_at") >= cutoff, F.col("total_price"))), F.lit(0)).cast(MONEY_SUM)
         .alias("revenue_7d"))
 
-    lines = sales.line_revenue(o.select(TENANT, "id", "line_items", "_day")).join(
-        o.select(TENANT, F.col("id").alias("order_id"), "_day"), [TENANT, "order_id"])
+    lines = sales.with_line_revenue(sales.explode_line_items(o, ("_day",)))
     per_day = (lines.where(F.col("product_id").isNotNull())
                .groupBy(TENANT, "product_id", "_day")
                .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")))
@@ -77,12 +76,7 @@ def snapshot(orders: DataFrame, products: DataFrame, refunds: DataFrame, tenants
         .groupBy(*key).agg(F.collect_list(F.struct("products", "revenue", "share"))
                            .alias("revenue_share")))
 
-    pid = F.col("product_id")
-    line_day = (lines.where(F.col("revenue").isNotNull()).groupBy(TENANT, "_day").agg(
-        F.max(F.struct(F.struct("revenue", pid.isNotNull(), F.bitwise_not(pid)).alias("k"),
-                       pid.alias("p"))).alias("best"),
-        F.min(F.struct(F.struct("revenue", pid.isNull(), pid).alias("k"), pid.alias("p")))
-         .alias("worst")))
+    line_day = sales.extremes(sales.line_range(lines, TENANT, "product_id", "_day"), TENANT, "_day")
     best_worst = _tag(line_day, "_day", as_of).groupBy(*key).agg(
         F.max("best").alias("best"), F.min("worst").alias("worst")).select(
         *key, F.struct(F.col("best.p").alias("product_id"),

@@ -8,6 +8,7 @@ returns the written table read back, without internal columns.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from storeline.operators import bookmarks as bm
 from storeline.operators import customers as cust
 from storeline.operators import sinks, versions
 from storeline.plans import customer_reports
-from storeline.plans.loads import CUSTOMERS, ORDERS, SPECS, EntitySpec, TableStore, apply_runs
+from storeline.plans.loads import (CUSTOMERS, ORDERS, SPECS, EntitySpec, RunResult, TableStore,
+                                   apply_runs)
 from storeline.session import configure, scratch_folder
 from storeline.sources.tables import Warehouse
 
@@ -44,14 +46,15 @@ def feed_rows(spark: SparkSession, folder: str, spec: EntitySpec) -> DataFrame:
 _PERSISTED: list[DataFrame] = []
 
 
-def typed_customer_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer record of every good page, typed, with its page's fetched_at.
+def typed_customer_records(spark: SparkSession, folder: str, first_run: int | None = None,
+                           last_run: int | None = None) -> DataFrame:
+    """Every customer record of the good pages of some runs (default all), typed, with its page's fetched_at.
 
     Parsed once and persisted for the several branches of a load that read
     it; a lost block is recomputed from the pages. Call
     ``release_customer_rows`` after use.
     """
-    recs = customer_reports.records(spark, folder, ("fetched_at",))
+    recs = customer_reports.records(spark, folder, ("fetched_at",), first_run, last_run)
     typed = cust.parse_records(recs).drop("rec").persist()
     _PERSISTED.append(typed)
     return typed
@@ -86,7 +89,8 @@ def load_entity(spark: SparkSession, folder: str, table: str, first_run: int = 1
     spec = SPECS[table]
     store = _store(spark, store_root, table)
     if spec is CUSTOMERS:
-        rows, failed, times = customer_rows(spark, folder)
+        typed = typed_customer_records(spark, folder, first_run, last_run)
+        rows, failed, times = customer_rows(spark, folder, typed)
         kw = {"failed_batches": failed, "load_times": times}
     else:
         rows, kw = feed_rows(spark, folder, spec), {}
@@ -95,6 +99,8 @@ def load_entity(spark: SparkSession, folder: str, table: str, first_run: int = 1
         cond = cond & (F.col("run_id") <= last_run)
     full = [first_run] if (full_first and spec.uses_bookmark) else []
     try:
+        if spec is CUSTOMERS:
+            sinks.write_quarantine(cust.rejected(typed), store.root + "/_quarantine/customer_records")
         store.load(spec, rows.where(cond), full_runs=full, **kw)
     finally:
         if spec is CUSTOMERS:
@@ -173,13 +179,18 @@ def seed_bookmarks(spark: SparkSession, folder: str, store_root=None) -> DataFra
 
 def advance_bookmarks(spark: SparkSession, folder: str, run: int = 2,
                       mode: str = "Incremental", store_root=None) -> DataFrame:
-    """The bookmark table after recording run ``run``'s order batch."""
+    """Load run ``run``'s orders, then record the batch; returns the bookmark table.
+
+    A failed load raises before any bookmark has moved.
+    """
     configure(spark)
-    batch = (Warehouse(spark, folder).table("order_feed", [TENANT, "run_id", "updated_at"])
-             .where(F.col("run_id") == run)
-             .groupBy(TENANT).agg(F.max("updated_at").alias("max_updated_at")))
-    return _write_back(spark, store_root, "bookmarks",
-                       bm.advance(_bookmark_table(spark, folder), batch, "orders", mode))
+    store = TableStore(spark, store_root or scratch_folder(spark, "bookmarks"),
+                       initial_bookmarks=_bookmark_table(spark, folder))
+    rows = feed_rows(spark, folder, ORDERS).where(F.col("run_id") == run)
+    store.load(ORDERS, rows, commit=False, full_runs=[run] if mode == "Full" else [])
+    batch = rows.groupBy(TENANT).agg(F.max("updated_at").alias("max_updated_at"))
+    store.write_bookmarks(bm.advance(store.bookmarks(), batch, "orders", mode))
+    return store.bookmarks()
 
 
 def reset_bookmarks(spark: SparkSession, folder: str, tables: Iterable[str] = ("orders",),
@@ -207,6 +218,9 @@ def export_json_records(spark: SparkSession, folder: str, out_path: str | None =
     return lines
 
 
+LOG = logging.getLogger(__name__)
+# Tables fetched as children of another one's records.
+PARENT_OF = {"variants": "products", "inventory_items": "products", "refunds": "orders"}
 DEFAULT_MODES = {t: "Incremental" for t in bm.SYNCED_TABLES}
 
 
@@ -220,7 +234,9 @@ def sync_stores(spark: SparkSession, folder: str, run: int = 2,
     tenants in its batch; the bookmarks of all tables that were written are
     then advanced in one commit. Customer records that fail a cast are
     quarantined, and a tenant whose customer batch holds one reports
-    ``error`` for customers while its other tables load.
+    ``error`` for customers while its other tables load. A table whose load
+    fails as a whole reports ``error`` for every tenant, and the tables fetched
+    as its children ``skipped``; their bookmarks stay, and the others go on.
     """
     modes = {**DEFAULT_MODES, **(modes or {})}
     configure(spark)
@@ -228,46 +244,50 @@ def sync_stores(spark: SparkSession, folder: str, run: int = 2,
                        initial_bookmarks=_bookmark_table(spark, folder))
     tenants = Warehouse(spark, folder).table("user_shops", [TENANT])
 
-    rows_of, failed_of, kw_of = {}, {}, {}
-    typed = typed_customer_records(spark, folder)
-    loadable, failed, times = customer_rows(spark, folder, typed)
-    rows_of["customers"] = loadable.where(F.col("run_id") == run)
-    failed_of["customers"] = failed.where(F.col("run_id") == run)
-    kw_of["customers"] = {"failed_batches": failed_of["customers"], "load_times": times}
-    for table in ("orders", "products", "variants", "inventory_items", "refunds"):
-        rows_of[table] = feed_rows(spark, folder, SPECS[table]).where(F.col("run_id") == run)
-    cust.rejected(typed.where(F.col("run_id") == run)).write.mode("append").parquet(
-        store.root + "/_quarantine/customers")
-
-    results, reports = {}, []
+    def load(table: str) -> tuple[RunResult, DataFrame | None]:
+        spec, failed, kw = SPECS[table], None, {}
+        if spec is CUSTOMERS:
+            typed = typed_customer_records(spark, folder, run, run)
+            sinks.write_quarantine(cust.rejected(typed), store.root + "/_quarantine/customer_records")
+            rows, failed, times = customer_rows(spark, folder, typed)
+            kw = {"failed_batches": failed, "load_times": times}
+        else:
+            rows = feed_rows(spark, folder, spec).where(F.col("run_id") == run)
+        full = modes[table] == "Full" and spec.uses_bookmark
+        return store.load(spec, rows.where(F.col(spec.key).isNotNull()), commit=False,
+                          full_runs=[run] if full else [], **kw), failed
+
+    results, reports, broken = {}, [], set()
     try:
         for table in ("orders", "customers", "products", "variants", "inventory_items",
                       "refunds"):
-            spec = SPECS[table]
-            full = modes[table] == "Full" and spec.uses_bookmark
-            batch = rows_of[table].where(F.col(spec.key).isNotNull())
-            result = store.load(spec, batch, commit=False, full_runs=[run] if full else [],
-                                **kw_of.get(table, {}))
-            results[table] = result
-            counted = (result.tagged.where(F.col("_accepted")).groupBy(TENANT)
-                       .agg(F.count(F.lit(1)).alias("rows")))
-            rep = tenants.join(counted, TENANT, "left")
-            status = F.lit("ok")
-            if table in failed_of:
-                rep = rep.join(failed_of[table].select(TENANT).distinct()
-                               .withColumn("_err", F.lit(True)), TENANT, "left")
-                status = F.when(F.col("_err"), F.lit("error")).otherwise(F.lit("ok"))
+            rep, status = tenants.withColumn("rows", F.lit(0)), F.lit("ok")
+            if PARENT_OF.get(table) in broken:
+                status = F.lit("skipped")
+            else:
+                try:
+                    results[table], failed = load(table)
+                    counted = (results[table].tagged.where(F.col("_accepted")).groupBy(TENANT)
+                               .agg(F.count(F.lit(1)).alias("rows")))
+                    rep = tenants.join(counted, TENANT, "left")
+                    if failed is not None:
+                        rep = rep.join(failed.select(TENANT).distinct()
+                                       .withColumn("_err", F.lit(True)), TENANT, "left")
+                        status = F.when(F.col("_err"), F.lit("error")).otherwise(F.lit("ok"))
+                except Exception:
+                    LOG.exception("Loading %s failed; the other tables go on", table)
+                    broken.add(table)
+                    status = F.lit("error")
             reports.append(rep.select(
                 TENANT, F.lit(table).alias("table_name"), F.lit(modes[table]).alias("mode"),
-                F.when(status == "error", F.lit(0)).otherwise(F.coalesce("rows", F.lit(0)))
+                F.when(status == "ok", F.coalesce("rows", F.lit(0))).otherwise(F.lit(0))
                  .cast("long").alias("rows"), status.alias("status")))
         out = reports[0]
         for r in reports[1:]:
             out = out.unionByName(r)
-        # The report reads the bookmarks in force before this sync: materialise
-        # it before the bookmark table is rewritten.
+        # Counted once, while the typed customer records are still held.
         out = out.checkpoint(eager=True)
-        store.commit_many(results)
+        store.commit(results)
         return out
     finally:
         release_customer_rows()

@@ -33,6 +33,7 @@ from storeline import TENANT
 from storeline.operators import bookmarks as bm
 from storeline.operators import customers as cust
 from storeline.operators import sinks, versions
+from storeline.session import make_folder
 
 RUN = "_run_id"
 
@@ -253,7 +254,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial_bookmarks = initial_bookmarks
-        sinks.ensure_folder(self.root)
+        make_folder(spark, self.root)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -262,37 +263,26 @@ class TableStore:
         return sinks.read_stored(self.spark, self.path(table))
 
     def bookmarks(self) -> DataFrame | None:
-        stored = sinks.read_stored(self.spark, self.path("_bookmarks"))
-        return stored if stored is not None else self.initial_bookmarks
+        versions_ = sinks.finished(self.spark, self.path("_bookmarks"), "version-")
+        if not versions_:
+            return self.initial_bookmarks
+        return self.spark.read.parquet(f"{self.path('_bookmarks')}/version-{versions_[-1]}")
 
     def write(self, table: str, rows: DataFrame) -> None:
         sinks.write_tenants(rows, self.path(table))
 
     def write_bookmarks(self, rows: DataFrame) -> None:
-        """Rewrite the bookmark table; it is small (tenants x tables).
+        """Write the bookmark table, which is small (tenants x tables), as a new version.
 
-        The new content is materialised in the shared checkpoint folder first,
-        so the write never reads the files it replaces.
+        The version before stays in force until the new one is complete, so a
+        crash never loses bookmarks.
         """
-        rows = rows.select(*bm.BOOKMARK_COLUMNS)
-        if sinks.table_exists(self.spark, self.path("_bookmarks")):
-            rows = rows.checkpoint(eager=True)
-        rows.coalesce(1).write.mode("overwrite").parquet(self.path("_bookmarks"))
+        last = sinks.finished(self.spark, self.path("_bookmarks"), "version-")
+        (rows.select(*bm.BOOKMARK_COLUMNS).coalesce(1).write.mode("overwrite")
+             .parquet(f"{self.path('_bookmarks')}/version-{last[-1] + 1 if last else 1}"))
 
-    def commit_bookmarks(self, table: str, result: RunResult) -> None:
-        """Advance ``table`` bookmarks after its data write has committed."""
-        current = self.bookmarks()
-        if current is None:
-            current = self.spark.createDataFrame([], bm.BOOKMARK_SCHEMA)
-        others = current.where(F.col("table_name") != table)
-        mine = current.where(F.col("table_name") == table)
-        self.write_bookmarks(others.unionByName(_merge_marks(mine, result.bookmarks, table)))
-
-    def commit_many(self, results: dict[str, RunResult]) -> None:
-        """Advance the bookmarks of several tables in one rewrite.
-
-        Call only after every listed table's data write has committed.
-        """
+    def advanced(self, results: dict[str, RunResult]) -> DataFrame:
+        """The bookmark table after the loads in ``results`` (by table name)."""
         current = self.bookmarks()
         if current is None:
             current = self.spark.createDataFrame([], bm.BOOKMARK_SCHEMA)
@@ -300,30 +290,36 @@ class TableStore:
         for table, result in results.items():
             mine = current.where(F.col("table_name") == table)
             out = out.unionByName(_merge_marks(mine, result.bookmarks, table))
-        self.write_bookmarks(out)
+        return out
+
+    def commit(self, results: dict[str, RunResult]) -> None:
+        """Advance the bookmarks of several tables in one write.
+
+        Call only after every listed table's data write has committed.
+        """
+        self.write_bookmarks(self.advanced(results))
 
-    def load(self, spec: EntitySpec, rows: DataFrame, commit: bool = True, **kw) -> RunResult:
+    def load(self, spec: EntitySpec, rows: DataFrame, commit: bool = True,
+             into: TableStore | None = None, **kw) -> RunResult:
         """Apply runs to the stored table, write it, then advance the bookmarks.
 
         With ``commit=False`` the bookmarks are left to the caller
-        (``commit_many`` after several tables).
+        (``commit`` after several tables). With ``into``, the touched tenants
+        and the bookmarks are written to that store, and this one stays as it is.
         """
+        target = into or self
         state = self.read(spec.table)
         marks = self.bookmarks()
         state_marks = None
         if marks is not None and spec.uses_bookmark:
             state_marks = marks.where(F.col("table_name") == spec.table).select(
                 TENANT, "last_watermark")
-            if commit:
-                # Snapshot the (small) bookmarks: the table is rewritten below
-                # while results of this load may still be read.
-                state_marks = state_marks.checkpoint(eager=True)
         result = apply_runs(spec, rows, state=state, state_bookmarks=state_marks, **kw)
         # Dynamic overwrite reads the old partitions in the tasks and swaps
         # them only at job commit, so the table can be its own input.
-        self.write(spec.table, result.table)
+        target.write(spec.table, result.table)
         if commit:
-            self.commit_bookmarks(spec.table, result)
+            target.write_bookmarks(self.advanced({spec.table: result}))
         return result
 
 

@@ -100,7 +100,7 @@ def next_url(link: Column | str = "link") -> Column:
     return F.when(url != "", url)
 
 
-def walk_chains(pages: DataFrame, max_rounds: int = 64) -> DataFrame:
+def walk_chains(pages: DataFrame) -> DataFrame:
     """Follow next links from each first page to order the pages of every fetch.
 
     Only status-200 pages count, and per tenant, run and url only the one with
@@ -129,7 +129,7 @@ def walk_chains(pages: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.lit(1).cast("long").alias("step"))
     reached = starts.checkpoint(eager=True)
     size = 1
-    for _ in range(max_rounds):
+    while True:
         moved = (reached.join(jump, reached["node"] == jump["page_id"])
                  .select("chain_start", F.col("target").alias("node"),
                          (F.col("step") + size).alias("step")))

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeline import TENANT
-from storeline.plans import ingest
+from storeline.operators import sinks
+from storeline.plans import customer_reports, ingest
 from storeline.plans.loads import SPECS, TableStore
 from tests.compare import spark_rows
 
@@ -151,3 +152,44 @@ def test_a_full_reload_replaces_its_tenants(spark, small, scratch):
     want = sorted(spark_rows(others.unionByName(fresh.read("orders")).select(*spec.columns))[1], key=str)
     store.load(spec, reload, full_runs=[3])
     assert sorted(spark_rows(store.read("orders").select(*spec.columns))[1], key=str) == want
+
+
+def test_a_failing_table_does_not_stop_the_sync(spark, small, scratch, monkeypatch):
+    plain = ingest.feed_rows
+
+    def broken_orders(spark, folder, spec):
+        rows = plain(spark, folder, spec)
+        # Order names such as '#1001' fail this cast while the write job runs.
+        return rows if spec.table != "orders" else rows.withColumn(
+            "order_name", F.col("order_name").cast("int").cast("string"))
+
+    monkeypatch.setattr(ingest, "feed_rows", broken_orders)
+    got = ingest.sync_stores(spark, small, store_root=scratch)
+    seen = {t: {r.status for r in got.where(F.col("table_name") == t).collect()} for t in SPECS}
+    assert seen["orders"] == {"error"} and seen["refunds"] == {"skipped"}
+    assert seen["products"] == seen["variants"] == seen["inventory_items"] == {"ok"}
+    store = TableStore(spark, scratch)
+    assert store.read("orders") is None and store.read("refunds") is None
+    assert store.read("products").count() > 0
+    first = spark.read.parquet(small + "/sync_bookmarks.parquet").where("table_name = 'orders'")
+    marks = store.bookmarks().where("table_name = 'orders'").select(*first.columns)
+    assert sorted(spark_rows(marks)[1], key=str) == sorted(spark_rows(first)[1], key=str)
+    with pytest.raises(Exception):
+        ingest.advance_bookmarks(spark, small, store_root=scratch + "/b")
+    assert TableStore(spark, scratch + "/b").bookmarks() is None
+
+
+def test_rejected_records_are_stored_once(spark, small, scratch):
+    want = customer_reports.customer_record_quarantine(spark, small, scratch + "/all")
+    rows = sorted(spark_rows(want)[1], key=str)
+    assert rows
+    for _ in range(2):
+        ingest.customers_incremental_load(spark, small, store_root=scratch + "/store")
+    path = scratch + "/store/_quarantine/customer_records"
+    assert sorted(spark_rows(sinks.read_quarantine(spark, path, want))[1], key=str) == rows
+    report = customer_reports.page_quality_report(spark, small, scratch + "/pages")
+    bad = report.agg(F.sum(F.col("pages") - F.col("good"))).first()[0]
+    assert spark.read.parquet(scratch + "/pages").count() == bad > 0
+    customer_reports.clean_ids(spark, small, scratch + "/ids")
+    ids = sinks.read_quarantine(spark, scratch + "/ids", want)
+    assert ids.count() == want.where("reason = 'not_numeric'").count()

@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from storeline.plans import ingest
+from storeline.plans.loads import TableStore
 from storeline.streaming import sync, totals, totals_sql
 from tests.compare import assert_same, spark_rows
 
@@ -35,7 +37,7 @@ def test_order_stream_split_runs_and_restart(spark, small, scratch):
     _land(spark, small, "order_feed", landing + "/a",
           [([1], None), ([2], None), ([3], 0)])
     store_root = scratch + "/store"
-    sync.order_sync(spark, landing, store_root, files_per_batch=1, final=False)
+    sync.order_sync(spark, landing, store_root, files_per_batch=1, show_open=False)
     _land(spark, small, "order_feed", landing + "/b",
           [([3], 1), ([4, 5], None), ([6], None)])
     store = sync.order_sync(spark, landing, store_root, files_per_batch=1)
@@ -45,6 +47,25 @@ def test_order_stream_split_runs_and_restart(spark, small, scratch):
     assert _rows(got) == _rows(want)
 
 
+@pytest.mark.parametrize("table", ["orders", "customers"])
+def test_streams_stopped_inside_runs_lose_nothing(spark, small, scratch, table):
+    feed, stream, replay = {
+        "orders": ("order_feed", sync.order_sync, ingest.orders_incremental_load),
+        "customers": ("customer_pages", sync.customer_sync, ingest.customers_incremental_load)}[table]
+    landing, store_root = scratch + "/landing", scratch + "/store"
+    # Each half of a run lands, and is shown, by itself.
+    for k, piece in enumerate([([1], 0), ([1], 1), ([2], None), ([3], 1), ([3], 0)]):
+        _land(spark, small, feed, f"{landing}/{k}", [piece])
+        store = stream(spark, landing, store_root)
+    want = replay(spark, small, last_run=3, store_root=scratch + "/r")
+    assert _rows(store.read(table).select(*want.columns)) == _rows(want)
+    marks = store.bookmarks().where(F.col("table_name") == table)
+    assert _rows(marks.drop("load_type")) == _rows(
+        TableStore(spark, scratch + "/r").bookmarks().drop("load_type"))
+    # A call without news changes nothing.
+    assert _rows(stream(spark, landing, store_root).read(table).select(*want.columns)) == _rows(want)
+
+
 def test_customer_stream_equals_replay(spark, small, scratch):
     streamed = ingest.customer_stream_sync(spark, small, store_root=scratch + "/s")
     replayed = ingest.customers_incremental_load(spark, small, store_root=scratch + "/r")
