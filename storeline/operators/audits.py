@@ -39,25 +39,29 @@ def refund_fanout(refunds: DataFrame, orders: DataFrame) -> DataFrame:
 def orphan_line_items(lines: DataFrame, product_feed: DataFrame) -> DataFrame:
     """Products named by order lines that the tenant's catalogue never held."""
     known = product_feed.select(TENANT, F.col("id").alias("product_id")).distinct()
-    orphan = (lines.where(F.col("product_id").isNotNull())
-                   .join(known, [TENANT, "product_id"], "left_anti"))
-    return orphan.groupBy(TENANT, "product_id").agg(
+    totals = lines.where(F.col("product_id").isNotNull()).groupBy(TENANT, "product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price")).cast(MONEY_SUM)
          .alias("revenue"))
+    return totals.join(known, [TENANT, "product_id"], "left_anti")
 
 
 def duplicate_keys(feed: DataFrame, name: str) -> DataFrame:
     """Rows, distinct ids, repeated ids and exact copies per tenant and run of one feed."""
-    whole = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = whole.groupBy(TENANT, "run_id", "id").agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
-    return per_id.groupBy(TENANT, "run_id").agg(
+    per_id = feed.groupBy(TENANT, "run_id", "id").agg(F.count(F.lit(1)).alias("_rows"))
+    totals = per_id.groupBy(TENANT, "run_id").agg(
         F.sum("_rows").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("ids"),
-        F.sum((F.col("_rows") > 1).cast("long")).alias("repeated_ids"),
-        F.sum(F.col("_rows") - F.col("_distinct")).cast("long").alias("exact_copies"),
-    ).select(F.lit(name).alias("feed"), TENANT, "run_id", "rows", "ids", "repeated_ids",
+        F.sum((F.col("_rows") > 1).cast("long")).alias("repeated_ids"))
+    # Whole rows are compared only where an id is repeated.
+    again = per_id.where("_rows > 1").select(
+        F.col(TENANT).alias("_t"), F.col("run_id").alias("_r"), F.col("id").alias("_i"))
+    copies = (feed.join(again, F.col(TENANT).eqNullSafe(F.col("_t")) & F.col("run_id").eqNullSafe(F.col("_r"))
+                        & F.col("id").eqNullSafe(F.col("_i")), "left_semi")
+              .groupBy(*feed.columns).agg((F.count(F.lit(1)) - 1).alias("_more"))
+              .groupBy(F.col(TENANT).alias("_t"), F.col("run_id").alias("_r")).agg(F.sum("_more").alias("_more")))
+    return totals.join(copies, F.col(TENANT).eqNullSafe(F.col("_t")) & F.col("run_id").eqNullSafe(F.col("_r")),
+                       "left").withColumn("exact_copies", F.coalesce("_more", F.lit(0)).cast("long")).select(F.lit(name).alias("feed"), TENANT, "run_id", "rows", "ids", "repeated_ids",
              "exact_copies")
 
 
@@ -131,19 +135,20 @@ def price_changes(variant_feed: DataFrame) -> DataFrame:
 def cost_margin(lines: DataFrame, variants: DataFrame, items: DataFrame) -> DataFrame:
     """Line revenue against inventory cost per tenant and product.
 
-    Each line finds its variant (current version) and the variant's inventory
-    item (current version); cost = quantity x item cost. Lines without a
-    known cost count in revenue but not in cost, and are counted apart.
+    Lines are summed per variant, which then finds its inventory item (current
+    versions); cost = quantity x item cost. Lines without a known cost count in
+    revenue but not in cost, and are counted apart.
     """
     v = variants.select(TENANT, F.col("id").alias("variant_id"), "inventory_item_id")
     i = items.select(TENANT, F.col("id").alias("inventory_item_id"), "cost")
-    j = lines.join(v, [TENANT, "variant_id"], "left").join(i, [TENANT, "inventory_item_id"],
-                                                           "left")
-    line_cost = (F.col("quantity").cast("decimal(10,0)") * F.col("cost"))
-    agg = j.where(F.col("product_id").isNotNull()).groupBy(TENANT, "product_id").agg(
+    totals = lines.where(F.col("product_id").isNotNull()).groupBy(TENANT, "product_id", "variant_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("n"))
+    j = totals.join(v, [TENANT, "variant_id"], "left").join(i, [TENANT, "inventory_item_id"], "left")
+    agg = j.groupBy(TENANT, "product_id").agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
-        F.coalesce(F.sum(line_cost), F.lit(0)).cast(MONEY_SUM).alias("cost"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("cost").isNull().cast("long")).alias("lines_without_cost"))
+        F.coalesce(F.sum(F.col("quantity").cast("decimal(19,0)") * F.col("cost")), F.lit(0))
+         .cast(MONEY_SUM).alias("cost"),
+        F.sum("n").alias("lines"),
+        F.sum(F.when(F.col("cost").isNull(), F.col("n")).otherwise(0)).alias("lines_without_cost"))
     return agg.select(TENANT, "product_id", "lines", "lines_without_cost", "revenue", "cost",
                       (F.col("revenue") - F.col("cost")).cast(MONEY_SUM).alias("margin"))

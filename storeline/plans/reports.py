@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storeline import TENANT
 from storeline.functions.dates import preset_windows
-from storeline.operators import kpis, sales, versions
+from storeline.operators import baskets, kpis, monthly, sales, versions
 from storeline.session import configure
 from storeline.sources.tables import Warehouse
 
@@ -202,3 +202,22 @@ def financial_status_mix(spark: SparkSession, folder: str, from_date=FROM_DATE,
                               columns=(TENANT, "id", "processed_at", "total_price",
                                        "financial_status"))
     return kpis.financial_status_mix(orders)
+
+
+def bought_together(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For every product, the ``k`` products most often in the same order, over all orders."""
+    return baskets.bought_together(
+        versions.current_orders(_wh(spark, folder).order_feed, (TENANT, "id", "line_items")), k)
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new customers order again in later months, and what they spend."""
+    return monthly.customer_cohorts(versions.current_orders(
+        _wh(spark, folder).order_feed, (TENANT, "id", "customer_id", "processed_at", "total_price")))
+
+
+def monthly_net_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales, refunds and net sales per store and currency, over all orders."""
+    wh = _wh(spark, folder)
+    orders = versions.current_orders(wh.order_feed, (TENANT, "id", "currency", "processed_at", "total_price"))
+    return monthly.monthly_net_sales(orders, versions.current_refunds(wh.refund_feed))

@@ -238,3 +238,61 @@ per AS (
 SELECT users_stores_id, financial_status, orders, total_sales,
        CAST(orders AS DOUBLE) / sum(orders) OVER (PARTITION BY users_stores_id) AS order_share
 FROM per"""
+
+BOUGHT_TOGETHER_SQL = "WITH" + CURRENT_ORDERS + """,
+held AS (
+  SELECT DISTINCT users_stores_id, id, unnest(line_items).product_id AS product_id FROM current_orders),
+known AS (SELECT * FROM held WHERE product_id IS NOT NULL),
+product_orders AS (
+  SELECT users_stores_id, product_id, count(*) AS product_orders FROM known GROUP BY ALL),
+pairs AS (
+  SELECT a.users_stores_id, a.product_id, b.product_id AS companion_id, count(*) AS orders_together
+  FROM known a JOIN known b ON a.users_stores_id = b.users_stores_id AND a.id = b.id
+                           AND a.product_id <> b.product_id
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY users_stores_id, product_id
+                                    ORDER BY orders_together DESC, companion_id) AS INTEGER) AS rank
+  FROM pairs)
+SELECT users_stores_id, product_id, rank, companion_id, orders_together, product_orders,
+       orders_together / product_orders AS confidence
+FROM ranked JOIN product_orders USING (users_stores_id, product_id) WHERE rank <= 5"""
+
+CUSTOMER_COHORTS_SQL = "WITH" + CURRENT_ORDERS + """,
+known AS (
+  SELECT users_stores_id, customer_id, total_price,
+         CAST(date_trunc('month', timezone('UTC', processed_at)) AS DATE) AS month
+  FROM current_orders WHERE customer_id IS NOT NULL AND processed_at IS NOT NULL),
+cohorts AS (
+  SELECT users_stores_id, customer_id, min(month) AS cohort_month FROM known GROUP BY ALL),
+sizes AS (
+  SELECT users_stores_id, cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY ALL)
+SELECT users_stores_id, cohort_month,
+       CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, cohort_size,
+       count(DISTINCT customer_id) AS active_customers, count(*) AS orders,
+       CAST(coalesce(sum(total_price), 0) AS DECIMAL(38,2)) AS revenue,
+       count(DISTINCT customer_id) / cohort_size AS retention
+FROM known JOIN cohorts USING (users_stores_id, customer_id) JOIN sizes USING (users_stores_id, cohort_month)
+GROUP BY users_stores_id, cohort_month, month, cohort_size"""
+
+MONTHLY_NET_SALES_SQL = "WITH" + CURRENT_ORDERS + """,
+current_refunds AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY users_stores_id, id
+                                 ORDER BY run_id DESC, fetched_at DESC) AS rn
+    FROM refund_feed) WHERE rn = 1),
+entries AS (
+  SELECT users_stores_id, processed_at AS time, currency, 1 AS orders, total_price AS sold,
+         0 AS refunds, NULL AS amount
+  FROM current_orders
+  UNION ALL
+  SELECT r.users_stores_id, r.created_at, o.currency, 0, NULL, 1, r.amount
+  FROM current_refunds r LEFT JOIN current_orders o
+    ON o.users_stores_id = r.users_stores_id AND o.id = r.order_id)
+SELECT users_stores_id, CAST(date_trunc('month', timezone('UTC', time)) AS DATE) AS month, currency,
+       CAST(sum(orders) AS BIGINT) AS orders,
+       CAST(coalesce(sum(sold), 0) AS DECIMAL(38,2)) AS gross_sales,
+       CAST(sum(refunds) AS BIGINT) AS refunds,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS refunded,
+       CAST(coalesce(sum(sold), 0) - coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS net_sales
+FROM entries GROUP BY ALL"""

@@ -24,6 +24,9 @@ CASES = [
     ("date_windows", reports_sql.DATE_WINDOWS_SQL),
     ("kpi_all_presets", reports_sql.KPI_ALL_PRESETS_SQL),
     ("financial_status_mix", reports_sql.FINANCIAL_STATUS_MIX_SQL),
+    ("bought_together", reports_sql.BOUGHT_TOGETHER_SQL),
+    ("customer_cohorts", reports_sql.CUSTOMER_COHORTS_SQL),
+    ("monthly_net_sales", reports_sql.MONTHLY_NET_SALES_SQL),
 ]
 
 
