@@ -46,8 +46,8 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", least_sites: int
     """``docs`` without the lines that appear on at least ``least_sites`` different sites.
 
     ``docs`` has ``doc_id``, ``text`` and the column ``site``. All columns are
-    returned, ``text`` changed, with ``lines_removed`` added; all rows stay. A text of which such
-    lines make up half or more is a copied document rather than one with boilerplate; it stays as it is,
+    returned, ``text`` changed, with ``lines_removed`` added; all rows stay. A text without any other
+    line is a copied document rather than one with boilerplate; it stays as it is,
     for document deduplication to judge. Blank lines, null texts and rows without a site are never the
     reason for a removal, though a row without a site loses lines that are boilerplate elsewhere.
     Copies of a line on one site count once.
@@ -60,7 +60,7 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", least_sites: int
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("drop", _name(line)), F.lit(False)))
     joined = docs.join(if_small(hits, 500_000), F.expr("doc_id <=> of"), "left").withColumn(
         "kept_", F.when(F.col("drop").isNotNull(), kept))
-    changed = 2 * F.length(F.array_join("kept_", "\n")) > F.length("text")
+    changed = F.exists("kept_", lambda line: _name(line).isNotNull())
     return joined.select(
         *[F.when(changed, F.array_join("kept_", "\n")).otherwise(F.col(c)).alias(c) if c == "text" else F.col(c)
           for c in docs.columns if c != "lines_removed"],

@@ -49,6 +49,15 @@ def test_lines_on_many_sites_go_and_copied_documents_stay(spark, prose):
         assert got[k].text == ("\n".join(x for x in text.split("\n") if "Subscribe" not in x) if cut else text)
 
 
+def test_short_pages_under_a_long_licence_are_cleaned(spark, prose):
+    licence = f"{prose(80, 1)}\n{prose(80, 2)}"
+    rows = [(k, f"{prose(3, k + 10)}\n\n{licence}", f"s{k}") for k in range(6)]
+    rows += [(10 + k, f"{prose(3, 30)}\n{licence}", "s1") for k in range(2)] + [(20, f"{licence}\n \n", "s2")]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in remove_spread_lines(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {k: (text, 0) if k == 20 else (text.removesuffix("\n" + licence), 2) for k, text, _ in rows}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # All personal data here is made up.
     text = ("Mail ann.b7@example.org or +1 (555) 555-0142, card 4111 1111 1111 1111, not 4111111111111112, "
