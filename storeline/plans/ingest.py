@@ -342,24 +342,17 @@ def fetch_requests(spark: SparkSession, folder: str, resource: str = "customers"
 
 
 def read_api(spark: SparkSession, folder: str, resource: str = "customers",
-             recorded_run: int | None = 1) -> DataFrame:
+             recorded_run: int | str | None = "all") -> DataFrame:
     """Fetch ``resource`` for every tenant, following next links from its bookmark.
 
-    With ``recorded_run`` the pages are replayed from the folder's recorded
-    customer pages of that run instead of the network.
+    The pages are replayed from the folder's recorded customer pages, of all runs or
+    of the run ``recorded_run``, and have its ``run_id``. With None they come from the network.
     """
     from storeline.sources import api
     from storeline.sources.tables import table_path
     configure(spark)
     reqs = fetch_requests(spark, folder, resource)
     if recorded_run is None:
-        factory = api.HttpTransport
-    else:
-        path = table_path(folder, "customer_pages")
-        run = recorded_run
-        fetched = spark.read.parquet(path).where(F.col("run_id") == run)
-        reqs = reqs.join(fetched.select(TENANT).distinct(), TENANT, "left_semi")
-
-        def factory():
-            return api.RecordedTransport(path, run)
-    return api.fetch_pages(reqs, factory)
+        return api.fetch_pages(reqs, api.HttpTransport)
+    pages = spark.read.parquet(table_path(folder, "customer_pages"))
+    return api.replay_pages(reqs, pages if recorded_run == "all" else pages.where(F.col("run_id") == recorded_run))

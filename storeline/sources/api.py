@@ -11,6 +11,7 @@ the same unwrapping and parsing as they do.
 The HTTP transport is injectable: ``HttpTransport`` calls the API with a
 timeout and backs off on 429 and 5xx answers, and ``RecordedTransport``
 replays pages recorded earlier, for tests and backfills without network.
+``replay_pages`` does so for whole tables of recorded pages: Spark joins them to the requests.
 Access tokens are read on the executor from a per-shop environment variable
 and never enter rows, options or logs.
 
@@ -28,7 +29,9 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
+from operator import attrgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -101,19 +104,20 @@ class RecordedTransport:
     Pages are matched within the requesting tenant: a first page (no
     ``page_info``) by host and resource, later pages by their ``page_info``;
     repeated requests of the same page return the recorded attempts in order
-    (a throttled answer, then its retry).
+    (a throttled answer, then its retry). Only pages of ``tenants`` are loaded.
     """
 
-    def __init__(self, path: str, run_id: int):
+    def __init__(self, path: str, run_id: int, tenants: Iterable[int]):
         self.path = path
         self.run_id = run_id
+        self.tenants = set(tenants)
         self._by_key: dict | None = None
 
     def _load(self) -> None:
         import pyarrow.parquet as pq
         table = pq.read_table(self.path, columns=["page_id", TENANT, "url", "status", "link",
                                                   "body", "run_id"],
-                              filters=[("run_id", "=", self.run_id)])
+                              filters=[("run_id", "=", self.run_id), (TENANT, "in", self.tenants)])
         self._by_key = {}
         for row in sorted(table.to_pylist(), key=lambda r: r["page_id"]):
             key = (row[TENANT], *_page_key(row["url"]))
@@ -129,6 +133,33 @@ class RecordedTransport:
         return row["status"], row["link"], row["body"]
 
 
+class PageStream:
+    """Serves the recorded pages of one tenant and run, like ``RecordedTransport``, from rows in
+    the order of their recording. Only pages passed over on the way to a later one are held.
+    """
+
+    def __init__(self, rows: Iterator):
+        self.rows = rows
+        self.held: dict[tuple, deque] = {}
+        self.last: tuple = (None, None)
+
+    def get(self, url: str, tenant: int | None = None) -> tuple[int, str | None, str]:
+        key = _page_key(url)
+        if self.held.get(key):
+            self.last = key, self.held[key].popleft()
+        else:
+            for row in self.rows:
+                found = _page_key(row.url)
+                if found == key:
+                    self.last = key, row
+                    break
+                self.held.setdefault(found, deque()).append(row)
+        if self.last[0] != key:
+            return 404, None, '{"errors":"Not Found"}'
+        row = self.last[1]
+        return row.status, row.link, row.body
+
+
 def _page_key(url: str) -> tuple[str, str, str]:
     parts = urllib.parse.urlparse(url)
     info = urllib.parse.parse_qs(parts.query).get("page_info", [""])[0]
@@ -196,6 +227,30 @@ def fetch_pages(requests: DataFrame, transport_factory, tasks: int | None = None
     return reqs.repartition(n, TENANT, "resource").mapInPandas(run, PAGE_SCHEMA)
 
 
+def replay_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Like ``fetch_pages``, from recorded ``pages``: every request is answered once for each run
+    that has pages of its tenant and resource, and ``run_id`` is added.
+
+    Each task reads the pages of its own tenants and runs, one after the other.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (r for pdf in batches for r in pdf.itertuples(index=False))
+        for (tenant, run_id, host, resource, since), recorded in itertools.groupby(rows, attrgetter(*request)):
+            walked = walk(PageStream(recorded), tenant, resource, first_url(host, resource, since))
+            while part := list(itertools.islice(walked, 20)):
+                yield pd.DataFrame([(*page, run_id) for page in part], columns=[
+                    TENANT, "resource", "url", "page_no", "status", "link", "body", "fetched_at", "run_id"])
+
+    from storeline.session import ship_package
+    ship_package(requests.sparkSession)
+    request = [TENANT, "run_id", "host", "resource", "since"]
+    reqs = requests.select(TENANT, "host", "resource", F.coalesce(
+        F.date_format("since", "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit("")).alias("since")).distinct()
+    return (pages.select(TENANT, "run_id", "resource", "page_id", "url", "status", "link", "body")
+                 .join(reqs, [TENANT, "resource"]).repartition(*request)
+                 .sortWithinPartitions(*request, "page_id").mapInPandas(run, PAGE_SCHEMA + ", run_id long"))
+
+
 try:
     from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -216,7 +271,8 @@ try:
                     for i in range(0, len(r), self.per_task)] or [_RequestPartition([])]
 
         def read(self, partition):
-            transport = (RecordedTransport(self.recorded, self.run_id) if self.recorded
+            tenants = [int(req[TENANT]) for req in partition.requests]
+            transport = (RecordedTransport(self.recorded, self.run_id, tenants) if self.recorded
                          else HttpTransport())
             for req in partition.requests:
                 url = first_url(req["host"], req["resource"], req.get("since"))

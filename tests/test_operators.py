@@ -129,6 +129,15 @@ def test_recorded_fetch_returns_the_recorded_pages(spark, small):
     assert got and got == want
 
 
+def test_recorded_fetch_replays_every_run(spark, medium):
+    columns = ["users_stores_id", "run_id", "status", "body"]
+    fetched = ingest.read_api(spark, medium).select(columns)
+    # A whole page that was recorded twice is read once.
+    recorded = customer_reports.customer_pages(spark, medium).where("status = 200").select(columns).distinct()
+    assert fetched.select("run_id").distinct().count() == 18
+    assert recorded.exceptAll(fetched.where("status = 200")).isEmpty()
+
+
 @pytest.mark.parametrize("answers", [[(500, None, "{}")], [(200, None, '{"orders": [')] * 12,
                                      [(200, '<u>; rel="next"', '{"orders": []}')] * 2])
 def test_an_incomplete_chain_raises(answers):
