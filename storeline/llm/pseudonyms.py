@@ -110,6 +110,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), date("MM/dd/yyyy"))
             .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _put(permute_digits(digits, 10, key, kind("ssn")), value))
             .when(value.rlike(PHONE), _put(phone, value))
+            .when(F.length(digits) > 19, _runs(value, {"[0-9]": (DIGITS[:10], 10)}, key, "secret"))
             .when(F.call_function("luhn_check", digits), _put(card, value))
             .otherwise(value))
 

@@ -58,6 +58,15 @@ def test_short_pages_under_a_long_licence_are_cleaned(spark, prose):
     assert got == {k: (text, 0) if k == 20 else (text.removesuffix("\n" + licence), 2) for k, text, _ in rows}
 
 
+def test_long_runs_of_digits_are_permuted_as_secrets(spark):
+    # Made-up digits; forty zeros and the last ones pass the check of card numbers.
+    found = ["0" * 40, "0" * 20, "12345678901234567890123", "0" * 64]
+    df = spark.createDataFrame([(k, f"id {x}, end") for k, x in enumerate(found)], "doc_id long, text string")
+    for r in pseudonymise(df, "k").collect():
+        assert re.fullmatch(rf"id \d{{{len(found[r.doc_id])}}}, end", r.text)
+        assert found[r.doc_id] not in r.text and r.replaced == 1
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # All personal data here is made up.
     text = ("Mail ann.b7@example.org or +1 (555) 555-0142, card 4111 1111 1111 1111, not 4111111111111112, "
