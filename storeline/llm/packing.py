@@ -31,7 +31,7 @@ KEPT_WORDS = 200_000
 
 
 def byte_encoding(tokenizer: str) -> tiktoken.Encoding:
-    """The encoding of a byte-level BPE tokenizer file, without its special tokens."""
+    """The encoding of a byte-level BPE tokenizer file, without its added tokens."""
     made = json.loads(tokenizer)
     split = made["pre_tokenizer"] or {}
     if made["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space"):
@@ -45,17 +45,27 @@ def byte_encoding(tokenizer: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def added_tokens(tokenizer: str) -> dict[str, int]:
+    """The ids of the tokens that a tokenizer file adds to its model, longest first."""
+    added = json.loads(tokenizer)["added_tokens"]
+    if any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens must match wherever they stand, without the white space around them")
+    return {token["content"]: token["id"] for token in sorted(added, key=lambda token: -len(token["content"]))}
+
+
 class TokenIds(dict):
     """Token ids of texts as little-endian 32-bit bytes.
 
     A space before a visible character always starts a token, and tokens don't
     depend on what stands before them. So the ids of a word with its leading
-    space are kept for its next occurrence. Strings of special tokens in a
-    text are ordinary text.
+    space are kept for its next occurrence. An added token that stands in a text,
+    such as an end-of-text mark, has one id; the text on either side is encoded by itself.
     """
 
     def __init__(self, tokenizer: str):
         self.encoding = byte_encoding(tokenizer)
+        self.added = {token: np.array([number], "<u4").tobytes() for token, number in added_tokens(tokenizer).items()}
+        self.marks = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
 
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
@@ -69,6 +79,13 @@ class TokenIds(dict):
         return made
 
     def of(self, text: str) -> bytes:
+        if self.marks is None or not self.marks.search(text):
+            return self.between(text)
+        return b"".join(self.added[part] if k % 2 else self.between(part)
+                        for k, part in enumerate(self.marks.split(text)))
+
+    def between(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         if SPACES.search(text):
             return self.encode(text)
         first, *words = text.split(" ")

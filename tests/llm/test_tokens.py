@@ -14,14 +14,14 @@ from storeline.llm.packing import pack, plan
 from storeline.llm.token_counts import count_words, piece_ends, token_counts
 
 ODD = [None, "", " ", "a  b \n c", "don't <|endoftext|> stop", "é ß  x 12,5", "tab\there "]
+MARKED = ["<|endoftext|>", "one  <|endoftext|><|endoftext|>two \n<|endoftext|> ", "<|endoftext| > <|endoftext"]
 
 
 def test_pieces_fill_sequences_and_hold_the_tokenizers_ids(spark, prose):
-    rows = [(k, t, 1) for k, t in enumerate([*ODD, *(prose(n, n) for n in range(1, 60, 3)), prose(900, 5), prose(40, 1)])]
+    rows = [(k, t, 1) for k, t in enumerate([*ODD, *MARKED, *(prose(n, n) for n in range(1, 60, 3)), prose(900, 5), prose(40, 1)])]
     rows += [rows[9], (None, "no id", 1)]
     got = pack(spark.createDataFrame(rows, "doc_id long, text string, length int"), size=64, end=2).collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     ids = {k: [*plain.encode(t or "", add_special_tokens=False).ids, 2] for k, t, _ in rows}
     places = defaultdict(list)
     for r in got:
