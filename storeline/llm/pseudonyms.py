@@ -15,18 +15,28 @@ ROUNDS = 8
 DIGITS = "0123456789abcdefghijklmnopqrstuvwxyz"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
+DATE = r"(?:(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d)(?!\d)"
+IP = rf"(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
+SSN = r"\d{3}-\d{2}-\d{4}(?![\d-])"
+# What may stand between two digits of an international number; a date, address or social security
+# number behind it is none of its digits.
+BETWEEN = rf"(?: ?\(|\)[ .-]?|[ ./-](?!{DATE}|{IP}|{SSN}))?"
+
 # In the order in which they are tried at a place in the text.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|(?=[a-f]*\d)[0-9a-f]{18,64})(?![A-Za-z0-9])",
-    "ip": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
-    "date": r"(?<!\d)(?:(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d)(?!\d)",
-    "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "ip": rf"(?<![\d.]){IP}",
+    "date": rf"(?<!\d){DATE}",
+    "ssn": rf"(?<![\d-]){SSN}",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    # Behind +1 stand ten digits; a number of ten or more digits written together is whole.
+    "international": rf"(?<![\d+])\+(?:1(?:{BETWEEN}\d){{10}}|[1-9]\d{{9,14}}|[1-9](?:{BETWEEN}\d){{6,13}}\d)(?!\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
 ANY = "|".join(PATTERNS.values())
-PHONE = r"^(\+\d{1,3}[ .-]?)?(\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}$"
+PHONE = r"^(\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}$"
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # their product is the number of days up to 2099-12-31
 
 
@@ -84,7 +94,7 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``PATTERNS``; a number or date that isn't valid stays."""
     kind = F.lit
     digits = F.regexp_replace(value, "[^0-9]", "")
-    national = F.length(digits) - 10
+    national = F.when(value.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY, 0))).otherwise(0)
     phone = F.concat(F.substr(digits, F.lit(1), national), permute_digits(F.substr(digits, national + 1), 10, key, kind("phone")))
     body = permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), 10, key, kind("card"))
     card = F.concat(body, F.get(F.filter(F.array(*map(F.lit, "0123456789")), lambda c: F.call_function("luhn_check", F.concat(body, c))), F.lit(0)))
@@ -109,7 +119,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(r"^\d\d\.\d\d\.\d{4}$"), date("dd.MM.yyyy"))
             .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), date("MM/dd/yyyy"))
             .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _put(permute_digits(digits, 10, key, kind("ssn")), value))
-            .when(value.rlike(PHONE), _put(phone, value))
+            .when(value.startswith("+") | value.rlike(PHONE), _put(phone, value))
             .when(F.length(digits) > 19, _runs(value, {"[0-9]": (DIGITS[:10], 10)}, key, "secret"))
             .when(F.call_function("luhn_check", digits), _put(card, value))
             .otherwise(value))
@@ -120,7 +130,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     The other columns and all rows stay; null texts stay null. Card numbers must pass the Luhn
     check, and their pseudonyms do; dates must exist, between 1900 and 2099. Of emails, the
-    part before the @ is replaced, of phone numbers the last ten digits. Spark shows literals in
+    part before the @ is replaced, of phone numbers the digits behind the country code. Spark shows literals in
     its plans, so keep plans and event logs where ``key`` may be seen.
     """
     some = F.col("text").rlike("[0-9@]")

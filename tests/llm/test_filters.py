@@ -67,6 +67,21 @@ def test_long_runs_of_digits_are_permuted_as_secrets(spark):
         assert found[r.doc_id] not in r.text and r.replaced == 1
 
 
+def test_phone_numbers_of_all_countries_are_replaced(spark):
+    # Made-up numbers.
+    found = {"+15551234567": "+1", "+1 (555) 123-4567": "+1 (", "555-123-4567": "", "+49 30 1234567": "+49 ", "+49301234567": "+49",
+             "+33 1 23 45 67 89": "+33 ", "+44 (0)20 7946 0958": "+44 (", "+358-9-123456": "+358-", "+6531234567": "+65"}
+    rows = [(x, f"call {x} 2 times, {x} 2021-02-28, or {x}.") for x in found]
+    new = {}
+    for r in pseudonymise(spark.createDataFrame(rows, "number string, text string"), "k").collect():
+        new[r.number] = made = re.fullmatch(r"call (.+) 2 times, \1 (?!2021-02-28)\d{4}-\d\d-\d\d, or \1\.", r.text)[1]
+        assert made != r.number and made.startswith(found[r.number])
+        assert re.sub(r"\d", "9", made) == re.sub(r"\d", "9", r.number)
+    digits = lambda x: re.sub(r"\D", "", new[x])
+    assert digits("+15551234567") == digits("+1 (555) 123-4567") == "1" + digits("555-123-4567")
+    assert digits("+49 30 1234567") == digits("+49301234567")
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # All personal data here is made up.
     text = ("Mail ann.b7@example.org or +1 (555) 555-0142, card 4111 1111 1111 1111, not 4111111111111112, "
