@@ -24,19 +24,18 @@ def spread_lines(docs: DataFrame, site: str = "source", least_sites: int = 5) ->
     """The lines of ``docs`` that appear on at least ``least_sites`` sites: ``line`` (a hash),
     ``sites`` and ``exact`` (whether ``sites`` is a count or an estimate).
 
-    Only lines with that many rows can qualify. Their sites are first estimated by
+    Only lines that occur that often can qualify. Their sites are first estimated by
     HyperLogLog sketches, which tasks build by themselves and aggregation merges; those
     within four standard errors of the threshold are counted exactly.
     """
     seen = docs.select(F.explode(_lines(F.col("text"))).alias("line"), F.col(site).cast("string").alias("site"))
     seen = seen.select(_name(F.col("line")).alias("line"), "site").where("line is not null and site is not null")
-    pairs = cut(seen.groupBy("line", "site").agg(F.count("*").alias("n")))
-    often = pairs.groupBy("line").agg(F.count("*").alias("rows")).where(F.col("rows") >= least_sites)
-    sketches = cut(pairs.join(often, "line").groupBy("line").agg(
+    often = cut(seen.groupBy("line").agg(F.count("*").alias("rows")).where(F.col("rows") >= least_sites).select("line"))
+    sketches = cut(seen.join(if_small(often), "line").groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")))
     error = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
     near = F.abs(F.col("sites") - least_sites) <= F.ceil(F.lit(least_sites * error)) + 1
-    exact = pairs.join(sketches.where(near).select("line"), "line").groupBy("line").agg(
+    exact = seen.join(if_small(sketches.where(near).select("line")), "line").groupBy("line").agg(
         F.count_distinct("site").alias("sites")).withColumn("exact", F.lit(True))
     return sketches.where(~near).withColumn("exact", F.lit(False)).unionByName(exact).where(
         F.col("sites") >= least_sites)

@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from storeline.llm import line_spread
+from storeline.llm.common import cut
 from storeline.llm.decontamination import contamination
 from storeline.llm.line_spread import remove_spread_lines
 from storeline.llm.pseudonyms import pseudonymise
@@ -58,6 +60,15 @@ def test_short_pages_under_a_long_licence_are_cleaned(spark, prose):
     assert got == {k: (text, 0) if k == 20 else (text.removesuffix("\n" + licence), 2) for k, text, _ in rows}
 
 
+def test_sites_far_from_the_threshold_are_only_estimated(spark, monkeypatch):
+    rows = [(f"everywhere\n{'few' if k < 5 else k}", f"s{k}") for k in range(60)]
+    kept = []
+    monkeypatch.setattr(line_spread, "cut", lambda df: kept.append(cut(df)) or kept[-1])
+    got = {r.exact: r.sites for r in line_spread.spread_lines(spark.createDataFrame(rows, "text string, source string")).collect()}
+    assert got[True] == 5 and abs(got[False] - 60) <= 4
+    assert max(df.count() for df in kept) == 2  # one row per line, not one per line and site
+
+
 def test_long_runs_of_digits_are_permuted_as_secrets(spark):
     # Made-up digits; forty zeros and the last ones pass the check of card numbers.
     found = ["0" * 40, "0" * 20, "12345678901234567890123", "0" * 64]
