@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import (decontamination, line_spread, near_duplicates, packing, pseudonyms, quality,
-                           repeated_passages, sharding, token_counts, vector_duplicates)
+from storeline.llm import (decontamination, line_spread, near_duplicates, packing, pieces, pseudonyms,
+                           quality, repeated_passages, sharding, token_counts, vector_duplicates)
 from storeline.sources.tables import read_table
 
 
@@ -74,3 +74,11 @@ def boilerplate_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change-me") -> DataFrame:
     """Documents with personal data replaced by pseudonyms of the same format."""
     return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), key)
+
+
+def encoded_and_decoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and of the text that they decode to."""
+    encoded = pieces.decode(pieces.encode(read_table(spark, folder, "documents")))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
