@@ -12,16 +12,36 @@ from pyspark.sql import functions as F
 
 from storeline.session import checkpoint_root, scratch_folder, ship_package
 
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS, BROADCAST_BYTES = 2_000_000, 64_000_000
+BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 4_000_000}
 
 
 def prepare(spark: SparkSession) -> None:
-    """Settings for Python on executors: this package, and batches of at most 1,000 rows, as
-    a row holds a whole text."""
+    """Settings for Python on executors: this package, and batches of at most 1,000 rows and 4 MB
+    (or one row), as a row holds a whole text."""
     ship_package(spark)
-    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(size)) <= 1000:
-        spark.conf.set(size, "1000")
+    for name, most in BATCH.items():
+        if not 0 < int(spark.conf.get(name).rstrip("b")) <= most:
+            spark.conf.set(name, str(most))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the column ``name``, a number that no other row has.
+
+    Ids can be missing or repeated. The rows are written to the shared checkpoint folder, so that
+    their numbers stay the same whenever they are read.
+    """
+    path = f"{scratch_folder(df.sparkSession, 'rows')}/rows"
+    df.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -49,9 +69,11 @@ def kept_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
 
 
 def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` (already :func:`cut`, of a few narrow columns) with a broadcast hint if it has
-    at most ``rows`` rows; a larger one is joined by shuffling."""
-    return F.broadcast(df) if df.count() <= rows else df
+    """``df`` (already :func:`cut`) with a broadcast hint if it has at most ``rows`` rows and 64 MB;
+    a larger one is joined by shuffling."""
+    wide = [F.octet_length(F.to_json(F.struct(name))) for name, kind in df.dtypes if kind[:5] in ("array", "struc", "map<s", "strin", "binar")]
+    n, size = df.agg(F.count("*"), F.coalesce(F.sum(sum(wide, F.lit(8 * len(df.columns)))), F.lit(0))).first()
+    return F.broadcast(df) if n <= rows and size <= BROADCAST_BYTES else df
 
 
 def in_groups(work: Callable[[pd.DataFrame], Iterable[pd.DataFrame]], key: str):

@@ -8,17 +8,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.operators.ranking import rank_within
-from storeline.llm.common import cut
+from storeline.llm.common import cut, free_name, numbered
 
 BITS = 5
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column; of strings, their first seven bytes count."""
-    if dict(df.dtypes)[name] == "string":
-        start = F.substring(F.rpad(F.hex(F.encode(name, "UTF-8")), 14, "0"), 1, 14)
-        return F.conv(start, 16, 10).cast("long")
-    return F.col(name).cast("double")
+def _edges(docs: DataFrame, name: str) -> list:
+    """The values that cut a column into 2**5 parts of about equal row counts.
+
+    Strings are ranked by their whole text. At most 2**16 runs of neighbouring ranks, with their
+    counts, go to the driver.
+    """
+    shares = [k / 2**BITS for k in range(1, 2**BITS)]
+    if dict(docs.dtypes)[name] != "string":
+        found = docs.agg(F.percentile_approx(F.col(name).cast("double"), F.array(*map(F.lit, shares)))).first()[0]
+        return sorted(set(found or []))
+    values = docs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    ranked = cut(rank_within(values, [], [F.col("value").asc()], kind="long"))
+    runs = ranked.groupBy(F.expr(f"(rank - 1) * {2**16} div {max(ranked.count(), 1)}").alias("run")).agg(
+        F.min("value").alias("value"), F.sum("n").alias("n")).orderBy("run").collect()
+    edges, total, seen = [], sum(r.n for r in runs), 0
+    for r in runs:
+        if any(seen < share * total <= seen + r.n for share in shares):
+            edges.append(r.value)
+        seen += r.n
+    return edges
 
 
 def hilbert_index(cells: Sequence[str], bits: int) -> Column:
@@ -73,18 +87,13 @@ def shard(docs: DataFrame, dimensions: Sequence[str] = ("source", "lang", "n_cha
     rows get neighbouring slots.
     """
     body = F.coalesce(F.col("text"), F.lit(""))
-    values = [_as_number(docs, d).alias(f"v{k}") for k, d in enumerate(dimensions)]
     rows = docs.select("doc_id", *dimensions, (F.octet_length(body) + 1).cast("long").alias("size"),
-                       F.crc32(body).alias("text_crc32"), *values)
-    shares = F.array(*[F.lit(k / 2**BITS) for k in range(1, 2**BITS)])
-    cuts = docs.select(*values).agg(*[F.percentile_approx(f"v{k}", shares).alias(f"q{k}")
-                                      for k in range(len(dimensions))]).first()
+                       F.crc32(body).alias("text_crc32"))
     cells = []
-    for k in range(len(dimensions)):
-        edges = sorted(set(cuts[k] or []))
-        rows = rows.withColumn(f"c{k}", sum((F.coalesce(F.col(f"v{k}") >= F.lit(e), F.lit(False)).cast("int")
-                                             for e in edges), F.lit(0)))
-        cells.append(f"c{k}")
+    for k, name in enumerate(dimensions):
+        cells.append(free_name(docs, f"c{k}"))
+        rows = rows.withColumn(cells[k], sum((F.coalesce(F.col(name) >= F.lit(e), F.lit(False)).cast("int")
+                                              for e in _edges(docs, name)), F.lit(0)))
     placed = rows.withColumn("cell", hilbert_index(cells, BITS)).select(
         "doc_id", *dimensions, "size", "text_crc32", "cell")
     ranked = cut(rank_within(placed, [], [F.col(c).asc_nulls_first() for c in ("cell", "text_crc32", "doc_id")],
@@ -95,10 +104,12 @@ def shard(docs: DataFrame, dimensions: Sequence[str] = ("source", "lang", "n_cha
             .drop("rank"))
 
 
-def write_shards(docs: DataFrame, path: str, **options) -> None:
-    """Write ``docs`` as one folder of Parquet files per shard, in slot order."""
-    placed = shard(docs, **options).select(F.col("doc_id").alias("of"), F.col("text_crc32").alias("crc"), "shard", "slot")
-    body = F.crc32(F.coalesce(F.col("text"), F.lit("")))
-    (docs.join(placed.dropDuplicates(["of", "crc"]), F.expr("doc_id <=> of") & (body == F.col("crc"))).drop("of", "crc")
-     .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+def write_shards(docs: DataFrame, path: str, dimensions: Sequence[str] = ("source", "lang", "n_chars"),
+                 shards: int = 8) -> None:
+    """Write ``docs`` as one folder of Parquet files per shard, in slot order; every row is written once."""
+    row, slot = free_name(docs, "row"), free_name(docs, "slot")
+    rows = numbered(docs, row)
+    placed = shard(rows.select(F.col(row).alias("doc_id"), "text", *dimensions), dimensions, shards).select(
+        F.col("doc_id").alias(row), "shard", F.col("slot").alias(slot))
+    (rows.drop("shard").join(placed, row).drop(row).repartitionByRange("shard", slot).sortWithinPartitions("shard", slot)
      .write.partitionBy("shard").parquet(path))
