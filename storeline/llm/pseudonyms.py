@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeline.llm.common import free_name
+
 ROUNDS = 8
 DIGITS = "0123456789abcdefghijklmnopqrstuvwxyz"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -24,7 +26,7 @@ BETWEEN = rf"(?: ?\(|\)[ .-]?|[ ./-](?!{DATE}|{IP}|{SSN}))?"
 
 # In the order in which they are tried at a place in the text.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",  # possessive: no recursion however long
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|(?=[a-f]*\d)[0-9a-f]{18,64})(?![A-Za-z0-9])",
     "ip": rf"(?<![\d.]){IP}",
     "date": rf"(?<!\d){DATE}",
@@ -135,10 +137,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     some = F.col("text").rlike("[0-9@]")
     found = F.when(some, F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    new = F.transform("found_", lambda value: pseudonym(value, key))
-    joined = F.array_join(F.zip_with(F.split("text", ANY, -1), "new_", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = F.size(F.filter(F.zip_with("found_", "new_", lambda a, b: a != b), lambda x: x))
-    hit = F.size("found_") > 0
-    return docs.withColumn("found_", found).withColumn("new_", F.when(hit, new)).select(
+    old, made = free_name(docs, "found"), free_name(docs, "made")
+    new = F.transform(old, lambda value: pseudonym(value, key))
+    joined = F.array_join(F.zip_with(F.split("text", ANY, -1), made, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    changed = F.size(F.filter(F.zip_with(old, made, lambda a, b: a != b), lambda x: x))
+    hit = F.size(old) > 0
+    return docs.withColumn(old, found).withColumn(made, F.when(hit, new)).select(
         *[F.when(hit, joined).otherwise(F.col(c)).alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "replaced"],
         F.when(hit, changed).otherwise(0).alias("replaced"))
