@@ -21,13 +21,15 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from storeline.llm.common import cut, prepare
 
 PLACES = "length long, first long, last long, sequence long, offset long"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACES = re.compile(r" (?=\s|$)")
-KEPT_WORDS = 200_000
+LONG_SPACE = re.compile(r"\s{5000}")
+KEPT_BYTES = 10_000_000
 
 
 def byte_encoding(tokenizer: str) -> tiktoken.Encoding:
@@ -63,21 +65,29 @@ class TokenIds(dict):
     """
 
     def __init__(self, tokenizer: str):
+        self.file, self.kept = tokenizer, 0
         self.encoding = byte_encoding(tokenizer)
         self.added = {token: np.array([number], "<u4").tobytes() for token, number in added_tokens(tokenizer).items()}
         self.marks = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
 
     def encode(self, text: str) -> bytes:
+        if LONG_SPACE.search(text):  # too long a run for the faster library's pattern
+            return np.array(Tokenizer.from_str(self.file).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         made = self.encode(" " + word)
         if len(word) < 100:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
+            self.kept += 150 + len(word) + len(made)  # with what Python adds to both
+            if self.kept > KEPT_BYTES:
+                self.forget()
             self[word] = made
         return made
 
+    def forget(self) -> None:
+        self.clear()
+        self.kept = 0
+
     def of(self, text: str) -> bytes:
         if self.marks is None or not self.marks.search(text):
             return self.between(text)
@@ -92,7 +102,7 @@ class TokenIds(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 
-token_ids = lru_cache(maxsize=1)(TokenIds)  # a worker keeps its words from task to task
+token_ids = lru_cache(maxsize=1)(TokenIds)  # a worker keeps the vocabulary from task to task
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer, size: int, end: int) -> Iterator[pa.RecordBatch]:
@@ -114,6 +124,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer, size: int, end: int) -
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(row, pa.int64())), *map(pa.array, columns)],
             ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"])
+    ids.forget()
 
 
 def plan(counts: Mapping[int, int], size: int) -> list[tuple[int, int, int, int, int]]:

@@ -8,6 +8,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storeline.llm.packing import pack, plan
@@ -40,6 +41,14 @@ def test_pieces_fill_sequences_and_hold_the_tokenizers_ids(spark, prose):
     assert len(places) <= 1.1 * total / 64 + 1
 
 
+def test_long_runs_of_one_character_are_packed(spark):
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "\t " * 300_000, "x" * 300_000, "1." * 100_000]
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    got = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=1024, end=2)
+    got = {r.doc_id: r.n for r in got.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    assert got == {k: len(plain.encode(t, add_special_tokens=False).ids) + 1 for k, t in enumerate(texts)}
+
+
 def test_plan_places_every_rank_once():
     counts = {1: 500, 3: 7, 5: 40, 8: 9, 10: 2}
     ranks = defaultdict(set)
