@@ -53,6 +53,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, shingle:
     places of its rarest one, its position there fixes where the passage would start, and
     the words from there on are compared.
     """
+    docs = docs.select("doc_id", "text")
     passages = cut(_windows(items, window).withColumn("size", F.least(F.size("window"), F.lit(shingle))))
     sizes = [r.size for r in passages.select("size").distinct().collect()]  # 1 to ``shingle``
     if not sizes:
@@ -68,11 +69,12 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, shingle:
         inside = part if inside is None else inside.union(part)
     inside = cut(inside)
     known = if_small(cut(inside.select("size", "key").distinct()))
-    split = docs.select("doc_id", words(F.col("text")).alias("words"))
+    row = F.xxhash64("doc_id", "text")  # rows without an id meet only passages of their own text
+    split = docs.select(row.alias("of"), words(F.col("text")).alias("words"))
     places = None
     for size in sizes:
-        part = parts(split, "words", size, "doc_id").join(known.where(F.col("size") == size).drop("size"), "key")
-        part = part.select("doc_id", "size", "key", F.col("at").alias("place"))
+        part = parts(split, "words", size, "of").join(known.where(F.col("size") == size).drop("size"), "key")
+        part = part.select("of", "size", "key", F.col("at").alias("place"))
         places = part if places is None else places.union(part)
     places = cut(places)
 
@@ -82,12 +84,12 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, shingle:
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "size", "key")).alias("rare"))
         .where("rare.n > 0").select("id", "rare.*").drop("n"))
     starts = (places.join(rarest, ["size", "key"]).where("place >= at")
-              .select("doc_id", F.expr("place - at").alias("start"), "id")
+              .select("of", F.expr("place - at").alias("start"), "id")
               .join(passages.select("id", "window", "items"), "id")
-              .groupBy(F.col("doc_id").alias("of"))
+              .groupBy("of")
               .agg(F.collect_set(F.struct("start", "window", "items")).alias("starts")))
     starts = if_small(cut(starts), 10_000)
-    return _judge(docs.join(starts, F.expr("doc_id <=> of"), "left")
+    return _judge(docs.join(starts, row == F.col("of"), "left")
                   .select("doc_id", words(F.col("text")).alias("words"), "starts"), percent)
 
 
