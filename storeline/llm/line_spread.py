@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.llm.common import cut, if_small
+from storeline.llm.common import cut, free_name, if_small, kept_tables
 
 SKETCH_BITS = 12
 
@@ -28,8 +28,17 @@ def spread_lines(docs: DataFrame, site: str = "source", least_sites: int = 5) ->
     HyperLogLog sketches, which tasks build by themselves and aggregation merges; those
     within four standard errors of the threshold are counted exactly.
     """
-    seen = docs.select(F.explode(_lines(F.col("text"))).alias("line"), F.col(site).cast("string").alias("site"))
-    seen = seen.select(_name(F.col("line")).alias("line"), "site").where("line is not null and site is not null")
+    return _spread(_named(docs, site), least_sites)
+
+
+def _named(docs: DataFrame, site: str, *keys: Column) -> DataFrame:
+    """The site of every text and the names of its lines, in order."""
+    return docs.select(*keys, F.col(site).cast("string").alias("site"),
+                       F.transform(_lines(F.col("text")), _name).alias("lines"))
+
+
+def _spread(named: DataFrame, least_sites: int) -> DataFrame:
+    seen = named.where("site is not null").select(F.explode("lines").alias("line"), "site").where("line is not null")
     often = cut(seen.groupBy("line").agg(F.count("*").alias("rows")).where(F.col("rows") >= least_sites).select("line"))
     sketches = cut(seen.join(if_small(often), "line").groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")))
@@ -51,16 +60,19 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", least_sites: int
     reason for a removal, though a row without a site loses lines that are boilerplate elsewhere.
     Copies of a line on one site count once.
     """
-    spread = cut(spread_lines(docs, site, least_sites).select("line"))
-    ids = docs.select(F.col("doc_id").alias("of"), F.explode(_lines(F.col("text"))).alias("line"))
-    hits = cut(ids.select("of", _name(F.col("line")).alias("line")).join(if_small(spread), "line")
-               .groupBy("of").agg(F.collect_set("line").alias("drop")))
+    with kept_tables(docs.sparkSession) as keep:
+        named = keep(_named(docs, site, F.xxhash64("doc_id", "text").alias("row")))  # a few bytes a line: texts are split here, and once more to cut them
+        spread = cut(_spread(named, least_sites).select("line"))
+        hits = cut(named.select("row", F.explode("lines").alias("line")).join(if_small(spread), "line")
+                   .groupBy("row").agg(F.collect_set("line").alias("lines")))
+    row, drop, left = (free_name(docs, name) for name in ("row", "drop", "left"))
+    hits = hits.toDF(row, drop)
     lines = _lines(F.col("text"))
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("drop", _name(line)), F.lit(False)))
-    joined = docs.join(if_small(hits, 500_000), F.expr("doc_id <=> of"), "left").withColumn(
-        "kept_", F.when(F.col("drop").isNotNull(), kept))
-    changed = F.exists("kept_", lambda line: _name(line).isNotNull())
+    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(drop, _name(line)), F.lit(False)))
+    joined = docs.join(if_small(hits, 500_000), F.xxhash64("doc_id", "text") == F.col(row), "left").withColumn(
+        left, F.when(F.col(drop).isNotNull(), kept))
+    changed = F.exists(left, lambda line: _name(line).isNotNull())
     return joined.select(
-        *[F.when(changed, F.array_join("kept_", "\n")).otherwise(F.col(c)).alias(c) if c == "text" else F.col(c)
+        *[F.when(changed, F.array_join(left, "\n")).otherwise(F.col(c)).alias(c) if c == "text" else F.col(c)
           for c in docs.columns if c != "lines_removed"],
-        F.when(changed, F.size(lines) - F.size("kept_")).otherwise(0).alias("lines_removed"))
+        F.when(changed, F.size(lines) - F.size(left)).otherwise(0).alias("lines_removed"))

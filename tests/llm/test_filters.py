@@ -12,7 +12,7 @@ from storeline.llm.decontamination import contamination
 from storeline.llm.line_spread import remove_spread_lines
 from storeline.llm.pseudonyms import pseudonymise
 from storeline.llm.quality import score, train
-from storeline.llm.sharding import shard
+from storeline.llm.sharding import shard, write_shards
 
 
 def test_contamination_equals_searching_every_window(spark, prose):
@@ -131,3 +131,40 @@ def test_shards_hold_equal_counts_in_slots(spark, prose):
     assert all(c == list(range(len(c))) for c in counts) and {len(c) for c in counts} == {25, 26}
     assert len({r.cell for r in got}) > 30
     assert shard(docs.limit(0), ("source", "n_chars"), 8).collect() == []
+
+
+def test_equal_rows_are_written_once_each_and_long_names_are_told_apart(spark, prose, tmp_path):
+    rows = [(k % 50, prose(5, k % 50), f"https://www.example.org/{k % 8}", k % 50, "x") for k in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, slot string")
+    assert len({r.cell for r in shard(docs, ("source",), 4).collect()}) == 8
+    write_shards(docs, f"{tmp_path}/shards", ("source", "n_chars"), 4)
+    back = spark.read.parquet(f"{tmp_path}/shards")
+    assert sorted(map(tuple, back.select(docs.columns).collect())) == sorted(rows)
+    assert {r["count"] for r in back.groupBy("shard").count().collect()} == {40}
+
+
+def test_columns_of_any_name_stay_as_they_are(spark, prose):
+    # Made-up address.
+    names = ("of", "starts", "drop", "row", "left", "found", "found_", "made", "new_", "kept_", "key", "line", "words")
+    line = "Subscribe now"
+    rows = [(k, f"{prose(20, k)}\n{line}\nwrite to ann@example.org", f"s{k}", *names) for k in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    for made in (remove_spread_lines(docs, "source", 5), pseudonymise(docs, "k")):
+        got = made.collect()
+        assert len(got) == 6 and all(tuple(r[n] for n in names) == names for r in got)
+        assert all(r.text != rows[r.doc_id][1] for r in got)
+    got = contamination(docs, spark.createDataFrame([(1, prose(20, 3))], "item_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.contaminated} == {3}
+
+
+def test_very_long_texts(spark, prose):
+    # Made-up texts that need many steps of a pattern: one character, dotted parts, short lines.
+    item = prose(20, 1)
+    texts = ["a" * 1_000_000, " " * 1_000_000, "a." * 200_000, "me@" + "a." * 100_000 + "org", "7" * 300_000, "1-" * 200_000,
+             f"{prose(60_000, 2)} {item}", "line\n" * 100_000, f"{item}\n" * 300]
+    docs = spark.createDataFrame([(k, t, f"s{k}") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    hidden = {r.doc_id: r for r in pseudonymise(docs, "k").collect()}
+    assert [k for k, r in hidden.items() if r.text != texts[k]] == [3] and hidden[3].text.endswith("@" + texts[3][3:])
+    found = {r.doc_id: r.n_hit for r in contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert found == {k: {6: 20, 8: 6000}.get(k, 0) for k in range(9)}
+    assert {r.lines_removed for r in remove_spread_lines(docs, "source", 5).collect()} == {0}
