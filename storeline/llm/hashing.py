@@ -17,16 +17,20 @@ TABLE = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.int64).
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+KEPT_POWERS = 1 << 21
+
 _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base**0 .. base**(n-1)`` modulo 2**64, kept for the next batch."""
+    """``base**0 .. base**(n-1)`` modulo 2**64; the first two million are kept for the next batch."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        steps = np.full(max(n, 1 << 20), base, U64)
+        steps = np.full(max(n, KEPT_POWERS), base, U64)
         steps[0] = 1
-        have = _powers[base] = np.cumprod(steps, dtype=U64)
+        have = np.cumprod(steps, dtype=U64)
+        if n <= KEPT_POWERS:
+            _powers[base] = have
     return have[:n]
 
 

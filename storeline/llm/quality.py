@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -137,17 +137,22 @@ def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
                 [*(batch.column(c)[a:b] for c in batch.schema.names), pa.array(score)], [*batch.schema.names, "score"])
 
 
-def train(docs: DataFrame, labels: DataFrame, documents: int = 6_000) -> Attention:
+def train(docs: DataFrame, labels: DataFrame, documents: int = 6_000, sample_bytes: int = 100_000_000) -> Attention:
     """Fit the model to at most ``documents`` rows of ``labels`` (``doc_id``, ``label`` 0 or 1).
 
-    That many encoded documents fit on one driver; the rows with the smallest hashes of their ids
-    are taken, with their whole texts. Labels that are null or have no document are passed over. Without both labels the model scores every text 0.5.
+    The rows with the smallest hashes of their ids are taken, with their whole texts, up to ``sample_bytes`` of
+    text in all; that many fit on one driver once encoded. Labels that are null or have no document are passed over. Without both labels the model scores every text 0.5.
     """
     spark = docs.sparkSession
     prepare(spark)
     known = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label")
     chosen = cut(known.orderBy(F.xxhash64("doc_id"), "label").limit(documents))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    order = (F.xxhash64("doc_id"), "doc_id", "label", "size")
+    sizes = texts.select("doc_id", "label", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"))
+    sizes = cut(sizes.withColumn("total", F.sum("size").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))))
+    beyond = sizes.where(F.col("total") >= sample_bytes).select("doc_id").distinct()
+    texts = texts.join(F.broadcast(beyond), "doc_id", "left_anti").select(
         F.col("label").cast("int").alias("label"), "text")
     bags = texts.mapInArrow(_encode, "label int, bag binary").collect()
     model = Attention.new()
