@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm import decontamination, line_spread, near_duplicates, packing, quality
-from storeline.llm.common import cut, if_small
+from storeline.llm.common import cut, free_name, if_small, numbered
 from storeline.session import scratch_folder
 from storeline.sources.tables import read_table
 
@@ -30,38 +30,29 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         *[F.char_length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
 
 
-def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_``, a number that no other row has.
-
-    Ids can be missing or repeated. The rows are written to the shared checkpoint folder, so that
-    their numbers stay the same whenever they are read.
-    """
-    path = f"{scratch_folder(spark, 'rows')}/docs"
-    docs.withColumn("row_", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, the one with the smallest id."""
-    rows = number_rows(spark, docs)
-    groups = cut(near_duplicates.near_duplicates(rows.select(F.col("row_").alias("doc_id"), "text"), words=5, percent=80)
-                 .select(F.col("doc_id").alias("row_"), F.col("component_id").alias("group"), "kept"))
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    groups = cut(near_duplicates.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), words=5, percent=80)
+                 .select(F.col("doc_id").alias(row), F.col("component_id").alias("group"), "kept"))
     shared = cut(groups.where("not kept").select("group").distinct())
-    members = cut(groups.join(if_small(shared), "group").join(rows.select("row_", "doc_id"), "row_"))
+    members = cut(groups.join(if_small(shared), "group").join(rows.select(row, "doc_id"), row))
     first = members.groupBy("group").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_")).alias("first")).select("first.row_")
-    others = cut(members.select("row_").join(first, "row_", "left_anti"))
-    return rows.join(if_small(others), "row_", "left_anti").select(*docs.columns)
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", row)).alias("first")).select(f"first.{row}")
+    others = cut(members.select(row).join(first, row, "left_anti"))
+    return rows.join(if_small(others), row, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark passages."""
-    rows = number_rows(spark, docs)
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
     # Computed once: a filter on top would split every text again for each use of its words.
     judged = cut(decontamination.contamination(
-        rows.select(F.col("row_").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark")).select(
-        F.col("doc_id").alias("row_"), "contaminated"))
-    return rows.join(if_small(judged.where("contaminated").select("row_")), "row_", "left_anti").select(*docs.columns)
+        rows.select(F.col(row).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark")).select(
+        F.col("doc_id").alias(row), "contaminated"))
+    return rows.join(if_small(judged.where("contaminated").select(row)), row, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
