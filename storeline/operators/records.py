@@ -30,6 +30,8 @@ VARIANT = {"id": "long", "inventory_item_id": "long", "title": "string", "sku":
            "price": "decimal(18,2)", "updated_at": "timestamp"}
 INVENTORY_ITEM = {"id": "long", "sku": "string", "cost": "decimal(18,2)", "tracked": "boolean",
                   "country_code_of_origin": "string", "updated_at": "timestamp"}
+REFUND = {"id": "long", "created_at": "timestamp", "updated_at": "timestamp", "amount": "decimal(18,2)",
+          "note": "string"}
 
 
 def _texts(fields: Mapping) -> str:

@@ -115,14 +115,40 @@ class RunResult:
     """Rows to write for the touched tenants, and the new bookmark per tenant."""
 
     table: DataFrame
-    bookmarks: DataFrame  # users_stores_id, max_updated_at, load_type
+    bookmarks: DataFrame  # users_stores_id, max_updated_at, load_type, replaced (by a Full run)
     tagged: DataFrame     # every feed row with the bookmark in force and ``_accepted``
 
 
+def _marks_from_starts(per_run: DataFrame, run_starts: DataFrame) -> DataFrame:
+    """Fold each tenant's runs into the bookmark before every run, and the last one (``_mark``).
+
+    A run moves the bookmark to its own start if it keeps any record, and it does exactly
+    when its newest record reaches the bookmark. So one row per tenant and run decides all
+    bookmarks, in one pass over each tenant's runs.
+    """
+    run = F.struct("run_id", "_run_max", "_f", "start")
+    known = per_run if "_b0" in per_run.columns else per_run.withColumn("_b0", F.lit(None).cast("timestamp"))
+    runs = known.join(run_starts, [TENANT, "run_id"], "left").groupBy(TENANT).agg(
+        F.sort_array(F.collect_list(run)).alias("runs"), F.first("_b0").alias("_b0"))
+
+    def after(state: Column, one: Column) -> Column:
+        held = F.when(one["_f"] == 0, state["mark"])  # a Full run starts from nothing
+        kept = held.isNull() | F.coalesce(one["_run_max"] >= held, F.lit(False))
+        before = F.struct(one["run_id"].alias("run_id"), held.alias("_bookmark"))
+        return F.struct(F.when(kept, F.coalesce(one["start"], held)).otherwise(held).alias("mark"),
+                        F.concat(state["before"], F.array(before)).alias("before"))
+
+    nothing = F.array().cast("array<struct<run_id:bigint,_bookmark:timestamp>>")
+    folded = runs.select(TENANT, F.aggregate("runs", F.struct(F.col("_b0").alias("mark"), nothing.alias("before")), after)
+                         .alias("state")).select(TENANT, F.col("state.mark").alias("_mark"), F.inline("state.before"))
+    return per_run.join(folded, [TENANT, "run_id"])
+
+
 def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = None,
                state_bookmarks: DataFrame | None = None, full_runs: Sequence[int] = (),
                load_times: DataFrame | None = None,
-               failed_batches: DataFrame | None = None) -> RunResult:
+               failed_batches: DataFrame | None = None,
+               run_starts: DataFrame | None = None) -> RunResult:
     """Apply the runs in ``rows`` in run order to ``state``.
 
     ``rows``: feed rows with the spec's columns, ``run_id`` and the ordering
@@ -131,6 +157,8 @@ def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = N
     run ids loaded in Full mode (a tenant's earliest run in ``rows``).
     ``load_times``: ``(users_stores_id, run_id, load_time)`` for the stamp
     column. ``failed_batches``: ``(users_stores_id, run_id)`` batches to skip.
+    ``run_starts``: ``(users_stores_id, run_id, start)``; with it, the bookmark
+    is the start of the last run that kept a record, not the greatest ``updated_at``.
     """
     keys = spec.keys
     full = F.col("run_id").isin(list(full_runs)) if full_runs else F.lit(False)
@@ -155,7 +183,10 @@ def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = N
             F.greatest(F.col("_prior"), F.col("_b0")))
     else:
         prior = F.col("_prior")
-    per_run = per_run.withColumn("_bookmark", prior)
+    if run_starts is None:
+        per_run = per_run.withColumn("_bookmark", prior)
+    else:
+        per_run = _marks_from_starts(per_run, run_starts)
 
     tagged = rows.join(per_run.select(TENANT, "run_id", "_bookmark"), [TENANT, "run_id"])
     keep = F.col("_full") | F.col("_bookmark").isNull()
@@ -229,19 +260,23 @@ def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = N
             F.max("_run_max").alias("_m"), F.max("_prior").alias("_p"),
             F.max("_has_full").alias("_hf"),
             F.max_by(F.col("_f"), "run_id").alias("_last_full"),
+            *([F.first("_mark").alias("_mark")] if run_starts is not None else []),
             *([F.first("_b0", ignorenulls=True).alias("_b0")] if state_bookmarks is not None
               else []))
         new = F.col("_m") if state_bookmarks is None else F.when(
             F.col("_hf") == 1, F.col("_m")).otherwise(F.greatest(F.col("_m"), F.col("_b0")))
+        if run_starts is not None:
+            new = F.col("_mark")
         marks = marks.select(TENANT, new.alias("max_updated_at"),
                              F.when(F.col("_last_full") == 1, "Full").otherwise("Incremental")
-                              .alias("load_type"))
+                              .alias("load_type"), (F.col("_hf") == 1).alias("replaced"))
     else:
         # No update time to bookmark: record when the tenant's latest run started.
         starts = rows.groupBy("run_id").agg(F.min("fetched_at").alias("_start"))
         marks = (per_run.join(starts, "run_id")
                  .groupBy(TENANT).agg(F.max_by("_start", "run_id").alias("max_updated_at"))
-                 .select(TENANT, "max_updated_at", F.lit("Incremental").alias("load_type")))
+                 .select(TENANT, "max_updated_at", F.lit("Incremental").alias("load_type"),
+                         F.lit(False).alias("replaced")))
     return RunResult(table.select(*spec.columns, RUN), marks, tagged)
 
 
@@ -324,11 +359,13 @@ class TableStore:
 
 
 def _merge_marks(mine: DataFrame, new: DataFrame, table: str) -> DataFrame:
+    """The bookmarks of one table after a load. A tenant whose table a Full run replaced starts anew, also
+    if later runs followed it: what an older bookmark stood for is no longer stored."""
     j = mine.drop("table_name").join(new.withColumnRenamed("load_type", "_lt"), TENANT,
                                      "full_outer")
     touched = F.col("_lt").isNotNull()
     return j.select(TENANT, F.lit(table).alias("table_name"),
                     F.when(touched, F.col("_lt")).otherwise(F.col("load_type")).alias("load_type"),
-                    F.when(F.col("_lt") == "Full", F.coalesce("max_updated_at", "last_watermark"))
+                    F.when(F.col("replaced"), F.coalesce("max_updated_at", "last_watermark"))
                      .when(touched, F.greatest("max_updated_at", "last_watermark"))
                      .otherwise(F.col("last_watermark")).alias("last_watermark"))

@@ -60,6 +60,16 @@ def test_replaying_a_run_changes_nothing(spark, small, scratch):
     assert again == before
 
 
+@pytest.mark.parametrize("table", ["orders", "customers"])
+def test_replaying_older_runs_loses_nothing_later(spark, small, scratch, table):
+    """Runs 1-6, then 1-3 again, then 4-6 give the table of one replay."""
+    want = sorted(spark_rows(ingest.load_entity(spark, small, table, 1, 6, store_root=scratch + "/one"))[1], key=str)
+    ingest.load_entity(spark, small, table, 1, 6, store_root=scratch + "/two")
+    ingest.load_entity(spark, small, table, 1, 3, store_root=scratch + "/two")
+    got = ingest.load_entity(spark, small, table, 4, 6, full_first=False, store_root=scratch + "/two")
+    assert sorted(spark_rows(got)[1], key=str) == want
+
+
 def test_full_load_keeps_first_arrival_and_other_tenants(spark, scratch):
     spec = SPECS["orders"]
     cols = {c: None for c in spec.columns}
