@@ -36,6 +36,8 @@ from storeline.operators import sinks, versions
 from storeline.session import make_folder
 
 RUN = "_run_id"
+BUCKET = "_bucket"
+LAYOUT = "_bucket_of_"  # the partition column's name ends with the number of buckets
 
 
 @dataclass(frozen=True)
@@ -148,7 +150,7 @@ def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = N
                state_bookmarks: DataFrame | None = None, full_runs: Sequence[int] = (),
                load_times: DataFrame | None = None,
                failed_batches: DataFrame | None = None,
-               run_starts: DataFrame | None = None) -> RunResult:
+               run_starts: DataFrame | None = None, buckets: int = 1) -> RunResult:
     """Apply the runs in ``rows`` in run order to ``state``.
 
     ``rows``: feed rows with the spec's columns, ``run_id`` and the ordering
@@ -159,6 +161,8 @@ def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = N
     column. ``failed_batches``: ``(users_stores_id, run_id)`` batches to skip.
     ``run_starts``: ``(users_stores_id, run_id, start)``; with it, the bookmark
     is the start of the last run that kept a record, not the greatest ``updated_at``.
+    With ``buckets``, the result holds only the buckets of a tenant that its batch reaches; they
+    are numbered by a hash of the key in the column ``_bucket``.
     """
     keys = spec.keys
     full = F.col("run_id").isin(list(full_runs)) if full_runs else F.lit(False)
@@ -197,7 +201,9 @@ def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = N
     tagged = tagged.withColumn("_accepted", keep)
     accepted = tagged.where(keep)
 
-    touched = accepted.select(TENANT).distinct()
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    touched = accepted.select(TENANT, bucket.alias(BUCKET)).distinct()
+    numbered = None if state is None else state.withColumn(BUCKET, bucket)
     replaced = per_run.where(F.col("_has_full") == 1).select(TENANT).distinct()
     if state is not None:
         # Versions from runs at or before the run that last wrote a key are
@@ -215,7 +221,7 @@ def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = N
             accepted, keys, [F.col("run_id").desc(), *order]).select(
             *keys, *cols, F.col("run_id").alias(RUN))
         if state is not None:
-            kept = (state.join(touched, TENANT, "left_semi")
+            kept = (numbered.join(touched, [TENANT, BUCKET], "left_semi")
                          .join(replaced, TENANT, "left_anti")
                          .join(winners.select(*keys), keys, "left_anti"))
             table = kept.select(*keys, *cols, RUN).unionByName(winners)
@@ -230,7 +236,7 @@ def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = N
         else:
             cand = cand.withColumn("load_time", F.lit(None).cast("timestamp"))
         if state is not None:
-            prev = (state.join(touched, TENANT, "left_semi")
+            prev = (numbered.join(touched, [TENANT, BUCKET], "left_semi")
                          .join(replaced, TENANT, "left_anti")
                          .select(*keys, *cols, RUN)
                          .withColumn("load_time", F.lit(None).cast("timestamp")))
@@ -277,16 +283,30 @@ def apply_runs(spec: EntitySpec, rows: DataFrame, *, state: DataFrame | None = N
                  .groupBy(TENANT).agg(F.max_by("_start", "run_id").alias("max_updated_at"))
                  .select(TENANT, "max_updated_at", F.lit("Incremental").alias("load_type"),
                          F.lit(False).alias("replaced")))
-    return RunResult(table.select(*spec.columns, RUN), marks, tagged)
+    table = table.select(*spec.columns, RUN)
+    if buckets > 1:
+        table = table.withColumn(BUCKET, bucket)
+        if state is not None:
+            # A Full run also empties the buckets it has no row for: each gets one row without a
+            # key, which reads leave out, so that the write replaces what the bucket held.
+            gaps = replaced.withColumn(BUCKET, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))).join(
+                table.select(TENANT, BUCKET).distinct(), [TENANT, BUCKET], "left_anti")
+            table = table.unionByName(gaps, allowMissingColumns=True)
+    return RunResult(table, marks, tagged)
 
 
 class TableStore:
     """Entity tables and the bookmark table under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str,
-                 initial_bookmarks: DataFrame | None = None):
-        """``initial_bookmarks`` stands in for the bookmark table until one is written."""
-        self.spark = spark
+                 initial_bookmarks: DataFrame | None = None, buckets: int = 1):
+        """``initial_bookmarks`` stands in for the bookmark table until one is written.
+
+        New tables keep each tenant in ``buckets`` folders by a hash of the record's key. A load then
+        rewrites only the folders that its records reach, which pays off once a tenant's
+        batch is much smaller than its table. Tables that exist keep their number.
+        """
+        self.spark, self.buckets = spark, buckets
         self.root = root.rstrip("/")
         self.initial_bookmarks = initial_bookmarks
         make_folder(spark, self.root)
@@ -295,7 +315,16 @@ class TableStore:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame | None:
-        return sinks.read_stored(self.spark, self.path(table))
+        stored = sinks.read_stored(self.spark, self.path(table))
+        layout = [] if stored is None else [c for c in stored.columns if c.startswith(LAYOUT)]
+        return stored.where(F.col(RUN).isNotNull()).drop(*layout) if layout else stored
+
+    def buckets_of(self, table: str) -> int:
+        """How many buckets the stored table has for each tenant, or would get."""
+        stored = sinks.read_stored(self.spark, self.path(table))
+        if stored is None:
+            return self.buckets
+        return next((int(c.removeprefix(LAYOUT)) for c in stored.columns if c.startswith(LAYOUT)), 1)
 
     def bookmarks(self) -> DataFrame | None:
         versions_ = sinks.finished(self.spark, self.path("_bookmarks"), "version-")
@@ -304,7 +333,11 @@ class TableStore:
         return self.spark.read.parquet(f"{self.path('_bookmarks')}/version-{versions_[-1]}")
 
     def write(self, table: str, rows: DataFrame) -> None:
-        sinks.write_tenants(rows, self.path(table))
+        if BUCKET not in rows.columns:
+            sinks.write_tenants(rows, self.path(table))
+        else:
+            layout = f"{LAYOUT}{self.buckets_of(table)}"
+            sinks.write_tenants(rows.withColumnRenamed(BUCKET, layout), self.path(table), TENANT, layout)
 
     def write_bookmarks(self, rows: DataFrame) -> None:
         """Write the bookmark table, which is small (tenants x tables), as a new version.
@@ -349,7 +382,8 @@ class TableStore:
         if marks is not None and spec.uses_bookmark:
             state_marks = marks.where(F.col("table_name") == spec.table).select(
                 TENANT, "last_watermark")
-        result = apply_runs(spec, rows, state=state, state_bookmarks=state_marks, **kw)
+        result = apply_runs(spec, rows, state=state, state_bookmarks=state_marks,
+                            buckets=target.buckets_of(spec.table), **kw)
         # Dynamic overwrite reads the old partitions in the tasks and swaps
         # them only at job commit, so the table can be its own input.
         target.write(spec.table, result.table)

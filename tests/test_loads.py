@@ -1,5 +1,7 @@
 """Loads: the one-job replay of many runs equals applying the runs one at a time."""
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,33 @@ def test_replaying_older_runs_loses_nothing_later(spark, small, scratch, table):
     assert sorted(spark_rows(got)[1], key=str) == want
 
 
+def test_a_load_rewrites_only_the_buckets_it_reaches(spark, small, scratch):
+    spec = SPECS["orders"]
+    rows = ingest.feed_rows(spark, small, spec)
+    plain, store = TableStore(spark, scratch + "/plain"), TableStore(spark, scratch + "/buckets", buckets=8)
+    same = lambda: sorted(spark_rows(plain.read("orders"))[1], key=str) == sorted(spark_rows(store.read("orders"))[1], key=str)
+    files = lambda: {str(p.relative_to(store.path("orders"))): p.stat().st_mtime_ns
+                     for p in pathlib.Path(store.path("orders")).rglob("*.parquet")}
+    for target in (plain, store):
+        target.load(spec, rows.where("run_id = 1"), full_runs=[1])
+    assert same()
+    tenant = rows.where("run_id = 1").groupBy(TENANT).count().orderBy(F.desc("count")).first()[0]
+    one = rows.where(f"run_id = 1 and {TENANT} = {tenant}").orderBy(F.desc("updated_at"), "id").limit(1).withColumns(
+        {"run_id": F.lit(2).cast("long"), "order_name": F.lit("changed")}).checkpoint()
+    before = files()
+    store = TableStore(spark, scratch + "/buckets")  # the layout is that of the stored table
+    for target in (plain, store):
+        target.load(spec, one)
+    after = files()
+    assert same() and store.read("orders").where("order_name = 'changed'").count() == 1
+    changed = {name.rsplit("/", 1)[0] for name in before.keys() ^ after.keys()}
+    assert len(changed) == 1 and changed.pop().startswith(f"{TENANT}={tenant}/") and len(before) > 10
+    # A Full run with one order leaves nothing in the tenant's other buckets.
+    for target in (plain, store):
+        target.load(spec, one.withColumn("run_id", F.lit(3).cast("long")), full_runs=[3])
+    assert same() and store.read("orders").where(F.col(TENANT) == tenant).count() == 1
+
+
 def test_full_load_keeps_first_arrival_and_other_tenants(spark, scratch):
     spec = SPECS["orders"]
     cols = {c: None for c in spec.columns}
