@@ -1,26 +1,27 @@
 """Streaming totals over the order feed: daily revenue and all-time KPIs per store.
 
-Both streams keep the newest version of every order in a state table (keyed
-by tenant and order id, partitioned by tenant). A micro-batch finds the
-versions that are newer than the stored ones (an older, late version
-changes nothing), recomputes only the result cells those versions touch from
-the prospective state, writes the result, and then writes the state. The
-result is a function of the state, so replaying a micro-batch after a failure
-at any point gives the same tables. No event-time watermark is used: updates
-of any age apply.
+Both streams keep the newest version of every order; an older version that arrives late changes
+nothing. Daily revenue keeps it as keyed state of the stream and adds each micro-batch's
+changes to the stored days. The all-time KPIs keep it in a state table partitioned by tenant: a
+micro-batch works out the totals of the tenants it touches from the prospective state, writes them, and then
+writes the state, so replaying it after a failure gives the same tables. No event-time
+watermark is used: updates of any age apply.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storeline import TENANT
 from storeline.functions.dates import local_date
 from storeline.operators import sinks
 from storeline.operators.sales import MONEY_SUM
 from storeline.operators.versions import first_per_key, order_newest
-from storeline.session import configure
+from storeline.session import configure, ship_package
 from storeline.streaming.runs import landed_schema, run_stream, stream_of
 
 KEYS = [TENANT, "id"]
@@ -70,53 +71,91 @@ class OrderState:
         sinks.write_tenants(rows.select(*STATE_COLUMNS), self.path)
 
 
-def daily_cells(rows: DataFrame) -> DataFrame:
-    """Orders and sales per tenant and UTC processed date."""
-    return (rows.withColumn("sales_date", local_date("processed_at", "UTC"))
-                .groupBy(TENANT, "sales_date")
-                .agg(F.count(F.lit(1)).alias("orders"),
-                     F.sum("total_price").cast(MONEY_SUM).alias("total_sales")))
+DAILY = f"{TENANT} long, sales_date date, orders long, total_sales decimal(38,2)"
+NEWEST = "updated_at long, run_id long, page_no int, position int, sales_date date, total_price decimal(18,2)"
 
 
-def daily_revenue_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
-    """Apply one micro-batch of order rows to the daily revenue table."""
-    state = OrderState(spark, root)
-    result_path = f"{root.rstrip('/')}/daily_revenue"
-    stored = state.read()
-    newer = newer_versions(batch, stored).persist()
+def newest_orders() -> StatefulProcessor:
+    """The stream's processor. Its class is made here so that Spark sends it whole: the process that asks it for
+    its state on the driver can't import this package."""
+    class NewestOrder(StatefulProcessor):
+        """Keeps an order's newest version as state, and tells what a newer one changes in the daily totals.
+
+        The state of one order is a few values, so a micro-batch costs as much as the orders in it.
+        """
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.newest = handle.getValueState("newest", NEWEST)
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+            old = self.newest.get() if self.newest.exists() else None
+            new = max((tuple(row[name] for name in (*VERSION, "sales_date", "total_price")) for row in rows), key=lambda v: v[:4])
+            if old is not None and tuple(old)[:4] >= new[:4]:
+                return
+            self.newest.update(new)
+            for version, sign in ((old, -1), (new, 1)):
+                if version is not None and version[4] is not None:
+                    price = version[5]
+                    yield Row(users_stores_id=key[0], sales_date=version[4], orders=sign,
+                              total_sales=None if price is None else sign * price, priced=0 if price is None else sign)
+
+        def close(self) -> None:
+            pass
+
+    return NewestOrder()
+
+
+def add_to_days(spark: SparkSession, path: str, changes: DataFrame, batch_id: int) -> None:
+    """Add one micro-batch's changes to the stored daily totals of the tenants they concern.
+
+    Every row of a tenant names the micro-batch that wrote it. A micro-batch that is processed again after a failure
+    passes over the tenants it had already written, so each change counts once.
+    """
+    changes = changes.groupBy(TENANT, "sales_date").agg(
+        *[F.sum(name).alias(name) for name in ("orders", "total_sales", "priced")]).persist()
     try:
-        if newer.isEmpty():
-            return
-        cells = (newer.select(TENANT, local_date("processed_at").alias("sales_date"))
-                 .unionByName(newer.where("_replaces").select(
-                     TENANT, local_date("old_processed_at").alias("sales_date")))
-                 .where(F.col("sales_date").isNotNull()).distinct())
-        future = prospective_state(stored, newer)
-        dated = future.withColumn("sales_date", local_date("processed_at", "UTC"))
-        fresh = daily_cells(dated.join(cells, [TENANT, "sales_date"], "left_semi")
-                            .where(F.col("processed_at").isNotNull()).drop("sales_date"))
-        current = sinks.read_stored(spark, result_path)
-        touched = newer.select(TENANT).distinct()
-        if current is not None:
-            kept = (current.join(touched, TENANT, "left_semi")
-                           .join(cells, [TENANT, "sales_date"], "left_anti"))
-            fresh = kept.select(*fresh.columns).unionByName(fresh)
-        # Result first, then state: a replay recomputes the same cells.
-        sinks.write_tenants(fresh.checkpoint(eager=True), result_path)
-        state.write(future.checkpoint(eager=True))
+        stored = sinks.read_stored(spark, path)
+        if stored is not None:
+            done = stored.where(F.col("batch_id") >= batch_id).select(TENANT).distinct()
+            changes = changes.join(done, TENANT, "left_anti")
+            mine = stored.join(changes.select(TENANT).distinct(), TENANT, "left_semi").drop("batch_id")
+            changes = mine.unionByName(changes)
+        # Days that an order has left stay with zeros: they tell which micro-batch wrote them.
+        days = changes.groupBy(TENANT, "sales_date").agg(
+            F.sum("orders").alias("orders"), F.sum("total_sales").cast(MONEY_SUM).alias("total_sales"),
+            F.sum("priced").alias("priced")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        sinks.write_tenants(days.checkpoint(eager=True), path)
     finally:
-        newer.unpersist()
+        changes.unpersist()
 
 
 def stream_daily_revenue(spark: SparkSession, feed_path: str, root: str,
                          files_per_batch: int | None = None) -> DataFrame:
+    """Daily orders and sales per tenant, by UTC processed date, kept current from the order feed.
+
+    The newest version of every order is keyed state of the stream. A newer version takes back what the
+    older one had added to its day; an older one that arrives late changes nothing.
+    """
     configure(spark)
-    schema = landed_schema(spark, feed_path)
-    source = stream_of(spark, feed_path, schema, files_per_batch)
-    run_stream(spark, source, lambda df, i: daily_revenue_batch(spark, root, df),
-               f"{root.rstrip('/')}/_checkpoints/daily_revenue")
-    return sinks.read_stored(spark, f"{root.rstrip('/')}/daily_revenue").select(
-        TENANT, "sales_date", "orders", "total_sales")
+    ship_package(spark)
+    path = f"{root.rstrip('/')}/daily_revenue"
+    orders = stream_of(spark, feed_path, landed_schema(spark, feed_path), files_per_batch).select(
+        *KEYS, F.unix_micros("updated_at").alias("updated_at"), *VERSION[1:], local_date("processed_at", "UTC").alias("sales_date"), "total_price")
+    changes = orders.groupBy(*KEYS).transformWithState(
+        newest_orders(), DAILY + ", priced long", outputMode="Update", timeMode="None")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        run_stream(spark, changes, lambda df, i: add_to_days(spark, path, df, i),
+                   f"{root.rstrip('/')}/_checkpoints/daily_revenue", output_mode="update")
+    finally:
+        spark.conf.set(provider, before)
+    stored = sinks.read_stored(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], DAILY)
+    return stored.where("orders > 0").select(
+        TENANT, "sales_date", "orders", F.when(F.col("priced") > 0, F.col("total_sales")).alias("total_sales"))
 
 
 KPI_COLUMNS = (TENANT, "total_orders", "total_sales", "total_customers", "refunded_orders")

@@ -1,6 +1,8 @@
 """Streams end equal to the batch results, however the input is split or restarted."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +96,22 @@ def test_daily_revenue_in_pieces_with_late_versions(spark, small, scratch):
     assert_same(got, small, sql)
 
 
+def test_daily_revenue_counts_each_change_once(spark, small, scratch):
+    """Stopped between micro-batches, and with the last micro-batch written but processed again."""
+    landing, out = scratch + "/landing", scratch + "/out"
+    sql = totals_sql.STREAM_DAILY_REVENUE_SQL
+    for upto, runs in ((2, [1, 2]), (4, [3, 4])):
+        _land(spark, small, "order_feed", f"{landing}/{upto}", [(runs, None)])
+        got = totals.stream_daily_revenue(spark, landing, out)
+        assert_same(got, small, sql.replace("FROM order_feed", f"FROM order_feed WHERE run_id <= {upto}"))
+    changes = spark.createDataFrame([(1007, dt.date(2024, 1, 5), 1, Decimal(5), 1)], totals.DAILY + ", priced long")
+    before = _rows(totals.stream_daily_revenue(spark, landing, out))
+    tenant = got.select("users_stores_id").first()[0]
+    last = spark.read.parquet(out + "/daily_revenue").where(f"users_stores_id = {tenant}").first().batch_id
+    totals.add_to_days(spark, out + "/daily_revenue", changes.withColumn("users_stores_id", F.lit(tenant).cast("long")), last)
+    assert _rows(totals.stream_daily_revenue(spark, landing, out)) == before
+
+
 def test_order_stream_resumes_after_a_final_flush(spark, small, scratch):
     landing = scratch + "/landing"
     store_root = scratch + "/store"
