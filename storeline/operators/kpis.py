@@ -10,7 +10,9 @@ list, never through a cross join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline import TENANT
@@ -105,6 +107,33 @@ def kpi_by_preset(orders: DataFrame, refunds: DataFrame, tenants: DataFrame,
                 .select(TENANT, "preset", "start_date", "end_date", *_kpi_columns()))
 
 
+def active_customers(orders: DataFrame, tenants: DataFrame, from_date: str, to_date: str,
+                     spans: Sequence[int] = (7, 30, 60, 90, 365), zone: str = "UTC") -> DataFrame:
+    """Distinct emails that ordered in the last N days, for every tenant, day and N of ``spans``.
+
+    A customer who orders counts from that day until N days later, or until the next order takes over.
+    So each order day adds one where its stretch starts and takes one away behind its end, and a running
+    sum over the days counts the customers: exact, and no order is compared with every day it counts for.
+    """
+    day = local_date("processed_at", zone)
+    days = (orders.where(F.col("email").isNotNull()).select(TENANT, "email", day.alias("day"))
+            .where(F.col("day") <= F.lit(to_date).cast("date")).distinct())
+    following = F.lead("day").over(Window.partitionBy(TENANT, "email").orderBy("day"))
+    stretches = days.withColumn("next", following).select(TENANT, "day", "next", F.explode(
+        F.array(*map(F.lit, spans))).alias("span"))
+    first = F.greatest("day", F.lit(from_date).cast("date"))
+    behind = F.least(F.date_add("day", F.col("span")), "next")
+    steps = stretches.withColumns({"first": first, "behind": behind}).where("first < behind").select(
+        TENANT, "span", F.inline(F.array(F.struct(F.col("first").alias("day"), F.lit(1).alias("step")),
+                                         F.struct(F.col("behind").alias("day"), F.lit(-1).alias("step")))))
+    totals = steps.groupBy(TENANT, "day").agg(*[
+        F.sum(F.when(F.col("span") == n, F.col("step"))).alias(f"_{n}") for n in spans])
+    grid = tenants.select(TENANT, F.explode(F.sequence(F.lit(from_date).cast("date"), F.lit(to_date).cast("date"))).alias("day"))
+    so_far = Window.partitionBy(TENANT).orderBy("day")  # one row per day of the calendar
+    return grid.join(totals, [TENANT, "day"], "left").select(TENANT, "day", *[
+        F.coalesce(F.sum(f"_{n}").over(so_far), F.lit(0)).alias(f"active_{n}") for n in spans])
+
+
 def daily_orders_revenue(window_orders: DataFrame, zone: str = "UTC",
                          day_column: str = "created_at") -> DataFrame:
     """Orders and revenue per tenant and local day of ``day_column``."""

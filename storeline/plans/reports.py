@@ -221,3 +221,10 @@ def monthly_net_sales(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     orders = versions.current_orders(wh.order_feed, (TENANT, "id", "currency", "processed_at", "total_price"))
     return monthly.monthly_net_sales(orders, versions.current_refunds(wh.refund_feed))
+
+
+def active_customers_trend(spark: SparkSession, folder: str, from_date=FROM_DATE, to_date=TO_DATE,
+                           zone: str = ZONE) -> DataFrame:
+    """Per store and day, how many different customers ordered in the last 7, 30, 60, 90 and 365 days."""
+    orders = versions.current_orders(_wh(spark, folder).order_feed, (TENANT, "id", "processed_at", "email"))
+    return kpis.active_customers(orders, _tenants(spark, folder), from_date, to_date, zone=zone)

@@ -296,3 +296,18 @@ SELECT users_stores_id, CAST(date_trunc('month', timezone('UTC', time)) AS DATE)
        CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS refunded,
        CAST(coalesce(sum(sold), 0) - coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS net_sales
 FROM entries GROUP BY ALL"""
+
+
+ACTIVE_CUSTOMERS_TREND_SQL = "WITH" + CURRENT_ORDERS + """,
+bought AS (SELECT DISTINCT users_stores_id, email, CAST(timezone('UTC', processed_at) AS DATE) AS bought_on
+           FROM current_orders WHERE email IS NOT NULL AND processed_at IS NOT NULL),
+days AS (SELECT users_stores_id, CAST(d.day AS DATE) AS day
+         FROM user_shops, (SELECT unnest(generate_series(DATE '2024-06-25', DATE '2025-06-24', INTERVAL 1 DAY)) AS day) d)
+SELECT d.users_stores_id, d.day,
+       count(DISTINCT email) FILTER (bought_on > d.day - 7) AS active_7,
+       count(DISTINCT email) FILTER (bought_on > d.day - 30) AS active_30,
+       count(DISTINCT email) FILTER (bought_on > d.day - 60) AS active_60,
+       count(DISTINCT email) FILTER (bought_on > d.day - 90) AS active_90,
+       count(DISTINCT email) AS active_365
+FROM days d LEFT JOIN bought b ON b.users_stores_id = d.users_stores_id AND bought_on BETWEEN d.day - 364 AND d.day
+GROUP BY ALL"""

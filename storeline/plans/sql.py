@@ -3,7 +3,8 @@
 The stored state of every entity is registered as a temporary view (orders,
 products, variants, inventory_items, refunds, customers, and the directory
 tables), and the user's query runs through ``spark.sql`` with bound named
-parameters, never string formatting. The views are lazy: a query that reads
+parameters, never string formatting. It can also call the reports as table functions (see
+``report_functions``). The views are lazy: a query that reads
 two columns of one table scans only those.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storeline import TENANT
 from storeline.operators import versions
 from storeline.plans import customer_reports
+from storeline.plans.report_functions import register_functions
 from storeline.session import configure
 from storeline.sources.tables import Warehouse
 
@@ -54,6 +56,7 @@ def run_sql(spark: SparkSession, folder: str, query: str = SALES_BY_STORE,
     """Run ``query`` with named parameters over the entity tables of ``folder``."""
     import datetime as dt
     register_views(spark, folder)
+    register_functions(spark, folder)
     if params is None and query is SALES_BY_STORE:
         params = {"start": dt.datetime(2024, 6, 25, tzinfo=dt.timezone.utc),
                   "end": dt.datetime(2025, 6, 25, tzinfo=dt.timezone.utc)}

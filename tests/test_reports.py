@@ -27,6 +27,7 @@ CASES = [
     ("bought_together", reports_sql.BOUGHT_TOGETHER_SQL),
     ("customer_cohorts", reports_sql.CUSTOMER_COHORTS_SQL),
     ("monthly_net_sales", reports_sql.MONTHLY_NET_SALES_SQL),
+    ("active_customers_trend", reports_sql.ACTIVE_CUSTOMERS_TREND_SQL),
 ]
 
 
