@@ -15,7 +15,9 @@ replays pages recorded earlier, for tests and backfills without network.
 Access tokens are read on the executor from a per-shop environment variable
 and never enter rows, options or logs.
 
-``StoreApiDataSource`` exposes the same fetch as ``spark.read.format("store_api")``.
+``StoreApiDataSource`` exposes the same fetch as ``spark.read.format("store_api")``, and ``StoreRecordsDataSource``
+gives one row per record as ``store_records``: filters on the store, the resource and ``updated_at``
+decide what is requested at all.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ from storeline import TENANT
 
 PAGE_SCHEMA = (f"{TENANT} long, resource string, url string, page_no int, status int, "
                "link string, body string, fetched_at timestamp")
+RECORD_SCHEMA = f"{TENANT} long, resource string, updated_at timestamp, record string, url string, fetched_at timestamp"
 API_VERSION = "2024-01"
 PAGE_SIZE = 250
 NEXT_LINK = re.compile(r'<([^>]*)>\s*;\s*rel="?next"?')
@@ -177,6 +180,14 @@ def _whole(body: str, resource: str) -> bool:
         return False
 
 
+def _instant(record: object) -> dt.datetime | None:
+    """When a record was last updated, None if it doesn't say."""
+    try:
+        return dt.datetime.fromisoformat(record["updated_at"]).astimezone(dt.timezone.utc)
+    except (KeyError, TypeError, ValueError):
+        return None
+
+
 def walk(transport, tenant: int, resource: str, url: str) -> Iterator[tuple]:
     """Yield every page of one request, following next links to the last page.
 
@@ -252,7 +263,8 @@ def replay_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 try:
-    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+    from pyspark.sql.datasource import (DataSource, DataSourceReader, EqualTo, GreaterThan, GreaterThanOrEqual, In,
+                                        InputPartition)
 
     class _RequestPartition(InputPartition):
         def __init__(self, requests: list[dict]):
@@ -291,31 +303,69 @@ try:
         def reader(self, schema):
             return StoreApiReader(self.options)
 
+    class StoreRecordsReader(StoreApiReader):
+        """Reads records, and requests only what the query's filters let through."""
+
+        def pushFilters(self, filters):
+            for one in filters:
+                name = one.attribute[0] if len(getattr(one, "attribute", ())) == 1 else None
+                if name in (TENANT, "resource") and isinstance(one, (EqualTo, In)):
+                    wanted = set(one.value) if isinstance(one, In) else {one.value}
+                    self.requests = [r for r in self.requests if r[name] in wanted]
+                    continue
+                if name == "updated_at" and isinstance(one, (GreaterThan, GreaterThanOrEqual)):
+                    moment = one.value if one.value.tzinfo else one.value.replace(tzinfo=dt.timezone.utc)
+                    since = moment.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+                    self.requests = [{**r, "since": max(r.get("since") or "", since)} for r in self.requests]
+                yield one  # Spark still checks it: the API takes whole seconds, and may send more than it was asked for
+
+        def read(self, partition):
+            for tenant, resource, url, _, status, _, body, fetched_at in super().read(partition):
+                for record in json.loads(body)[resource] if status == 200 and _whole(body, resource) else ():
+                    yield tenant, resource, _instant(record), json.dumps(record), url, fetched_at
+
+    class StoreRecordsDataSource(StoreApiDataSource):
+        """``spark.read.format("store_records")`` with the options of ``store_api``."""
+
+        @classmethod
+        def name(cls):
+            return "store_records"
+
+        def schema(self):
+            return RECORD_SCHEMA
+
+        def reader(self, schema):
+            return StoreRecordsReader(self.options)
+
 except ImportError:  # Spark without the Python Data Source API
-    StoreApiDataSource = None
+    StoreApiDataSource = StoreRecordsDataSource = None
 
 
 def register(spark: SparkSession) -> None:
-    from storeline.session import ship_package
+    from storeline.session import configure, ship_package
+    configure(spark)
     ship_package(spark)
     if StoreApiDataSource is not None:
         spark.dataSource.register(StoreApiDataSource)
+        spark.dataSource.register(StoreRecordsDataSource)
 
 
 CHILD_SCHEMA = PAGE_SCHEMA + ", parent_id long"
 
 
 def child_url(host: str, parent_resource: str, parent_id: int, child: str,
-              page_size: int = PAGE_SIZE) -> str:
-    """First page of a child collection, e.g. ``orders/{id}/refunds.json``."""
-    return (f"https://{host}/admin/api/{API_VERSION}/{parent_resource}/{parent_id}/{child}.json"
-            f"?limit={page_size}")
+              since: str | None = None, page_size: int = PAGE_SIZE) -> str:
+    """First page of a child collection, e.g. ``orders/{id}/refunds.json``, bounded below like ``first_url``."""
+    return first_url(host, f"{parent_resource}/{parent_id}/{child}", since, page_size)
 
 
 def fetch_children(parents: DataFrame, parent_resource: str, child: str, transport_factory,
                    tasks: int | None = None) -> DataFrame:
     """Raw pages of ``child`` for every parent ``(users_stores_id, host, id)``.
 
+    With a column ``since``, the tenant's bookmark for the children, only children updated at or after it are
+    asked for.
+
     Each page is stamped with its ``parent_id``; a parent without children
     yields its (empty) first page, which unwrapping turns into no rows.
     Parents are spread over tasks by (tenant, id), so one large store's
@@ -327,16 +377,17 @@ def fetch_children(parents: DataFrame, parent_resource: str, child: str, transpo
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         for pdf in batches:
-            rows = []
-            for r in pdf.itertuples(index=False):
-                url = child_url(r.host, parent_resource, int(r.id), child)
-                rows.extend(page + (int(r.id),)
-                            for page in walk(transport, int(getattr(r, TENANT)), child, url))
-            yield pd.DataFrame(rows, columns=[TENANT, "resource", "url", "page_no", "status",
-                                              "link", "body", "fetched_at", "parent_id"])
+            pages = (page + (int(r.id),) for r in pdf.itertuples(index=False) for page in walk(
+                transport, int(getattr(r, TENANT)), child, child_url(
+                    r.host, parent_resource, int(r.id), child, None if pd.isna(r.since) else r.since)))
+            while rows := list(itertools.islice(pages, 20)):
+                yield pd.DataFrame(rows, columns=[TENANT, "resource", "url", "page_no", "status",
+                                                  "link", "body", "fetched_at", "parent_id"])
 
     n = tasks or int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (parents.select(TENANT, "host", "id").distinct()
+    since = (F.date_format("since", "yyyy-MM-dd'T'HH:mm:ss'Z'") if "since" in parents.columns
+             else F.lit(None).cast("string"))
+    return (parents.select(TENANT, "host", "id", since.alias("since")).distinct()
                    .repartition(n, TENANT, "id").mapInPandas(run, CHILD_SCHEMA))
 
 
@@ -360,12 +411,11 @@ def fetch_by_ids(keys: DataFrame, resource: str, transport_factory, chunk: int =
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         for pdf in batches:
-            rows = []
-            for r in pdf.itertuples(index=False):
-                url = first_url(r.host, resource, None, extra={"ids": r.ids})
-                rows.extend(walk(transport, int(getattr(r, TENANT)), resource, url))
-            yield pd.DataFrame(rows, columns=[TENANT, "resource", "url", "page_no", "status",
-                                              "link", "body", "fetched_at"])
+            pages = (page for r in pdf.itertuples(index=False) for page in walk(
+                transport, int(getattr(r, TENANT)), resource, first_url(r.host, resource, None, extra={"ids": r.ids})))
+            while rows := list(itertools.islice(pages, 20)):
+                yield pd.DataFrame(rows, columns=[TENANT, "resource", "url", "page_no", "status",
+                                                  "link", "body", "fetched_at"])
 
     n = tasks or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return requests.repartition(n, TENANT, "_c").mapInPandas(run, PAGE_SCHEMA)

@@ -275,3 +275,27 @@ def test_store_api_data_source_reads_recorded_pages(spark, small):
     via_tasks = {(r.users_stores_id, r.page_no, r.status, r.body)
                  for r in ingest.read_api(spark, small, recorded_run=1).collect()}
     assert via_source == via_tasks and len(via_source) > 0
+
+
+def test_filters_on_records_reach_the_requests(spark, small):
+    import json as _json
+    import os
+
+    api.register(spark)
+    first = customer_reports.customer_pages(spark, small).where("run_id = 1").select("users_stores_id").distinct()
+    requests = [r.asDict() for r in ingest.fetch_requests(spark, small).join(first, "users_stores_id", "left_semi").select(
+        "users_stores_id", "host", "resource", F.lit(None).cast("string").alias("since")).collect()]
+    records = (spark.read.format("store_records").option("requests", _json.dumps(requests))
+               .option("recordedPages", os.path.join(small, "customer_pages.parquet")).option("recordedRun", "1").load())
+    every = records.collect()
+    assert every and all("updated_at_min" not in r.url for r in every)
+    tenant, moment = every[0].users_stores_id, sorted(r.updated_at for r in every if r.updated_at)[len(every) // 2]
+    newer = records.where((F.col("updated_at") >= F.lit(moment)) & (F.col("users_stores_id") == tenant)).collect()
+    assert {r.record for r in newer} == {r.record for r in every if r.users_stores_id == tenant and r.updated_at and r.updated_at >= moment}
+    bound = spark.range(1).select(F.date_format(F.lit(moment), "yyyy-MM-dd'T'HH:mm:ss'Z'")).first()[0]
+    assert all(f"updated_at_min={bound}" in r.url for r in newer if "page_info" not in r.url)
+
+
+def test_children_are_asked_for_since_their_own_bookmark():
+    assert api.child_url("a.example", "orders", 5, "refunds", "2025-01-02T03:04:05Z").endswith(
+        "/orders/5/refunds.json?limit=250&updated_at_min=2025-01-02T03:04:05Z")
