@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storeline import TENANT
 from storeline.operators import kpis, records, sales, sinks
-from storeline.plans.loads import INVENTORY_ITEMS, ORDERS, PRODUCTS, REFUNDS, VARIANTS, TableStore
+from storeline.plans.loads import INVENTORY_ITEMS, ORDERS, PRODUCTS, REFUNDS, VARIANTS, RunResult, TableStore
 from storeline.session import configure, scratch_folder
 from storeline.sources import pages as page_ops
 from storeline.sources.tables import Warehouse
@@ -37,27 +37,34 @@ def parent_id(parent: str) -> Column:
     return F.regexp_extract("url", rf"/{parent}/(\d+)/[^/]+\.json", 1).try_cast("long")
 
 
-def _stored(store: TableStore, resource: str) -> DataFrame:
-    """The stored table of a resource; empty before its first load."""
+def stored(store: TableStore, resource: str, *internal: str) -> DataFrame:
+    """The stored table of a resource; empty before its first load. Columns named in ``internal`` are added."""
     spec, fields, names = RESOURCES[resource]
-    stored = store.read(resource)
-    if stored is None:
+    rows = store.read(resource)
+    if rows is None:
         none = store.spark.createDataFrame([], "_none string").select(F.parse_json("_none").alias("rec"))
         typed = records.typed_records(none, fields).withColumn(TENANT, F.lit(0).cast("long"))
         if resource in PARENTS:
             typed = typed.withColumn(PARENTS[resource][1], F.lit(None).cast("long"))
-        stored = typed.select(*[F.col(names.get(c, c)).alias(c) for c in spec.columns])
-    return stored.select(*spec.columns)
+        rows = typed.select(*[F.col(names.get(c, c)).alias(c) for c in spec.columns],
+                            *[F.lit(None).cast("long").alias(c) for c in internal])
+    return rows.select(*spec.columns, *internal)
 
 
 def load_pages(store: TableStore, pages: DataFrame, resource: str) -> DataFrame:
-    """Apply every run of ``pages`` to the table ``resource`` of ``store``, and return the table.
+    """Apply every run of ``pages`` to the table ``resource`` of ``store``, and return the table."""
+    apply_pages(store, pages, resource)
+    return stored(store, resource)
+
+
+def apply_pages(store: TableStore, pages: DataFrame, resource: str, commit: bool = True) -> RunResult:
+    """Apply every run of ``pages`` to the table ``resource`` of ``store``.
 
     A run keeps records updated at or after the tenant's bookmark; of a repeated
     id the newest one wins and replaces the stored row. The bookmark moves after the data is
     written: to the greatest update time, or for refunds to the start of the last run that kept
     one. Pages that aren't good, and records that fail their types, go to the store's quarantine.
-    Applying a run again changes nothing.
+    Applying a run again changes nothing. Without ``commit``, moving the bookmarks is left to the caller.
     """
     spec, fields, names = RESOURCES[resource]
     starts = {}
@@ -74,10 +81,10 @@ def load_pages(store: TableStore, pages: DataFrame, resource: str) -> DataFrame:
         sinks.write_quarantine(records.rejected(typed), f"{store.root}/_quarantine/{resource}_records")
         rows = typed.where("fail_field is null").select(
             *[F.col(names.get(c, c)).alias(c) for c in spec.columns], "run_id", "fetched_at", "page_id", "position")
-        store.load(replace(spec, full_order=NEWEST, latest_order=NEWEST), rows, **starts)
+        result = store.load(replace(spec, full_order=NEWEST, latest_order=NEWEST), rows, commit=commit, **starts)
+        return result if commit else replace(result, bookmarks=result.bookmarks.checkpoint())
     finally:
         typed.unpersist()
-    return _stored(store, resource)
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +134,7 @@ def pages_to_dashboard(spark: SparkSession, folder: str, from_date: str = "2025-
             load_pages(store, pages, resource)
         except Exception:
             LOG.exception("Loading %s failed; the other tables go on", resource)
-    orders, refunds, products = (_stored(store, r) for r in ("orders", "refunds", "products"))
+    orders, refunds, products = (stored(store, r) for r in ("orders", "refunds", "products"))
     window = sales.window_orders(orders, from_date, to_date)
     tenants = Warehouse(spark, folder).table("user_shops", [TENANT])
     titled = sales.with_product_titles(sales.product_revenue(sales.line_revenue(window)), products)
