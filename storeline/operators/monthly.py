@@ -67,3 +67,34 @@ def monthly_net_sales(orders: DataFrame, refunds: DataFrame) -> DataFrame:
               .agg(F.sum("e.orders").alias("orders"), F.sum("e.gross_sales").cast(MONEY_SUM).alias("gross_sales"),
                    F.sum("e.refunds").alias("refunds"), F.sum("e.refunded").cast(MONEY_SUM).alias("refunded")))
     return totals.withColumn("net_sales", (F.col("gross_sales") - F.col("refunded")).cast(MONEY_SUM))
+
+
+def sales_restatements(order_versions: DataFrame) -> DataFrame:
+    """What each run changed in the monthly sales reported before it, split into new orders and corrections.
+
+    An order enters the month of its newest version and leaves the month it was in before. Only these
+    movements are summed, so an order that doesn't change in a run costs nothing there.
+    """
+    version = F.struct("updated_at", "run_id", "page_no", "position", "processed_at", "total_price")
+    runs = Window.partitionBy(TENANT, "id").orderBy("run_id")
+    states = (order_versions.groupBy(TENANT, "id", "run_id").agg(F.max(version).alias("batch"))
+              .withColumn("now", F.max("batch").over(runs.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("before", F.lag("now").over(runs)))
+
+    def movement(state: str, sign: int) -> Column:
+        price = (sign * F.coalesce(F.col(f"{state}.total_price"), F.lit(0))).cast(MONEY_SUM)
+        fresh = F.when(F.col("before").isNull(), price).otherwise(F.lit(0)).cast(MONEY_SUM)
+        return F.struct(month_of(f"{state}.processed_at").alias("month"), F.lit(sign).cast("long").alias("orders"),
+                        price.alias("sales"), fresh.alias("new_sales"))
+
+    moved = (states.where("before is null or now.run_id > before.run_id")
+             .select(TENANT, "run_id", F.explode(F.array(movement("now", 1), movement("before", -1))).alias("m"))
+             .where("m.month is not null").groupBy(TENANT, "run_id", F.col("m.month").alias("month"))
+             .agg(*[F.sum(f"m.{name}").alias(name) for name in ("orders", "sales", "new_sales")]))
+    so_far = Window.partitionBy(TENANT, "month").orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
+    return (moved.withColumns({"_orders": F.sum("orders").over(so_far), "_sales": F.sum("sales").over(so_far)})
+            .where("orders != 0 or sales != 0")
+            .select(TENANT, "run_id", "month", F.col("_orders").alias("orders"),
+                    F.col("_sales").cast(MONEY_SUM).alias("total_sales"),
+                    F.col("new_sales").cast(MONEY_SUM).alias("new_sales"),
+                    (F.col("sales") - F.col("new_sales")).cast(MONEY_SUM).alias("restated_sales")))

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline import TENANT
-from storeline.operators import approx, audits, children, customers, stores, versions
+from storeline.operators import (approx, audits, children, customers, fields, list_prices, monthly, stores,
+                                 versions)
 from storeline.operators import kpis as kpi_ops
 from storeline.operators import sales
 from storeline.plans import customer_reports, reports
-from storeline.session import configure
+from storeline.session import checkpoint_root, configure
+from storeline.sources import pages as page_ops
 from storeline.sources.tables import FEEDS, Warehouse
 
 RUN = 2
@@ -182,3 +184,26 @@ def inventory_cost_margin(spark: SparkSession, folder: str) -> DataFrame:
         lines,
         versions.current_catalogue(wh.variant_feed, (TENANT, "id", "inventory_item_id")),
         versions.current_catalogue(wh.inventory_item_feed, (TENANT, "id", "cost")))
+
+
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each sync run changed every store's monthly sales."""
+    return monthly.sales_restatements(_wh(spark, folder).order_feed)
+
+
+def list_price_deviations(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines in the shop's currency that were sold above or below the list price of their time."""
+    wh = _wh(spark, folder)
+    currencies = wh.table("user_shops", [TENANT, "store_id"]).join(wh.table("shops", ["store_id", "currency"]), "store_id")
+    orders = versions.current_orders(wh.order_feed, (TENANT, "id", "created_at", "currency", "line_items")).join(
+        currencies.drop("store_id"), [TENANT, "currency"])
+    return list_prices.deviations(orders, list_prices.price_periods(wh.variant_feed))
+
+
+def api_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that recorded API pages hold, with its types and the runs that sent it."""
+    wh = _wh(spark, folder)
+    checkpoint_root(spark)
+    columns = ("page_id", TENANT, "resource", "url", "status", "body", "run_id")
+    pages = wh.table("customer_pages", columns).unionByName(wh.table("resource_pages", columns))
+    return fields.field_types(page_ops.page_elements(pages, ("resource",)))

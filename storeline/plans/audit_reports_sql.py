@@ -223,3 +223,41 @@ agg AS (
          CAST(coalesce(sum(quantity * cost), 0) AS DECIMAL(38,2)) AS cost
   FROM j WHERE product_id IS NOT NULL GROUP BY ALL)
 SELECT *, CAST(revenue - cost AS DECIMAL(38,2)) AS margin FROM agg""")
+
+SALES_RESTATEMENTS_SQL = """
+WITH runs AS (SELECT DISTINCT users_stores_id, run_id AS run FROM order_feed),
+states AS (
+  SELECT r.run, o.*, min(o.run_id) OVER (PARTITION BY o.users_stores_id, r.run, o.id) AS first_run
+  FROM runs r JOIN order_feed o ON o.users_stores_id = r.users_stores_id AND o.run_id <= r.run
+  QUALIFY row_number() OVER (PARTITION BY o.users_stores_id, r.run, o.id
+                             ORDER BY updated_at DESC, run_id DESC, page_no DESC, position DESC) = 1),
+totals AS (
+  SELECT users_stores_id, run, CAST(date_trunc('month', processed_at) AS DATE) AS month, count(*) AS orders,
+         coalesce(sum(total_price), 0) AS sales, coalesce(sum(total_price) FILTER (WHERE first_run = run), 0) AS fresh
+  FROM states GROUP BY ALL),
+grid AS (
+  SELECT r.users_stores_id, r.run, m.month, coalesce(t.orders, 0) AS orders, coalesce(t.sales, 0) AS sales,
+         coalesce(t.fresh, 0) AS fresh
+  FROM runs r JOIN (SELECT DISTINCT users_stores_id, month FROM totals) m USING (users_stores_id)
+  LEFT JOIN totals t ON t.users_stores_id = r.users_stores_id AND t.run = r.run AND t.month = m.month),
+steps AS (
+  SELECT *, lag(orders, 1, 0) OVER w AS orders_before, lag(sales, 1, 0) OVER w AS sales_before
+  FROM grid WINDOW w AS (PARTITION BY users_stores_id, month ORDER BY run))
+SELECT users_stores_id, run AS run_id, month, orders, CAST(sales AS DECIMAL(38,2)) AS total_sales,
+       CAST(fresh AS DECIMAL(38,2)) AS new_sales, CAST(sales - sales_before - fresh AS DECIMAL(38,2)) AS restated_sales
+FROM steps WHERE orders <> orders_before OR sales <> sales_before"""
+
+LIST_PRICE_DEVIATIONS_SQL = ("WITH" + CURRENT_ORDERS + """,
+lines AS (
+  SELECT o.users_stores_id, o.id AS order_id, o.created_at, CAST(i - 1 AS INTEGER) AS line_index, o.line_items[i] AS l
+  FROM current_orders o JOIN user_shops u USING (users_stores_id)
+  JOIN shops s ON s.store_id = u.store_id AND s.currency = o.currency, unnest(range(1, len(o.line_items) + 1)) AS t(i)),
+listed AS (
+  SELECT n.*, v.price AS list_price, v.updated_at AS list_since
+  FROM lines n JOIN variant_feed v
+    ON v.users_stores_id = n.users_stores_id AND v.id = n.l.variant_id AND v.updated_at <= n.created_at
+  QUALIFY row_number() OVER (PARTITION BY n.users_stores_id, order_id, line_index
+                             ORDER BY v.updated_at DESC, v.fetched_at DESC, v.run_id DESC) = 1)
+SELECT users_stores_id, order_id, line_index, l.variant_id AS variant_id, l.quantity AS quantity, l.price AS price,
+       list_price, list_since, CAST((list_price - l.price) * l.quantity AS DECIMAL(38,2)) AS loss
+FROM listed WHERE l.price <> list_price""")

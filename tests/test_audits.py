@@ -38,6 +38,8 @@ CASES = [
     (sql.run_sql, sql.SALES_BY_STORE_CHECK_SQL),
     (audit_reports.variant_price_history, audit_reports_sql.VARIANT_PRICE_HISTORY_SQL),
     (audit_reports.inventory_cost_margin, audit_reports_sql.INVENTORY_COST_MARGIN_SQL),
+    (audit_reports.sales_restatements, audit_reports_sql.SALES_RESTATEMENTS_SQL),
+    (audit_reports.list_price_deviations, audit_reports_sql.LIST_PRICE_DEVIATIONS_SQL),
 ]
 
 
