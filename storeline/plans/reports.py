@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storeline import TENANT
 from storeline.functions.dates import preset_windows
-from storeline.operators import baskets, kpis, monthly, sales, versions
+from storeline.operators import baskets, forecast, kpis, monthly, sales, versions
 from storeline.session import configure
 from storeline.sources.tables import Warehouse
 
@@ -228,3 +228,11 @@ def active_customers_trend(spark: SparkSession, folder: str, from_date=FROM_DATE
     """Per store and day, how many different customers ordered in the last 7, 30, 60, 90 and 365 days."""
     orders = versions.current_orders(_wh(spark, folder).order_feed, (TENANT, "id", "processed_at", "email"))
     return kpis.active_customers(orders, _tenants(spark, folder), from_date, to_date, zone=zone)
+
+
+def sales_forecast(spark: SparkSession, folder: str, from_date: str = "2025-05-27", days: int = 28) -> DataFrame:
+    """Expected orders and sales of every store and day from ``from_date`` on."""
+    configure(spark)
+    wh = Warehouse(spark, folder)
+    orders = versions.current_orders(wh.order_feed, (TENANT, "id", "processed_at", "total_price"))
+    return forecast.sales_forecast(wh.table("user_shops", [TENANT]), orders, from_date, days)
