@@ -82,12 +82,40 @@ def interval_of_largest(matrix: np.ndarray, count: int) -> tuple[float, float, i
     return low, top, held
 
 
-def eigenpairs(matrix: np.ndarray, low: float, high: float, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` eigenvalues of a symmetric matrix between ``low`` and ``high``, falling, and their vectors.
+def circles(matrix: np.ndarray, top: float, count: int) -> list[tuple[float, float, int]]:
+    """Intervals around the ``count`` largest eigenvalues of a covariance, and how many each holds.
 
-    ``high`` is above all eigenvalues. Each round projects a subspace by quadrature along the
-    upper half of the circle through ``low`` and ``high`` (the lower half gives the conjugate), and
-    takes the eigenpairs of the matrix within it (Rayleigh-Ritz), until they stop improving.
+    ``top`` is above all eigenvalues. Close ones share an interval. Each is narrow against its distance
+    from the next eigenvalue outside, however near to one another eigenvalues lie.
+    """
+    near, found, above, intervals = top * 1e-7, 0, None, []
+
+    def place(k: int, high: float) -> float:
+        """The eigenvalue that ``k - 1`` others exceed; 0 if there is none."""
+        low = 0.0
+        while high - low > near / 100:
+            middle = (low + high) / 2
+            low, high = (middle, high) if eigenvalues_above(matrix, middle) >= k else (low, middle)
+        return low
+
+    first = place(1, top)
+    while found < count:
+        last, held = first, found
+        while (more := eigenvalues_above(matrix, last - near)) > held:
+            last, held = last - near, more
+        following = place(held + 1, last)
+        margin = min(last - following, np.inf if above is None else above - first) / 2
+        intervals.append((last - margin, first + margin, held - found))
+        first, found, above = following, held, last
+    return intervals
+
+
+def project(matrix: np.ndarray, low: float, high: float, count: int) -> np.ndarray:
+    """The unit eigenvectors of the ``count`` eigenvalues of a symmetric matrix between ``low`` and ``high``.
+
+    Each round projects a subspace by quadrature along the upper half of the circle through
+    ``low`` and ``high`` (the lower half gives the conjugate), and takes the eigenpairs of the matrix
+    within it (Rayleigh-Ritz), until they stop improving.
     """
     size = len(matrix)
     space = np.random.default_rng(0).normal(size=(size, min(size, 2 * count + 2)))
@@ -102,12 +130,24 @@ def eigenpairs(matrix: np.ndarray, low: float, high: float, count: int) -> tuple
         space = np.linalg.qr(projected)[0]
         values, turn = np.linalg.eigh(space.T @ matrix @ space)
         space = space @ turn
-        values, vectors = values[::-1][:count], space[:, ::-1][:, :count]
+        inside = np.argsort(np.abs(values - (low + high) / 2))[:count]
+        values, vectors = values[inside], space[:, inside]
         error = np.abs(matrix @ vectors - vectors * values).max()
         if best is not None and error >= best[0] / 2:
             break
-        best = error, values, vectors
-    _, values, vectors = min((best, (error, values, vectors)), key=lambda found: found[0])
+        best = error, vectors
+    return min((best, (error, vectors)), key=lambda found: found[0])[1]
+
+
+def eigenpairs(matrix: np.ndarray, low: float, high: float, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` eigenvalues of a covariance between ``low`` and ``high``, falling, and their vectors.
+
+    ``high`` is above all eigenvalues. Those of many vectors differ little, so each group of close ones has a
+    circle of its own; the eigenpairs of the matrix within all spaces found are the result.
+    """
+    space = np.linalg.qr(np.hstack([project(matrix, *circle) for circle in circles(matrix, high, count)]))[0]
+    values, turn = np.linalg.eigh(space.T @ matrix @ space)
+    values, vectors = values[::-1][:count], (space @ turn)[:, ::-1][:, :count]
     if (values > low).sum() != count:
         raise ArithmeticError(f"{count} eigenvalues lie above {low}, but {(values > low).sum()} were found")
     return values, vectors

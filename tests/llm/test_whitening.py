@@ -51,3 +51,15 @@ def test_equal_eigenvalues_and_counts_of_inertia():
     low, high, count = whitening.interval_of_largest(matrix, 2)
     found, vectors = whitening.eigenpairs(matrix, low, high, count)
     assert count == 4 and np.allclose(found, values[:4]) and np.allclose(matrix @ vectors, vectors * found)
+
+
+@pytest.mark.parametrize("apart", [1e-2, 1e-4, 1e-9])
+@pytest.mark.parametrize("strong", [0, 2])
+def test_eigenvalues_of_many_vectors_differ_little(apart, strong):
+    draw = np.random.default_rng(3)
+    noise, turn = draw.normal(size=(64, 64)), np.linalg.qr(draw.normal(size=(64, strong or 1)))[0]
+    matrix = np.eye(64) + apart * (noise + noise.T) + bool(strong) * turn @ turn.T
+    low, high, count = whitening.interval_of_largest(matrix, 8)
+    found, vectors = whitening.eigenpairs(matrix, low, high, count)
+    assert count == 8 and np.allclose(found, np.linalg.eigvalsh(matrix)[::-1][:8], rtol=1e-13)
+    assert np.allclose(vectors.T @ vectors, np.eye(8), atol=1e-13) and np.allclose(matrix @ vectors, vectors * found, atol=1e-13)
