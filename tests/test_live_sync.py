@@ -105,3 +105,10 @@ def test_a_table_that_cannot_be_loaded_keeps_its_bookmarks(spark, scratch, monke
     _, found, days = synced(spark, scratch)
     assert found == [(t, *row) for t in (1, 2) for row in CHANGED if row[0] not in ("orders", "refunds")]
     assert (days[1, "orders"], days[1, "products"]) == (5, 8)
+
+
+def test_small_answers_share_batches():
+    page = (1, "refunds", "https://made.up/refunds.json", 1, 200, None, '{"refunds": []}', None)
+    assert [len(b) for b in live.batches_of(iter([page] * 2500))] == [1000, 1000, 500]
+    large = (*page[:6], "x" * 3_000_000, None)
+    assert [len(b) for b in live.batches_of(iter([large] * 5))] == [2, 2, 1]
