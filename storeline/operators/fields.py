@@ -36,21 +36,40 @@ def _inside(level: DataFrame, keep: list[str]) -> DataFrame:
     return named.unionByName(elements.where(F.size("found") > 0))
 
 
+def _shape() -> Column:
+    """A text that two records share only if they hold the same types at the same paths.
+
+    It is the record's JSON with all strings and numbers alike, and its schema. The schema tells 1 from 1.0, which
+    JSON text of a variant does not, except in arrays of mixed types: each record with these has a text of its own.
+    """
+    text, schema = F.to_json("rec"), F.schema_of_variant("rec")
+    plain = F.regexp_replace(text, r"\\.", "")
+    plain = F.regexp_replace(plain, r'("[^"]*+":)|"[^"]*+"', '$1"')
+    plain = F.regexp_replace(plain, r'(?<=[\[,]|:")-?\d++(?=[,}\]])', "0")
+    plain = F.regexp_replace(plain, r'(?<=[\[,]|:")-?\d++\.\d++(?:E-?\d++)?(?=[,}\]])', "0.5")
+    kinds = F.regexp_replace(schema, r"DECIMAL\((?:\d|1[0-8]),\d+\)", "DECIMAL")
+    return F.when(schema.contains("VARIANT"), F.uuid()).otherwise(F.concat_ws(" ", plain, kinds))
+
+
 def field_types(records: DataFrame) -> DataFrame:
     """Every path and type inside the variants ``rec``, per ``resource``, with the records and runs that have it.
 
-    Paths are read level by level. All values that a record has at a path stay together in one row, so a record
-    counts once without comparing records, and only counts are shuffled.
+    Most records are alike in all but their values, so one record stands for all of the same shape. Its paths are
+    read level by level. All values that a record has at a path stay together in one row, so a record
+    counts once without comparing records.
     """
-    keep = ["resource", "run_id"]
-    totals = records.groupBy("resource").agg(F.count(F.lit(1)).alias("resource_records"))
-    level = records.select(*keep, F.lit(None).cast("string").alias("path"), F.array("rec").alias("found"))
+    keep = ["resource", "alike", "first_run", "last_run"]
+    shapes = records.select("resource", "run_id", "rec", _shape().alias("shape")).groupBy("resource", "shape").agg(
+        F.first("rec").alias("rec"), F.count(F.lit(1)).alias("alike"),
+        F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")).drop("shape").checkpoint()
+    totals = shapes.groupBy("resource").agg(F.sum("alike").alias("resource_records"))
+    level = shapes.select(*keep, F.lit(None).cast("string").alias("path"), F.array("rec").alias("found"))
     types = F.explode(F.array_distinct(F.transform("found", type_name))).alias("type")
     counts = []
     while not counts or not level.isEmpty():
         level = _inside(level, keep).checkpoint()
         counts.append(level.select(*keep, "path", types).groupBy("resource", "path", "type").agg(
-            F.count(F.lit(1)).alias("records"), F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")))
+            F.sum("alike").alias("records"), F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")))
     return reduce(DataFrame.unionByName, counts).join(totals, "resource").groupBy("resource", "path", "type").agg(
         F.sum("records").alias("records"), F.first("resource_records").alias("resource_records"),
         F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run"))

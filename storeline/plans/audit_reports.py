@@ -206,4 +206,9 @@ def api_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     columns = ("page_id", TENANT, "resource", "url", "status", "body", "run_id")
     pages = wh.table("customer_pages", columns).unionByName(wh.table("resource_pages", columns))
-    return fields.field_types(page_ops.page_elements(pages, ("resource",)))
+    # Dealt out by page, as one file can hold all the long ones. Held, so that no filter on parsed pages runs before that.
+    pages = pages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "page_id").persist()
+    try:
+        return fields.field_types(page_ops.page_elements(pages, ("resource",)))
+    finally:
+        pages.unpersist()

@@ -58,3 +58,13 @@ def test_fields_of_unusual_records(spark):
     got = by_field(field_types(rows.selectExpr("resource", "run_id", "parse_json(text) as rec")))
     assert got == walked([("things", run, json.loads(text, parse_float=Decimal)) for run, text in enumerate(texts)])
     assert field_types(rows.limit(0).selectExpr("resource", "run_id", "parse_json(text) as rec")).isEmpty()
+
+
+def test_records_that_look_alike_keep_their_types(spark):
+    # Made up for this test: texts that differ only in how numbers, keys and array elements are written.
+    texts = ['{"a": 1}', '{"a": 1.0}', '{"a": 2}', '{"a": "1"}', '{"a": ""}', '{"a": []}', '{"a": [""]}', '{"a": ["x", 1]}',
+             '{"a": ["x", 1.0]}', '{"a": [1, 1.0]}', '{"a": [1.0, 2.0]}', '{"a": [1, null]}', '{"a": [2.5, 1]}', '{"a": [2.5, 1.0]}',
+             r'{"a\"b": 1}', '{"ab": 1}', r'{"a": "\\", "b": ",1,"}', r'{"a": "\\\",\"c\":2", "b": -1e-7}'] * 3
+    rows = spark.createDataFrame([("things", run, text) for run, text in enumerate(texts)], "resource string, run_id long, text string")
+    got = by_field(field_types(rows.selectExpr("resource", "run_id", "parse_json(text) as rec")))
+    assert got == walked([("things", run, json.loads(text, parse_float=Decimal)) for run, text in enumerate(texts)])
