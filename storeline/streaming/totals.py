@@ -1,7 +1,7 @@
 """Streaming totals over the order feed: daily revenue and all-time KPIs per store.
 
-Both streams keep the newest version of every order; an older version that arrives late changes
-nothing. Daily revenue keeps it as keyed state of the stream and adds each micro-batch's
+Both streams know the newest version of every order; an older version that arrives late changes
+nothing. Daily revenue keeps an order's versions as keyed state of the stream and adds each micro-batch's
 changes to the stored days. The all-time KPIs keep it in a state table partitioned by tenant: a
 micro-batch works out the totals of the tenants it touches from the prospective state, writes them, and then
 writes the state, so replaying it after a failure gives the same tables. No event-time
@@ -10,18 +10,15 @@ watermark is used: updates of any age apply.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from storeline import TENANT
 from storeline.functions.dates import local_date
 from storeline.operators import sinks
 from storeline.operators.sales import MONEY_SUM
 from storeline.operators.versions import first_per_key, order_newest
-from storeline.session import configure, ship_package
+from storeline.session import configure
 from storeline.streaming.runs import landed_schema, run_stream, stream_of
 
 KEYS = [TENANT, "id"]
@@ -72,37 +69,25 @@ class OrderState:
 
 
 DAILY = f"{TENANT} long, sales_date date, orders long, total_sales decimal(38,2)"
-NEWEST = "updated_at long, run_id long, page_no int, position int, sales_date date, total_price decimal(18,2)"
-
-
-def newest_orders() -> StatefulProcessor:
-    """The stream's processor. Its class is made here so that Spark sends it whole: the process that asks it for
-    its state on the driver can't import this package."""
-    class NewestOrder(StatefulProcessor):
-        """Keeps an order's newest version as state, and tells what a newer one changes in the daily totals.
 
-        The state of one order is a few values, so a micro-batch costs as much as the orders in it.
-        """
 
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self.newest = handle.getValueState("newest", NEWEST)
+def daily_changes(orders: DataFrame) -> DataFrame:
+    """What each micro-batch of an order stream changes in the daily totals.
 
-        def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-            old = self.newest.get() if self.newest.exists() else None
-            new = max((tuple(row[name] for name in (*VERSION, "sales_date", "total_price")) for row in rows), key=lambda v: v[:4])
-            if old is not None and tuple(old)[:4] >= new[:4]:
-                return
-            self.newest.update(new)
-            for version, sign in ((old, -1), (new, 1)):
-                if version is not None and version[4] is not None:
-                    price = version[5]
-                    yield Row(users_stores_id=key[0], sales_date=version[4], orders=sign,
-                              total_sales=None if price is None else sign * price, priced=0 if price is None else sign)
-
-        def close(self) -> None:
-            pass
-
-    return NewestOrder()
+    The state of an order is its versions, each with the time of the micro-batch that brought it. Those of earlier
+    micro-batches tell which day the order has counted in so far, so a micro-batch costs as much as the orders in it.
+    """
+    now = F.current_timestamp()  # one value for a whole micro-batch, also when it is processed again
+    version = F.struct(*VERSION, "sales_date", "total_price", "seen")
+    known = orders.withColumn("seen", now).groupBy(*KEYS).agg(F.collect_set(version).alias("versions")).withColumn("now", now).select(
+        TENANT, F.array_max("versions").alias("new"),
+        F.array_max(F.filter("versions", lambda v: v["seen"] != F.col("now"))).alias("old"))
+    newer = known.where(F.col("old").isNull() | (F.struct(*[f"new.{c}" for c in VERSION]) > F.struct(*[f"old.{c}" for c in VERSION])))
+    signed = F.array(F.struct(F.lit(-1).cast("long").alias("sign"), F.col("old").alias("v")),
+                     F.struct(F.lit(1).cast("long").alias("sign"), F.col("new").alias("v")))
+    return newer.select(TENANT, F.inline(signed)).where("v.sales_date is not null").select(
+        TENANT, "v.sales_date", F.col("sign").alias("orders"), (F.col("sign") * F.col("v.total_price")).alias("total_sales"),
+        F.when(F.col("v.total_price").isNull(), 0).otherwise(F.col("sign")).alias("priced"))
 
 
 def add_to_days(spark: SparkSession, path: str, changes: DataFrame, batch_id: int) -> None:
@@ -133,16 +118,14 @@ def stream_daily_revenue(spark: SparkSession, feed_path: str, root: str,
                          files_per_batch: int | None = None) -> DataFrame:
     """Daily orders and sales per tenant, by UTC processed date, kept current from the order feed.
 
-    The newest version of every order is keyed state of the stream. A newer version takes back what the
+    The versions of every order are keyed state of the stream. A newer version takes back what the
     older one had added to its day; an older one that arrives late changes nothing.
     """
     configure(spark)
-    ship_package(spark)
     path = f"{root.rstrip('/')}/daily_revenue"
     orders = stream_of(spark, feed_path, landed_schema(spark, feed_path), files_per_batch).select(
         *KEYS, F.unix_micros("updated_at").alias("updated_at"), *VERSION[1:], local_date("processed_at", "UTC").alias("sales_date"), "total_price")
-    changes = orders.groupBy(*KEYS).transformWithState(
-        newest_orders(), DAILY + ", priced long", outputMode="Update", timeMode="None")
+    changes = daily_changes(orders)
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
     spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
