@@ -1,13 +1,16 @@
 """Loads: the one-job replay of many runs equals applying the runs one at a time."""
 
+import contextlib
+import io
 import pathlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from storeline import TENANT
 from storeline.operators import sinks
-from storeline.plans import customer_reports, ingest
+from storeline.plans import customer_reports, ingest, loads
 from storeline.plans.loads import SPECS, TableStore
 from tests.compare import spark_rows
 
@@ -99,6 +102,34 @@ def test_a_load_rewrites_only_the_buckets_it_reaches(spark, small, scratch):
     assert same() and store.read("orders").where(F.col(TENANT) == tenant).count() == 1
 
 
+def test_a_load_moves_whole_records_once(spark, small, scratch):
+    """However large tables are, choosing versions and keeping stored rows share one shuffle of line items."""
+    spec, store = SPECS["orders"], TableStore(spark, scratch)
+    rows = ingest.feed_rows(spark, small, spec)
+    store.load(spec, rows.where("run_id = 1"), full_runs=[1])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = loads.apply_runs(spec, rows.where("run_id > 1"), state=store.read("orders"))
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            result.table.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", plan.getvalue(), re.M)
+    assert len([s for s in shuffles if "line_items" in s]) == 1
+
+
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_large_tenants_are_loaded_in_parts(spark, small, scratch, monkeypatch, buckets):
+    want = sorted(spark_rows(ingest.load_entity(spark, small, "orders", 1, 4, store_root=scratch + "/whole"))[1], key=str)
+    monkeypatch.setattr(loads, "PART_ROWS", 10)
+    spec, store = SPECS["orders"], TableStore(spark, scratch + "/parts", buckets=buckets)
+    rows = ingest.feed_rows(spark, small, spec)
+    store.load(spec, rows.where("run_id <= 2"), full_runs=[1])
+    store.load(spec, rows.where("run_id in (3, 4)"))
+    assert sorted(spark_rows(store.read("orders").select(*spec.columns))[1], key=str) == want
+
+
 def test_full_load_keeps_first_arrival_and_other_tenants(spark, scratch):
     spec = SPECS["orders"]
     cols = {c: None for c in spec.columns}
